@@ -7,9 +7,14 @@ DataFrame. Parameters a caller may want to change are keyword arguments.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from docweave.operators import changes as chg
 from docweave.operators import documents as docs
+from docweave.operators import dumps, quality
 from docweave.sources.tables import read_table, scan_tables
 
 DEFAULT_INDEX = "movies"
@@ -41,3 +46,166 @@ def person_filmography(spark: SparkSession, root: str) -> DataFrame:
 def film_listing(spark: SparkSession, root: str) -> DataFrame:
     """The API listing row of every film."""
     return docs.film_listing(scan_tables(spark, root))
+
+
+# --- change detection and cursors -------------------------------------------------------
+
+# The cursor the catalogue's change scans start from.
+CURSOR = datetime(2026, 11, 1, tzinfo=timezone.utc)
+
+
+def scan_changed_ids(spark: SparkSession, root: str, cursor: datetime | None = CURSOR):
+    """Ids and stamps of persons and genres modified strictly after the cursor."""
+    return chg.scan_changed_ids(read_table(spark, root, "person"),
+                                read_table(spark, root, "genre"), cursor)
+
+
+def scan_changed_films(spark: SparkSession, root: str, cursor: datetime | None = CURSOR):
+    """Films modified strictly after the cursor, with the fields a film patch carries."""
+    return chg.scan_changed_films(read_table(spark, root, "film_work"), cursor)
+
+
+def high_water_mark(spark: SparkSession, root: str):
+    """The greatest (modified, id) of the film, genre and person tables."""
+    return chg.high_water_mark({n: read_table(spark, root, n)
+                                for n in ("film_work", "genre", "person")})
+
+
+def next_change_batch(spark: SparkSession, root: str, cursor: datetime | None = CURSOR,
+                      key: str = "", batch_size: int = 1000):
+    """The oldest batch of films after a (modified, id) cursor."""
+    return chg.next_change_batch(read_table(spark, root, "film_work"), cursor, key, batch_size)
+
+
+def ordered_batches(spark: SparkSession, root: str, batch_size: int = 500):
+    """All films numbered by (modified, id) and cut into load batches."""
+    return chg.ordered_batches(read_table(spark, root, "film_work"), batch_size)
+
+
+def resume_load(spark: SparkSession, root: str, committed: int = 1000):
+    """Films still to load after the ``committed``-th film was the last one loaded."""
+    films = read_table(spark, root, "film_work")
+    return chg.resume_load(films, chg.marker_at(films, committed))
+
+
+def films_for_changed_genres(spark: SparkSession, root: str, cursor: datetime | None = CURSOR):
+    """Ids of films linked to any genre edited after the cursor."""
+    return chg.films_for_changed(read_table(spark, root, "genre_film_work"),
+                                 read_table(spark, root, "genre"), "genre_id", cursor)
+
+
+def films_for_changed_persons(spark: SparkSession, root: str, cursor: datetime | None = CURSOR):
+    """Ids of films crediting any person edited after the cursor."""
+    return chg.films_for_changed(read_table(spark, root, "person_film_work"),
+                                 read_table(spark, root, "person"), "person_id", cursor)
+
+
+def film_patches(spark: SparkSession, root: str, cursor: datetime | None = CURSOR):
+    """Partial update actions for films edited after the cursor."""
+    return chg.film_patches(read_table(spark, root, "film_work"), cursor)
+
+
+def genre_patches(spark: SparkSession, root: str, cursor: datetime | None = CURSOR):
+    """Rebuilt genre lists of every film linked to a genre edited after the cursor."""
+    return chg.genre_patches(read_table(spark, root, "genre"),
+                             read_table(spark, root, "genre_film_work"),
+                             read_table(spark, root, "film_work"), cursor)
+
+
+def person_patches(spark: SparkSession, root: str, cursor: datetime | None = CURSOR):
+    """Rebuilt person fields of every film crediting a person edited after the cursor."""
+    return chg.person_patches(read_table(spark, root, "person"),
+                              read_table(spark, root, "person_film_work"),
+                              read_table(spark, root, "film_work"), cursor)
+
+
+def late_changes(spark: SparkSession, root: str):
+    """Change-log rows a strict modified cursor would miss."""
+    return chg.late_changes(read_table(spark, root, "film_work_changes"))
+
+
+def validate_changes(spark: SparkSession, root: str):
+    """Every change-log entry classified: copies and error codes."""
+    return chg.validate_changes(read_table(spark, root, "film_work_changes"))
+
+
+# --- data quality -----------------------------------------------------------------------
+
+def validate_rows(spark: SparkSession, root: str):
+    """Field-rule violations of films, persons and genres."""
+    return quality.validate_rows(read_table(spark, root, "film_work"),
+                                 read_table(spark, root, "person"),
+                                 read_table(spark, root, "genre"))
+
+
+def orphan_links(spark: SparkSession, root: str):
+    """Link rows whose film, genre or person no longer exists."""
+    cat = scan_tables(spark, root)
+    return quality.orphan_links(cat.film_work, cat.genre, cat.person, cat.genre_film_work,
+                                cat.person_film_work)
+
+
+def duplicate_keys(spark: SparkSession, root: str):
+    """Primary and unique key violations across catalogue and account tables."""
+    checks = [(read_table(spark, root, t), t, "id") for t in
+              ("film_work", "genre", "person", "genre_film_work", "person_film_work",
+               "app_user")]
+    checks.append((read_table(spark, root, "app_user"), "app_user", "email"))
+    checks.append((read_table(spark, root, "api_requests"), "api_requests", "request_id"))
+    return quality.duplicate_keys(checks)
+
+
+def duplicate_links(spark: SparkSession, root: str):
+    """Repeated credits and genre links that make listing names repeat."""
+    return quality.duplicate_links(read_table(spark, root, "genre_film_work"),
+                                   read_table(spark, root, "person_film_work"))
+
+
+def facet_values(spark: SparkSession, root: str):
+    """Values with counts of the admin list filters: film type and person name."""
+    return quality.facet_values([(read_table(spark, root, "film_work"), "type", "type"),
+                                 (read_table(spark, root, "person"), "full_name", "full_name")])
+
+
+def canonical_uuid(spark: SparkSession, root: str):
+    """Canonical UUID form of every distinct incoming id text of the dump and change log."""
+    raw = (read_table(spark, root, "movie_dump").select(F.col("doc_id").alias("raw"))
+           .unionByName(read_table(spark, root, "film_work_changes")
+                        .select(F.col("id").alias("raw"))))
+    return quality.canonical_ids(raw)
+
+
+def normalize_email(spark: SparkSession, root: str):
+    """Normalized form of every distinct incoming account e-mail."""
+    return quality.normalized_emails(
+        read_table(spark, root, "account_logins").select(F.col("email").alias("raw")))
+
+
+def resolve_genre_names(spark: SparkSession, root: str):
+    """Genre names found in dumped documents resolved to genre ids."""
+    return quality.resolve_genre_names(
+        dumps.dump_genre_names(read_table(spark, root, "movie_dump")),
+        read_table(spark, root, "genre"))
+
+
+def conform_to_mapping(spark: SparkSession, root: str):
+    """The search role of every field of the index action document."""
+    actions = index_actions(spark, root).drop("op", "index_name")
+    return quality.conform_to_mapping(spark, actions)
+
+
+# --- dumped documents -------------------------------------------------------------------
+
+def strict_mapping(spark: SparkSession, root: str):
+    """Dumped documents carrying undeclared fields."""
+    return dumps.strict_mapping(read_table(spark, root, "movie_dump"))
+
+
+def validate_documents(spark: SparkSession, root: str):
+    """Dumped documents checked against the document schema."""
+    return dumps.validate_documents(read_table(spark, root, "movie_dump"))
+
+
+def load_report(spark: SparkSession, root: str):
+    """Accepted and rejected dump hits by reason."""
+    return dumps.load_report(read_table(spark, root, "movie_dump"))
