@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from docweave.operators import changes as chg
 from docweave.operators import documents as docs
-from docweave.operators import dumps, quality
+from docweave.functions import analyzer
+from docweave.operators import dumps, listing, quality, search
+from docweave.functions.columns import canonical_uuid as canonical_uuid_of, timestamp_text
 from docweave.sources.tables import read_table, scan_tables
 
 DEFAULT_INDEX = "movies"
@@ -209,3 +211,159 @@ def validate_documents(spark: SparkSession, root: str):
 def load_report(spark: SparkSession, root: str):
     """Accepted and rejected dump hits by reason."""
     return dumps.load_report(read_table(spark, root, "movie_dump"))
+
+
+# --- catalogue listing ------------------------------------------------------------------
+
+def search_films(spark: SparkSession, root: str, search: str | None = "pilot, Drama"):
+    """API search over title, created text and genre names: matching film ids."""
+    return listing.search_films(read_table(spark, root, "film_work"),
+                                read_table(spark, root, "genre_film_work"),
+                                read_table(spark, root, "genre"), search).select("id")
+
+
+def admin_search_films(spark: SparkSession, root: str, search: str | None = "% the"):
+    """Admin film search over title, description and id: matching film ids."""
+    return listing.admin_search_films(read_table(spark, root, "film_work"), search).select("id")
+
+
+def admin_search_persons(spark: SparkSession, root: str, search: str | None = "ka 2024"):
+    """Admin person search over name, created text and id: matching person ids."""
+    return listing.admin_search_persons(read_table(spark, root, "person"), search).select("id")
+
+
+def filter_by_value(spark: SparkSession, root: str, column: str = "type", value: str = "movie",
+                    search: str | None = "night"):
+    """Admin list filter on an exact value combined with the admin film search."""
+    films = listing.filter_by_value(read_table(spark, root, "film_work"), column, value)
+    return listing.admin_search_films(films, search).select("id")
+
+
+def admin_film_list(spark: SparkSession, root: str, rows: int = 100):
+    """First page of the admin film list, newest id first."""
+    return listing.admin_film_list(read_table(spark, root, "film_work"), rows)
+
+
+def order_films(spark: SparkSession, root: str, ordering: str | None = "-rating,title"):
+    """The whole catalogue ordered by an API ordering parameter."""
+    return listing.order_films(read_table(spark, root, "film_work"), ordering)
+
+
+def paginate(spark: SparkSession, root: str, ordering: str | None = "title", page: int = 3):
+    """One page of the ordered catalogue."""
+    return listing.paginate(read_table(spark, root, "film_work"), ordering, page)
+
+
+def page_summary(spark: SparkSession, root: str, search: str | None = "an", page: int = 2):
+    """The paging envelope of an API search."""
+    matches = listing.search_films(read_table(spark, root, "film_work"),
+                                   read_table(spark, root, "genre_film_work"),
+                                   read_table(spark, root, "genre"), search)
+    return listing.page_summary(matches, page)
+
+
+def search_facets(spark: SparkSession, root: str, search: str | None = "night"):
+    """Genre counts over the films matching an API search."""
+    gfw, genre = read_table(spark, root, "genre_film_work"), read_table(spark, root, "genre")
+    matches = listing.search_films(read_table(spark, root, "film_work"), gfw, genre, search)
+    return listing.search_facets(matches, gfw, genre)
+
+
+def film_by_id(spark: SparkSession, root: str):
+    """Every logged detail request answered with the film's listing row or not found."""
+    cat = scan_tables(spark, root)
+    reqs = (read_table(spark, root, "api_requests").where(F.col("endpoint") == "detail")
+            .select("request_id", canonical_uuid_of("film_id").alias("id")))
+    wanted = cat.film_work.join(reqs.select("id").distinct(), "id", "left_semi")
+    rows = docs.film_listing(cat, wanted).withColumn("_found", F.lit(True))
+    out = reqs.join(rows, "id", "left")
+    found = F.col("_found").isNotNull()
+    cols = ["id", "title", "description", "creation_date", "rating", "type", "genres",
+            "actors", "directors", "writers"]
+    return out.select("request_id", F.when(found, "ok").otherwise("not_found").alias("status"),
+                      *[F.when(found, F.col(c)).alias(c) for c in cols])
+
+
+def answer_listing_requests(spark: SparkSession, root: str):
+    """Every logged list request answered: status, count, total pages and the page's ids."""
+    films = read_table(spark, root, "film_work")
+    genres = listing.film_genre_names(read_table(spark, root, "genre_film_work"),
+                                      read_table(spark, root, "genre"))
+    texts = (films.join(genres, "id", "left").select(
+        "id", F.concat(F.array("title", timestamp_text("created")),
+                       F.coalesce("genre_names", F.array().cast("array<string>"))).alias("values")))
+    reqs = read_table(spark, root, "api_requests").where(F.col("endpoint") == "list")
+    return listing.answer_list_requests(reqs, films, texts)
+
+
+# --- text analysis and document search --------------------------------------------------
+
+def _film_texts(spark: SparkSession, root: str):
+    return analyzer.unpivot_text(read_table(spark, root, "film_work"), ["title", "description"])
+
+
+def tokenize(spark: SparkSession, root: str):
+    """Film titles and descriptions split into lower-case tokens with positions."""
+    return analyzer.tokenize(_film_texts(spark, root))
+
+
+def remove_stop_words(spark: SparkSession, root: str):
+    """Title and description tokens without English and Russian stop words."""
+    return analyzer.remove_stop_words(analyzer.tokenize(_film_texts(spark, root)))
+
+
+def stem_terms(spark: SparkSession, root: str):
+    """Every distinct non-stop-word token with its stemmed term."""
+    tokens = analyzer.tokenize(_film_texts(spark, root)).select("token")
+    distinct = tokens.where(~F.col("token").isin(*analyzer.ENGLISH_STOP_WORDS)).distinct()
+    return analyzer.stem(distinct).select("token", "term")
+
+
+def analyze_text(spark: SparkSession, root: str):
+    """Film titles and descriptions analyzed into positioned search terms."""
+    return analyzer.analyze(_film_texts(spark, root))
+
+
+def build_postings(spark: SparkSession, root: str):
+    """Term postings of every analyzed field of the film documents."""
+    documents = docs.film_documents(scan_tables(spark, root))
+    return search.postings(search.document_texts(documents))
+
+
+def match_text(spark: SparkSession, root: str, k: int = 10):
+    """Top films by BM25 over titles and descriptions for every logged search text."""
+    posts = search.postings(_film_texts(spark, root))
+    logged = (read_table(spark, root, "api_requests").where(F.col("endpoint") == "list")
+              .select(F.col("search").alias("query"))
+              .where(F.col("query").isNotNull() & ~F.col("query").rlike("(?U)^\\s*\\z"))
+              .distinct())
+    return search.bm25_top(search.query_terms(logged), posts, k)
+
+
+def filter_documents(spark: SparkSession, root: str, genre: str = "Drama", low: float = 7.0,
+                     high: float = 9.0):
+    """Documents of one genre within a rating band."""
+    documents = docs.film_documents(scan_tables(spark, root))
+    return search.filter_documents(documents, genre, low, high).select("id")
+
+
+def match_nested(spark: SparkSession, root: str):
+    """Per person, the documents with one actor entry matching both id and name."""
+    cat = scan_tables(spark, root)
+    return search.match_nested(docs.film_documents(cat), cat.person)
+
+
+def sort_documents(spark: SparkSession, root: str, k: int = 100):
+    """Top documents by rating, missing ratings last."""
+    return search.sort_documents(docs.film_documents(scan_tables(spark, root)), k)
+
+
+def approx_top_terms(spark: SparkSession, root: str, k: int = 100):
+    """The most frequent terms of titles and descriptions by document frequency."""
+    return search.top_terms(search.postings(_film_texts(spark, root)), k)
+
+
+def approx_facet_counts(spark: SparkSession, root: str):
+    """Estimated distinct films per genre name."""
+    return search.approx_distinct_films_per_name(read_table(spark, root, "genre_film_work"),
+                                                 read_table(spark, root, "genre"), "genre_id")
