@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 from docweave.operators import changes as chg
 from docweave.operators import documents as docs
 from docweave.functions import analyzer
-from docweave.operators import dumps, listing, quality, search
+from docweave.operators import collection as coll
+from docweave.operators import dumps, edits, listing, quality, search
+from docweave.plans import accounts, loading
+from docweave.plans.store import KeyedStore
+from docweave.session import new_run_dir
+from docweave.streaming import sync as streams
 from docweave.functions.columns import canonical_uuid as canonical_uuid_of, timestamp_text
+from docweave.schemas import FIELD_NAMES
 from docweave.sources.tables import read_table, scan_tables
 
 DEFAULT_INDEX = "movies"
@@ -367,3 +373,171 @@ def approx_facet_counts(spark: SparkSession, root: str):
     """Estimated distinct films per genre name."""
     return search.approx_distinct_films_per_name(read_table(spark, root, "genre_film_work"),
                                                  read_table(spark, root, "genre"), "genre_id")
+
+
+# --- collection writes: load, dump, restore, merge --------------------------------------
+# Jobs that write take a fresh folder below the session's shared work folder
+# (spark.checkpoint.dir) and return what they wrote, read back.
+
+NOW = datetime(2027, 1, 1, tzinfo=timezone.utc)
+
+
+def initial_load(spark: SparkSession, root: str, path: str | None = None):
+    """Full load of the collection with its cursors; a second run skips."""
+    path = path or new_run_dir(spark, "initial_load")
+    cat = scan_tables(spark, root)
+    loading.initial_load(spark, cat, path)
+    collection, _ = loading.initial_load(spark, cat, path)
+    return collection
+
+
+def dump_collection(spark: SparkSession, root: str, index_name: str = DEFAULT_INDEX):
+    """Export the loaded collection as a JSON Lines dump and read it back."""
+    run = new_run_dir(spark, "dump_collection")
+    collection, _ = loading.initial_load(spark, scan_tables(spark, root), f"{run}/collection")
+    coll.write_dump(collection, f"{run}/dump", index_name)
+    return coll.read_dump(spark, f"{run}/dump")
+
+
+def restore_collection(spark: SparkSession, root: str, index_name: str = DEFAULT_INDEX):
+    """Restore the dump's usable hits into a collection keyed by doc_id."""
+    run = new_run_dir(spark, "restore_collection")
+    dump = read_table(spark, root, "movie_dump")
+    dumps.restore_rejects(dump).write.parquet(f"{run}/rejects")
+    store = KeyedStore(spark, f"{run}/{index_name}", key="doc_id")
+    store.write_snapshot(dumps.restore_documents(dump))
+    return store.read().select("doc_id", *FIELD_NAMES)
+
+
+def reconcile_collection(spark: SparkSession, root: str, index_name: str = DEFAULT_INDEX):
+    """Documents of the dumped collection missing, extra or stale against the tables."""
+    dumped = dumps.restore_documents(read_table(spark, root, "movie_dump"), index_name)
+    left = dumped.withColumnRenamed("doc_id", "id")
+    right = index_actions(spark, root, index_name)
+    return coll.reconcile(left, right)
+
+
+def bulk_update(spark: SparkSession, root: str):
+    """Film patches from the change log merged into the indexed collection."""
+    run = new_run_dir(spark, "bulk_update")
+    base = index_actions(spark, root).drop("op", "index_name")
+    updates = chg.valid_changes(read_table(spark, root, "film_work_changes")).where(
+        F.col("op") == "update")
+    patches = updates.select(
+        "id", "seq", F.array(*[F.lit(f) for f in chg.FILM_PATCH_FIELDS]).alias("set_fields"),
+        "title", "description", F.col("rating").alias("imdb_rating"))
+    merged, rejected = coll.merge_patches(base, patches, chg.FILM_PATCH_FIELDS)
+    rejected.write.parquet(f"{run}/rejects")
+    merged.write.parquet(f"{run}/collection")
+    return spark.read.parquet(f"{run}/collection")
+
+
+# --- table edits ------------------------------------------------------------------------
+
+def insert_rows(spark: SparkSession, root: str, now: datetime = NOW):
+    """New films from insert changes added to the film table, invalid ones rejected."""
+    run = new_run_dir(spark, "insert_rows")
+    table, rejected = edits.insert_rows(read_table(spark, root, "film_work"),
+                                        read_table(spark, root, "film_work_changes"), now)
+    rejected.write.parquet(f"{run}/rejects")
+    table.write.parquet(f"{run}/film_work")
+    return spark.read.parquet(f"{run}/film_work")
+
+
+def update_rows(spark: SparkSession, root: str, now: datetime = NOW):
+    """Full film updates from update changes applied to the film table."""
+    run = new_run_dir(spark, "update_rows")
+    table, rejected = edits.update_rows(read_table(spark, root, "film_work"),
+                                        read_table(spark, root, "film_work_changes"), now)
+    rejected.write.parquet(f"{run}/rejects")
+    table.write.parquet(f"{run}/film_work")
+    return spark.read.parquet(f"{run}/film_work")
+
+
+def cascade_delete(spark: SparkSession, root: str):
+    """Films named by delete changes removed with all their links; the removed rows."""
+    run = new_run_dir(spark, "cascade_delete")
+    cat = scan_tables(spark, root)
+    ids = edits.deleted_film_ids(read_table(spark, root, "film_work_changes"))
+    removed, films, gfw, pfw = edits.cascade_delete(cat.film_work, cat.genre_film_work,
+                                                    cat.person_film_work, ids)
+    films.write.parquet(f"{run}/film_work")
+    gfw.write.parquet(f"{run}/genre_film_work")
+    pfw.write.parquet(f"{run}/person_film_work")
+    removed.write.parquet(f"{run}/removed")
+    return spark.read.parquet(f"{run}/removed")
+
+
+def replace_links(spark: SparkSession, root: str, now: datetime = NOW,
+                  index_name: str = DEFAULT_INDEX):
+    """Each film's genre links set from the genre list of its dumped document."""
+    run = new_run_dir(spark, "replace_links")
+    films = read_table(spark, root, "film_work").select(F.col("id").alias("film_work_id"))
+    reqs = (dumps.requested_genre_lists(read_table(spark, root, "movie_dump"))
+            .where(F.col("index_name") == index_name)
+            .withColumnRenamed("doc_id", "film_work_id")
+            .join(films, "film_work_id", "left_semi")
+            .groupBy("film_work_id").agg(F.min("names").alias("names")))
+    links, refused = edits.replace_links(read_table(spark, root, "genre_film_work"),
+                                         read_table(spark, root, "genre"), reqs, now)
+    refused.write.parquet(f"{run}/refused")
+    links.write.parquet(f"{run}/genre_film_work")
+    return spark.read.parquet(f"{run}/genre_film_work")
+
+
+def provision_users(spark: SparkSession, root: str):
+    """Accounts created for logins with a new email; existing accounts unchanged."""
+    run = new_run_dir(spark, "provision_users")
+    result, collisions = accounts.provision_users(spark, read_table(spark, root, "app_user"),
+                                                  read_table(spark, root, "account_logins"))
+    collisions.write.parquet(f"{run}/id_collisions")
+    result.write.parquet(f"{run}/app_user")
+    return spark.read.parquet(f"{run}/app_user")
+
+
+# --- streams ----------------------------------------------------------------------------
+
+def _stream_sync(spark: SparkSession, root: str, run: str, postings: bool = False,
+                 checkpoint: str | None = None):
+    cat = scan_tables(spark, root)
+    collection, _ = loading.initial_load(spark, cat, f"{run}/collection")
+    if postings:
+        streams.start_postings(spark, collection, f"{run}/postings")
+    changes = streams.read_change_stream(spark, root, "film_work_changes.parquet")
+    streams.sync_collection_stream(spark, changes, cat, f"{run}/collection",
+                                   checkpoint or f"{run}/checkpoint", f"{run}/quarantine",
+                                   f"{run}/postings" if postings else None)
+    return KeyedStore(spark, f"{run}/collection")
+
+
+def sync_stream(spark: SparkSession, root: str):
+    """The collection kept current from the film change log read as a stream."""
+    store = _stream_sync(spark, root, new_run_dir(spark, "sync_stream"))
+    return store.read()
+
+
+def replay_safe_load(spark: SparkSession, root: str):
+    """Load and stream sync run twice over one collection, the second time replaying every
+    change from a fresh checkpoint: the collection equals one clean run."""
+    run = new_run_dir(spark, "replay_safe_load")
+    _stream_sync(spark, root, run)
+    store = _stream_sync(spark, root, run, checkpoint=f"{run}/checkpoint-replay")
+    return store.read()
+
+
+def incremental_postings(spark: SparkSession, root: str):
+    """Postings kept current from the film change log read as a stream."""
+    run = new_run_dir(spark, "incremental_postings")
+    _stream_sync(spark, root, run, postings=True)
+    return streams.read_postings(KeyedStore(spark, f"{run}/postings"))
+
+
+def provision_users_stream(spark: SparkSession, root: str):
+    """Accounts provisioned continuously from the login feed read as a stream."""
+    from docweave.schemas import ACCOUNT_LOGINS
+    run = new_run_dir(spark, "provision_users_stream")
+    logins = (spark.readStream.schema(ACCOUNT_LOGINS)
+              .option("pathGlobFilter", "account_logins.parquet").parquet(root))
+    streams.provision_users_stream(spark, read_table(spark, root, "app_user"), logins,
+                                   f"{run}/logins", f"{run}/accounts", f"{run}/checkpoint")
+    return KeyedStore(spark, f"{run}/accounts").read()
