@@ -230,3 +230,129 @@ def latest_per_id(changes: DataFrame, ops: tuple[str, ...] | None = None) -> Dat
     cols = [c for c in rows.columns if c != "id"]
     best = rows.groupBy("id").agg(F.max_by(F.struct(*cols), "seq").alias("c"))
     return best.select("id", "c.*")
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under their names, for
+# the catalogue's cursor 2026-11-01T00:00:00Z; tests compare the operators above with it.
+_C = "TIMESTAMPTZ '2026-11-01 00:00:00+00'"
+
+SCAN_CHANGED_IDS_SQL = f"""
+SELECT 'person' AS source, id, modified FROM person WHERE modified > {_C}
+UNION ALL
+SELECT 'genre' AS source, id, modified FROM genre WHERE modified > {_C}
+"""
+
+SCAN_CHANGED_FILMS_SQL = f"""
+SELECT id, title, description, rating AS imdb_rating, modified
+FROM film_work WHERE modified > {_C}
+"""
+
+HIGH_WATER_MARK_SQL = """
+SELECT 'film_work' AS table_name, max(modified) AS modified,
+       (SELECT max(id) FROM film_work WHERE modified = (SELECT max(modified) FROM film_work)) AS id
+FROM film_work
+UNION ALL
+SELECT 'genre', max(modified),
+       (SELECT max(id) FROM genre WHERE modified = (SELECT max(modified) FROM genre))
+FROM genre
+UNION ALL
+SELECT 'person', max(modified),
+       (SELECT max(id) FROM person WHERE modified = (SELECT max(modified) FROM person))
+FROM person
+"""
+
+NEXT_CHANGE_BATCH_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY modified, id) AS INTEGER) AS position, id, modified
+FROM (SELECT id, modified FROM film_work
+      WHERE modified > {_C} OR (modified = {_C} AND id > '')
+      ORDER BY modified, id LIMIT 1000)
+"""
+
+ORDERED_BATCHES_SQL = """
+SELECT id, modified, position, (position - 1) // 500 AS batch
+FROM (SELECT id, modified, row_number() OVER (ORDER BY modified, id) AS position
+      FROM film_work)
+"""
+
+RESUME_LOAD_SQL = """
+WITH ranked AS (SELECT id, modified, row_number() OVER (ORDER BY modified, id) AS pos
+                FROM film_work),
+marker AS (SELECT modified AS mm, id AS mi FROM ranked
+           WHERE pos = (SELECT least(1000, count(*)) FROM film_work))
+SELECT id, modified FROM film_work, marker
+WHERE modified > mm OR (modified = mm AND id > mi)
+"""
+
+FILMS_FOR_CHANGED_GENRES_SQL = f"""
+SELECT DISTINCT film_work_id FROM genre_film_work
+WHERE genre_id IN (SELECT id FROM genre WHERE modified > {_C})
+"""
+
+FILMS_FOR_CHANGED_PERSONS_SQL = f"""
+SELECT DISTINCT film_work_id FROM person_film_work
+WHERE person_id IN (SELECT id FROM person WHERE modified > {_C})
+"""
+
+FILM_PATCHES_SQL = f"""
+SELECT 'update' AS op, id, ['title', 'description', 'imdb_rating'] AS set_fields,
+       title, description, rating AS imdb_rating, modified
+FROM film_work WHERE modified > {_C}
+"""
+
+GENRE_PATCHES_SQL = f"""
+WITH affected AS (
+  SELECT DISTINCT l.film_work_id AS id FROM genre_film_work l
+  WHERE l.genre_id IN (SELECT id FROM genre WHERE modified > {_C})
+    AND l.film_work_id IN (SELECT id FROM film_work)
+), names AS (
+  SELECT l.film_work_id AS id, list_sort(list(DISTINCT g.name)) AS genres
+  FROM genre_film_work l JOIN genre g ON g.id = l.genre_id
+  WHERE l.film_work_id IN (SELECT id FROM affected)
+  GROUP BY l.film_work_id
+)
+SELECT 'update' AS op, a.id, ['genres'] AS set_fields, coalesce(n.genres, []) AS genres
+FROM affected a LEFT JOIN names n ON n.id = a.id
+"""
+
+PERSON_PATCHES_SQL = f"""
+WITH affected AS (
+  SELECT DISTINCT c.film_work_id AS id FROM person_film_work c
+  WHERE c.person_id IN (SELECT id FROM person WHERE modified > {_C})
+    AND c.film_work_id IN (SELECT id FROM film_work)
+), p AS (
+  SELECT c.film_work_id AS id,
+    list_sort(list(DISTINCT p.full_name) FILTER (WHERE c.role = 'director')) AS dn,
+    list_sort(list(DISTINCT p.full_name) FILTER (WHERE c.role = 'actor')) AS an,
+    list_sort(list(DISTINCT p.full_name) FILTER (WHERE c.role = 'writer')) AS wn,
+    list_sort(list(DISTINCT {{'id': p.id, 'name': p.full_name}})
+              FILTER (WHERE c.role = 'director')) AS d,
+    list_sort(list(DISTINCT {{'id': p.id, 'name': p.full_name}})
+              FILTER (WHERE c.role = 'actor')) AS a,
+    list_sort(list(DISTINCT {{'id': p.id, 'name': p.full_name}})
+              FILTER (WHERE c.role = 'writer')) AS w
+  FROM person_film_work c JOIN person p ON p.id = c.person_id
+  WHERE c.film_work_id IN (SELECT id FROM affected)
+  GROUP BY c.film_work_id
+)
+SELECT 'update' AS op, f.id,
+  ['directors_names', 'actors_names', 'writers_names', 'directors', 'actors', 'writers']
+    AS set_fields,
+  coalesce(p.dn, []) AS directors_names, coalesce(p.an, []) AS actors_names,
+  coalesce(p.wn, []) AS writers_names,
+  CASE WHEN len(p.d) > 0 THEN p.d END AS directors,
+  CASE WHEN len(p.a) > 0 THEN p.a END AS actors,
+  CASE WHEN len(p.w) > 0 THEN p.w END AS writers
+FROM affected f LEFT JOIN p ON p.id = f.id
+"""
+
+LATE_CHANGES_SQL = """
+WITH once AS (SELECT DISTINCT ON (seq) seq, id, modified, committed_at FROM film_work_changes),
+prior AS (
+  SELECT *, max(modified) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+         AS prior_max
+  FROM once
+)
+SELECT seq, id, modified, committed_at,
+       epoch_us(prior_max) - epoch_us(modified) AS behind_us
+FROM prior WHERE modified < prior_max
+"""

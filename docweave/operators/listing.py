@@ -352,3 +352,88 @@ def _blank_matches(blank: DataFrame, all_ids: DataFrame) -> DataFrame:
     return (all_ids.withColumn("search_key", key)
             .join(blank.select("search_key").distinct(), "search_key", "left_semi")
             .select("search_key", "id"))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under their names, for
+# the catalogue's parameters; tests compare the operators above with it. Terms are written
+# upper-cased, as the search compares them.
+_CREATED_TEXT = ("regexp_replace(strftime(created, '%Y-%m-%d %H:%M:%S.%f'), '\\.?0+$', '')"
+                 " || '+00'")
+_API_FILMS = f"""
+  g AS (SELECT l.film_work_id AS id, list(g.name) AS names
+        FROM genre_film_work l JOIN genre g ON g.id = l.genre_id GROUP BY l.film_work_id),
+  f AS (SELECT f.id, upper(f.title) AS a, upper({_CREATED_TEXT}) AS b,
+               upper(array_to_string(coalesce(g.names, []), chr(1))) AS c
+        FROM film_work f LEFT JOIN g ON g.id = f.id)"""
+
+
+def _api_search_sql(*terms: str) -> str:
+    conds = " AND ".join(f"(contains(a, '{t}') OR contains(b, '{t}') OR contains(c, '{t}'))"
+                         for t in terms)
+    return f"WITH {_API_FILMS}\nSELECT id FROM f WHERE {conds}"
+
+
+SEARCH_FILMS_SQL = _api_search_sql("PILOT", "DRAMA")
+
+ADMIN_SEARCH_FILMS_SQL = """
+SELECT id FROM film_work
+WHERE (contains(upper(title), '%') OR coalesce(contains(upper(description), '%'), false)
+       OR contains(upper(id), '%'))
+  AND (contains(upper(title), 'THE') OR coalesce(contains(upper(description), 'THE'), false)
+       OR contains(upper(id), 'THE'))
+"""
+
+ADMIN_SEARCH_PERSONS_SQL = f"""
+SELECT id FROM person
+WHERE (contains(upper(full_name), 'KA') OR contains(upper({_CREATED_TEXT}), 'KA')
+       OR contains(upper(id), 'KA'))
+  AND (contains(upper(full_name), '2024') OR contains(upper({_CREATED_TEXT}), '2024')
+       OR contains(upper(id), '2024'))
+"""
+
+FILTER_BY_VALUE_SQL = """
+SELECT id FROM film_work
+WHERE type = 'movie'
+  AND (contains(upper(title), 'NIGHT') OR coalesce(contains(upper(description), 'NIGHT'), false)
+       OR contains(upper(id), 'NIGHT'))
+"""
+
+ADMIN_FILM_LIST_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id DESC) AS INTEGER) AS position, id, title, type,
+       creation_date, rating, created, modified
+FROM film_work ORDER BY id DESC LIMIT 100
+"""
+
+ORDER_FILMS_SQL = """
+SELECT row_number() OVER (ORDER BY rating DESC NULLS FIRST, title ASC NULLS LAST, id)
+       AS position, id
+FROM film_work
+"""
+
+PAGINATE_SQL = """
+SELECT CAST(pos - 100 AS INTEGER) AS position_on_page, id FROM (
+  SELECT id, row_number() OVER (ORDER BY title ASC NULLS LAST, id) AS pos FROM film_work)
+WHERE pos > 100 AND pos <= 150
+"""
+
+PAGE_SUMMARY_SQL = f"""
+WITH {_API_FILMS},
+n AS (SELECT count(*) AS count FROM f
+      WHERE contains(a, 'AN') OR contains(b, 'AN') OR contains(c, 'AN')),
+p AS (SELECT count, greatest(1, CAST(ceil(count / 50.0) AS BIGINT)) AS total_pages FROM n)
+SELECT CASE WHEN 2 <= total_pages THEN 'ok' ELSE 'not_found' END AS status, count,
+       total_pages,
+       CASE WHEN 2 <= total_pages THEN 1 END AS prev,
+       CASE WHEN 2 < total_pages THEN 3 END AS next
+FROM p
+"""
+
+SEARCH_FACETS_SQL = f"""
+WITH {_API_FILMS},
+m AS (SELECT id FROM f WHERE contains(a, 'NIGHT') OR contains(b, 'NIGHT')
+      OR contains(c, 'NIGHT'))
+SELECT g.name, count(DISTINCT l.film_work_id) AS n
+FROM genre_film_work l JOIN genre g ON g.id = l.genre_id
+WHERE l.film_work_id IN (SELECT id FROM m)
+GROUP BY g.name
+"""

@@ -195,3 +195,95 @@ def conform(df: DataFrame, roles: dict[str, str]) -> DataFrame:
         else:
             out.append(F.col(f.name))
     return df.select(*out)
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under their names;
+# tests compare the operators above with it.
+_WHITE = "[\\s\\x{0B}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+
+VALIDATE_ROWS_SQL = f"""
+WITH checks AS (
+  SELECT 'film_work' AS table_name, id, [
+    CASE WHEN rating < 0 OR rating > 10 THEN 'rating' END,
+    CASE WHEN regexp_full_match(title, '{_WHITE}*') THEN 'title_blank' END,
+    CASE WHEN length(title) > 255 THEN 'title_length' END,
+    CASE WHEN regexp_full_match(type, '{_WHITE}*') THEN 'type_blank' END,
+    CASE WHEN length(type) > 100 THEN 'type_length' END] AS e
+  FROM film_work
+  UNION ALL
+  SELECT 'person', id, [
+    CASE WHEN regexp_full_match(full_name, '{_WHITE}*') THEN 'name_blank' END,
+    CASE WHEN length(full_name) > 255 THEN 'name_length' END]
+  FROM person
+  UNION ALL
+  SELECT 'genre', id, [
+    CASE WHEN regexp_full_match(name, '{_WHITE}*') THEN 'name_blank' END,
+    CASE WHEN length(name) > 255 THEN 'name_length' END]
+  FROM genre
+)
+SELECT table_name, id, list_sort(list_filter(e, lambda x: x IS NOT NULL)) AS errors
+FROM checks WHERE len(list_filter(e, lambda x: x IS NOT NULL)) > 0
+"""
+
+ORPHAN_LINKS_SQL = """
+SELECT 'genre_film_work' AS table_name, l.id AS link_id, l.film_work_id, l.genre_id AS other_id,
+  CASE WHEN f.id IS NULL AND g.id IS NULL THEN 'both' WHEN f.id IS NULL THEN 'film'
+       ELSE 'genre' END AS missing
+FROM genre_film_work l LEFT JOIN film_work f ON f.id = l.film_work_id
+LEFT JOIN genre g ON g.id = l.genre_id
+WHERE f.id IS NULL OR g.id IS NULL
+UNION ALL
+SELECT 'person_film_work', l.id, l.film_work_id, l.person_id,
+  CASE WHEN f.id IS NULL AND p.id IS NULL THEN 'both' WHEN f.id IS NULL THEN 'film'
+       ELSE 'person' END
+FROM person_film_work l LEFT JOIN film_work f ON f.id = l.film_work_id
+LEFT JOIN person p ON p.id = l.person_id
+WHERE f.id IS NULL OR p.id IS NULL
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT table_name, column_name, value, n FROM (
+  SELECT 'film_work' AS table_name, 'id' AS column_name, id AS value, count(*) AS n
+  FROM film_work GROUP BY id
+  UNION ALL SELECT 'genre', 'id', id, count(*) FROM genre GROUP BY id
+  UNION ALL SELECT 'person', 'id', id, count(*) FROM person GROUP BY id
+  UNION ALL SELECT 'genre_film_work', 'id', id, count(*) FROM genre_film_work GROUP BY id
+  UNION ALL SELECT 'person_film_work', 'id', id, count(*) FROM person_film_work GROUP BY id
+  UNION ALL SELECT 'app_user', 'id', id, count(*) FROM app_user GROUP BY id
+  UNION ALL SELECT 'app_user', 'email', email, count(*) FROM app_user GROUP BY email
+  UNION ALL SELECT 'api_requests', 'request_id', CAST(request_id AS VARCHAR), count(*)
+  FROM api_requests GROUP BY request_id
+) WHERE value IS NOT NULL AND n > 1
+"""
+
+DUPLICATE_LINKS_SQL = """
+SELECT 'genre_film_work' AS table_name, film_work_id, genre_id AS other_id,
+       CAST(NULL AS VARCHAR) AS role, count(*) AS n
+FROM genre_film_work GROUP BY film_work_id, genre_id HAVING count(*) > 1
+UNION ALL
+SELECT 'person_film_work', film_work_id, person_id, role, count(*)
+FROM person_film_work GROUP BY film_work_id, person_id, role HAVING count(*) > 1
+"""
+
+FACET_VALUES_SQL = """
+SELECT 'type' AS facet, type AS value, count(*) AS n FROM film_work GROUP BY type
+UNION ALL
+SELECT 'full_name', full_name, count(*) FROM person GROUP BY full_name
+"""
+
+CANONICAL_UUID_SQL = """
+WITH raw AS (SELECT doc_id AS raw FROM movie_dump UNION SELECT id FROM film_work_changes),
+h AS (
+  SELECT raw, lower(replace(replace(replace(regexp_replace(raw, '^urn:uuid:', ''), '{', ''),
+                                    '}', ''), '-', '')) AS x,
+    regexp_full_match(raw,
+      '([0-9a-fA-F]{32}|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12})'
+      || '|\\{([0-9a-fA-F]{32}|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12})\\}'
+      || '|urn:uuid:([0-9a-fA-F]{32}|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12})'
+    ) AS ok
+  FROM raw
+)
+SELECT raw, CASE WHEN ok THEN substr(x, 1, 8) || '-' || substr(x, 9, 4) || '-' || substr(x, 13, 4)
+                 || '-' || substr(x, 17, 4) || '-' || substr(x, 21, 12) END AS canonical
+FROM h
+"""

@@ -136,3 +136,19 @@ def sort_documents(documents: DataFrame, k: int = 100) -> DataFrame:
     top = documents.select("id", "imdb_rating", "title").orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "id", "imdb_rating", "title")
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under their names;
+# tests compare the operators above with it.
+FILTER_DOCUMENTS_SQL = """
+SELECT f.id FROM film_work f
+WHERE f.rating BETWEEN 7.0 AND 9.0
+  AND EXISTS (SELECT 1 FROM genre_film_work l JOIN genre g ON g.id = l.genre_id
+              WHERE l.film_work_id = f.id AND g.name = 'Drama')
+"""
+
+SORT_DOCUMENTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY rating DESC NULLS LAST, id) AS INTEGER) AS rank, id,
+       rating AS imdb_rating, title
+FROM film_work ORDER BY rating DESC NULLS LAST, id LIMIT 100
+"""
