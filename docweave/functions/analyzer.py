@@ -105,12 +105,27 @@ def remove_stop_words(tokens: DataFrame) -> DataFrame:
     return tokens.where(~F.col("token").isin(*STOP_WORDS))
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def stem_token_lists(tokens: pd.Series) -> pd.Series:
+    """The stemming chain as a list of zero (late Russian stop word) or one term."""
+    uniq = {}
+    for t in tokens.unique():
+        term = stem_token(t) if t is not None else None
+        uniq[t] = [] if term is None else [term]
+    return tokens.map(uniq)
+
+
 def stem(tokens: DataFrame) -> DataFrame:
     """Add ``term`` (the stemming chain's result; null for a late Russian stop word)."""
     return tokens.withColumn("term", stem_tokens("token"))
 
 
 def analyze(texts: DataFrame, key: str = "id") -> DataFrame:
-    """``(key, field, position, term)`` for every surviving token of ``texts``."""
-    terms = stem(remove_stop_words(tokenize(texts, key)))
-    return terms.where(F.col("term").isNotNull()).select(key, "field", "position", "term")
+    """``(key, field, position, term)`` for every surviving token of ``texts``.
+
+    Stems come as zero- or one-element lists that are exploded, so dropping a late stop word
+    needs no filter on the UDF's output (which the optimizer would evaluate twice).
+    """
+    tokens = remove_stop_words(tokenize(texts, key))
+    return tokens.select(key, "field", "position",
+                         F.explode(stem_token_lists("token")).alias("term"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docweave.functions import analyzer
+from docweave.operators.ordering import with_global_position
 
 K1 = 1.2
 B = 0.75
@@ -42,28 +43,56 @@ def postings(texts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("int").alias("tf")))
 
 
-def bm25_top(query_terms: DataFrame, posts: DataFrame, k: int = 10,
-             k1: float = K1, b: float = B) -> DataFrame:
-    """Top ``k`` documents per query by BM25 summed over terms and fields.
+def bm25_weights(posts: DataFrame, k1: float = K1, b: float = B) -> DataFrame:
+    """Per-posting BM25 contribution, summed over fields: ``(term, id, w)``.
 
-    ``query_terms(query, term)`` are distinct per query. Per field: N = documents with a
-    term in the field, n = documents with the term, len = the document's term count in the
-    field, avg = mean len. Field statistics have one row per field, so they broadcast.
+    Per field: N = documents with a term in the field, n = documents with the term, len =
+    the document's term count in the field, avg = mean len. The weight of a posting does
+    not depend on the query, so it is computed once for all queries. Field statistics have
+    one row per field, so they broadcast.
     """
     lens = posts.groupBy("field", "id").agg(F.sum("tf").alias("len"))
     stats = lens.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"),
                                       F.avg("len").alias("avg_len"))
     dfs = posts.groupBy("field", "term").agg(F.count(F.lit(1)).alias("n_with"))
-    hits = (query_terms.join(posts, "term")
-            .join(dfs, ["field", "term"])
-            .join(lens, ["field", "id"])
+    rows = (posts.join(dfs, ["field", "term"]).join(lens, ["field", "id"])
             .join(F.broadcast(stats), "field"))
     idf = F.log(1 + (F.col("n_docs") - F.col("n_with") + 0.5) / (F.col("n_with") + 0.5))
     norm = F.col("tf") + k1 * (1 - b + b * F.col("len") / F.col("avg_len"))
-    part = F.col("tf") * (k1 + 1) / norm * idf
-    scores = hits.groupBy("query", "id").agg(F.sum(part).alias("score")).where("score > 0")
-    w = Window.partitionBy("query").orderBy(F.col("score").desc(), F.col("id").asc())
-    return (scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    w = F.col("tf") * (k1 + 1) / norm * idf
+    return rows.groupBy("term", "id").agg(F.sum(w).alias("w"))
+
+
+def dense_ids(keys: DataFrame, key: str, name: str) -> DataFrame:
+    """Number the distinct values of ``key`` 1..n in code-point order: ``(key, name)``.
+
+    Aggregating and sorting on a long is far cheaper than on long strings, and the numbering
+    keeps the order of the values, so ties broken on the number break as on the text.
+    """
+    return with_global_position(keys.select(key).distinct(), [F.col(key)], name)
+
+
+def bm25_top(query_terms: DataFrame, weights: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` documents per query by BM25 summed over its distinct terms and the fields;
+    ties rank by ascending id.
+
+    Queries with the same set of analyzed terms rank alike, so each distinct term set is
+    scored once and the ranking joined back to its raw queries. Term sets and documents are
+    numbered densely, so the scoring aggregate and the per-set top-k run on two longs.
+    """
+    sets = query_terms.groupBy("query").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    keyed = sets.withColumn("key", F.to_json("terms"))
+    kids = dense_ids(keyed, "key", "kid")
+    docs = dense_ids(weights, "id", "doc")
+    key_terms = (keyed.select("key", F.explode("terms").alias("term")).distinct()
+                 .join(kids, "key").select("kid", "term"))
+    w = weights.join(docs, "id").select("term", "doc", "w")
+    scores = (key_terms.join(w, "term").groupBy("kid", "doc")
+              .agg(F.sum("w").alias("score")).where("score > 0"))
+    order = Window.partitionBy("kid").orderBy(F.col("score").desc(), F.col("doc").asc())
+    top = scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (top.join(docs, "doc").join(kids, "kid")
+            .join(keyed.select("query", "key"), "key")
             .select("query", F.col("rank").cast("int").alias("rank"), "id", "score"))
 
 

@@ -338,12 +338,12 @@ def build_postings(spark: SparkSession, root: str):
 
 def match_text(spark: SparkSession, root: str, k: int = 10):
     """Top films by BM25 over titles and descriptions for every logged search text."""
-    posts = search.postings(_film_texts(spark, root))
+    weights = search.bm25_weights(search.postings(_film_texts(spark, root))).checkpoint()
     logged = (read_table(spark, root, "api_requests").where(F.col("endpoint") == "list")
               .select(F.col("search").alias("query"))
               .where(F.col("query").isNotNull() & ~F.col("query").rlike("(?U)^\\s*\\z"))
               .distinct())
-    return search.bm25_top(search.query_terms(logged), posts, k)
+    return search.bm25_top(search.query_terms(logged), weights, k)
 
 
 def filter_documents(spark: SparkSession, root: str, genre: str = "Drama", low: float = 7.0,
