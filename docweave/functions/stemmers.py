@@ -6,7 +6,7 @@ applies them through a vectorized Pandas UDF (see ``docweave.functions.analyzer`
 
 from __future__ import annotations
 
-# --- Porter (1980), with the two refinements of the reference C implementation
+# --- Porter (1980), with the two refinements of Martin Porter's own published C version
 # (bli -> ble and logi -> log in step 2) and words of one or two letters left alone.
 
 _STEP2 = [("ational", "ate"), ("tional", "tion"), ("enci", "ence"), ("anci", "ance"),

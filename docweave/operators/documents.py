@@ -247,3 +247,29 @@ SELECT 'index' AS op, 'movies' AS index_name, id, title, description, imdb_ratin
   CASE WHEN len(writers) > 0 THEN writers END AS writers
 FROM d
 """
+
+
+def film_genre_links(genre_film_work: DataFrame, genre: DataFrame,
+                     film_work: DataFrame) -> DataFrame:
+    """Each film's genre links with the genre name, as the admin film page lists them: one
+    row per link whose film and genre both exist (repeated links stay separate)."""
+    names = genre.select(F.col("id").alias("genre_id"), F.col("name").alias("genre_name"))
+    films = film_work.select(F.col("id").alias("film_work_id"), "title")
+    return (genre_film_work.select(F.col("id").alias("link_id"), "film_work_id", "genre_id")
+            .join(films, "film_work_id").join(names, "genre_id")
+            .select("link_id", "film_work_id", "title", "genre_id", "genre_name"))
+
+
+def document_json(collection: DataFrame) -> DataFrame:
+    """Each stored document as the JSON text of its ten fields (id kept out), nulls and empty
+    lists written explicitly: ``(id, source)``. ``from_json`` with the document schema reads
+    it back unchanged."""
+    from docweave.schemas import FIELD_NAMES
+    return collection.select("id", F.to_json(F.struct(*FIELD_NAMES),
+                                             {"ignoreNullFields": "false"}).alias("source"))
+
+
+FILM_GENRE_LINKS_SQL = """
+SELECT l.id AS link_id, l.film_work_id, f.title, l.genre_id, g.name AS genre_name
+FROM genre_film_work l JOIN film_work f ON f.id = l.film_work_id JOIN genre g ON g.id = l.genre_id
+"""

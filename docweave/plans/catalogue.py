@@ -56,6 +56,18 @@ def film_listing(spark: SparkSession, root: str) -> DataFrame:
     return docs.film_listing(scan_tables(spark, root))
 
 
+def film_genre_links(spark: SparkSession, root: str) -> DataFrame:
+    """Each film's genre links with genre names, as the admin film page lists them."""
+    return docs.film_genre_links(read_table(spark, root, "genre_film_work"),
+                                 read_table(spark, root, "genre"),
+                                 read_table(spark, root, "film_work"))
+
+
+def document_json(spark: SparkSession, root: str, index_name: str = DEFAULT_INDEX) -> DataFrame:
+    """Every indexed document as JSON text with explicit nulls."""
+    return docs.document_json(index_actions(spark, root, index_name))
+
+
 # --- change detection and cursors -------------------------------------------------------
 
 # The cursor the catalogue's change scans start from.
