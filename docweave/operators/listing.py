@@ -186,12 +186,17 @@ def _grams(value: Column, q: int) -> Column:
 
 def gram_index(texts: DataFrame) -> DataFrame:
     """Distinct ``(gram, id)`` for grams of 1 to 3 code points of every upper-cased value in
-    ``texts(id, values)``."""
-    vals = texts.select("id", F.explode("values").alias("v")).where(F.col("v").isNotNull())
-    vals = vals.select("id", F.upper("v").alias("v"))
-    grams = vals.select("id", F.explode(F.concat(_grams(F.col("v"), 1), _grams(F.col("v"), 2),
-                                                 _grams(F.col("v"), 3))).alias("gram"))
-    return grams.distinct()
+    ``texts(id, values)``, which holds one row per id.
+
+    The grams of a row are made distinct inside the row, so building the index needs no
+    shuffle at all.
+    """
+    def row_grams(v: Column) -> Column:
+        u = F.upper(v)
+        return F.concat(_grams(u, 1), _grams(u, 2), _grams(u, 3))
+    values = F.filter("values", lambda v: v.isNotNull())
+    grams = F.array_distinct(F.flatten(F.transform(values, row_grams)))
+    return texts.select("id", F.explode(grams).alias("gram"))
 
 
 def term_matches(terms: DataFrame, texts: DataFrame) -> DataFrame:
