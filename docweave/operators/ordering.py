@@ -25,13 +25,16 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     """Add a 1-based position column for a total order given by ``order``.
 
     ``order`` must be a total order (end it with a unique key) for positions to be stable.
-    The range exchange is computed once and reused by the row-count branch.
+    The range-partitioned, locally numbered rows are checkpointed (reliably, to the
+    session's checkpoint folder) before the row counts are taken, so both branches see one
+    partitioning even if the range bounds were sampled again.
     """
     ranged = (df.repartitionByRange(_partitions(df, partitions), *order)
               .sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("_pid").cast("long"), _LOCAL_BITS)))
+                          - F.shiftleft(F.col("_pid").cast("long"), _LOCAL_BITS))
+              .checkpoint())
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
@@ -60,9 +63,10 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
     (null for the first row). ``order_col`` must be unique.
 
     Inside each range bucket a window gives the running maximum; the maximum of all earlier
-    buckets comes from a one-row-per-bucket table.
+    buckets comes from a one-row-per-bucket table. The bucketed rows are checkpointed so
+    both use one bucket assignment.
     """
-    tagged = with_range_bucket(df, [F.col(order_col)], "_bucket", partitions)
+    tagged = with_range_bucket(df, [F.col(order_col)], "_bucket", partitions).checkpoint()
     inner = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1)
     local = tagged.withColumn("_local_max", F.max(value_col).over(inner))
