@@ -30,6 +30,8 @@ from docweave.sources.tables import Catalogue
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 CURSOR_TABLES = ("film_work", "genre", "person")
+# A sync loop folds its batches into a new snapshot once this many follow the last one.
+COMPACT_AFTER = 16
 
 
 def to_datetime(micros: int | None) -> datetime | None:
@@ -146,6 +148,7 @@ def sync_films(spark: SparkSession, cat: Catalogue, path: str, batch_size: int =
                    .withColumn("seq", F.lit(batch_id).cast("long"))
                    .withColumn("op", F.lit("index")))
         store.write_batch(actions, batch_id, {"film_work": cut})
+        store.compact_if_longer(COMPACT_AFTER)
     return store.read()
 
 
@@ -169,6 +172,7 @@ def _refresh(store: KeyedStore, entity: DataFrame, table: str, affected_of, new_
                    .withColumn("seq", F.lit(batch_id).cast("long"))
                    .withColumn("op", F.lit("index")))
         store.write_batch(actions, batch_id, {table: cut})
+        store.compact_if_longer(COMPACT_AFTER)
     return store.read()
 
 

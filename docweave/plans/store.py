@@ -91,9 +91,11 @@ class KeyedStore:
         return name
 
     def write_snapshot(self, rows: DataFrame, cursors: dict | None = None) -> Commit:
-        """Commit ``rows`` (key plus value columns) as the whole new state."""
-        data = self._write_data(rows.withColumn("seq", F.lit(BASE_SEQ))
-                                .withColumn("op", F.lit("index")))
+        """Commit ``rows`` (key plus value columns) as the whole new state. Rows that carry a
+        ``seq`` keep it, so later changes still resolve against it; others sort first."""
+        if "seq" not in rows.columns:
+            rows = rows.withColumn("seq", F.lit(BASE_SEQ))
+        data = self._write_data(rows.withColumn("op", F.lit("index")))
         merged = {**self.cursors(), **(cursors or {})}
         return self._commit("snapshot", data, None, merged, None)
 
@@ -133,8 +135,9 @@ class KeyedStore:
             out = out.unionByName(p, allowMissingColumns=True)
         return out
 
-    def read(self, schema_like: DataFrame | None = None) -> DataFrame:
-        """The current state: per key the highest-``seq`` row, deletes removed."""
+    def read(self, schema_like: DataFrame | None = None, keep_seq: bool = False) -> DataFrame:
+        """The current state: per key the highest-``seq`` row, deletes removed (with its
+        ``seq`` when ``keep_seq``)."""
         rows = self.changes()
         if rows is None:
             if schema_like is None:
@@ -142,11 +145,18 @@ class KeyedStore:
             return schema_like.limit(0)
         value_cols = [c for c in rows.columns if c not in (self.key, "seq", "op")]
         latest = rows.groupBy(self.key).agg(
-            F.max_by(F.struct("op", *value_cols), "seq").alias("_r"))
+            F.max_by(F.struct("op", "seq", *value_cols), "seq").alias("_r"))
+        kept = value_cols + (["seq"] if keep_seq else [])
         return (latest.where(F.col("_r.op") != "delete")
-                .select(self.key, *[F.col(f"_r.{c}").alias(c) for c in value_cols]))
+                .select(self.key, *[F.col(f"_r.{c}").alias(c) for c in kept]))
 
     def compact(self) -> Commit:
         """Write the current state as a new snapshot, so reads skip the batch history."""
-        return self.write_snapshot(self.read())
+        return self.write_snapshot(self.read(keep_seq=True))
+
+    def compact_if_longer(self, max_batches: int) -> Commit | None:
+        """Compact once more than ``max_batches`` batches follow the newest snapshot."""
+        if len(self._live()) - 1 > max_batches:
+            return self.compact()
+        return None
 
