@@ -362,8 +362,8 @@ def _blank_matches(blank: DataFrame, all_ids: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB dialect) over the tables registered as views under their names, for
 # the catalogue's parameters; tests compare the operators above with it. Terms are written
 # upper-cased, as the search compares them.
-_CREATED_TEXT = ("regexp_replace(strftime(created, '%Y-%m-%d %H:%M:%S.%f'), '\\.?0+$', '')"
-                 " || '+00'")
+_CREATED_TEXT = ("regexp_replace(strftime(timezone('UTC', created), '%Y-%m-%d %H:%M:%S.%f'),"
+                 " '\\.?0+$', '') || '+00'")
 _API_FILMS = f"""
   g AS (SELECT l.film_work_id AS id, list(g.name) AS names
         FROM genre_film_work l JOIN genre g ON g.id = l.genre_id GROUP BY l.film_work_id),
@@ -428,8 +428,8 @@ n AS (SELECT count(*) AS count FROM f
 p AS (SELECT count, greatest(1, CAST(ceil(count / 50.0) AS BIGINT)) AS total_pages FROM n)
 SELECT CASE WHEN 2 <= total_pages THEN 'ok' ELSE 'not_found' END AS status, count,
        total_pages,
-       CASE WHEN 2 <= total_pages THEN 1 END AS prev,
-       CASE WHEN 2 < total_pages THEN 3 END AS next
+       CASE WHEN 2 <= total_pages THEN CAST(1 AS BIGINT) END AS prev,
+       CASE WHEN 2 < total_pages THEN CAST(3 AS BIGINT) END AS next
 FROM p
 """
 
