@@ -309,7 +309,9 @@ def answer_list_requests(requests: DataFrame, films: DataFrame, texts: DataFrame
     searches = reqs.select("search_key", "terms").distinct()
     matched = searches_matching(searches.where(F.size("terms") > 0), texts)
     blank = searches.where(F.size("terms") == 0).select("search_key")
-    matched = matched.unionByName(_blank_matches(blank, films.select("id")))
+    # The matches feed both the counts and the numbering; checkpointing them (reliably, to
+    # the session's checkpoint folder) keeps the gram matching from running twice.
+    matched = matched.unionByName(_blank_matches(blank, films.select("id"))).checkpoint()
     counts = (searches.select("search_key").join(
         matched.groupBy("search_key").agg(F.count(F.lit(1)).alias("count")), "search_key", "left")
         .select("search_key", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
