@@ -154,9 +154,16 @@ def listing_names(cat: Catalogue, roles: tuple[str, ...] = ("actor", "director",
 
 def film_listing(cat: Catalogue, films: DataFrame | None = None) -> DataFrame:
     """The API listing row per film: scalar columns, genre names and the actor, director and
-    writer names, each list with one entry per link. ``films`` restricts the rows."""
-    films = cat.film_work if films is None else films
+    writer names, each list with one entry per link. ``films`` restricts the rows; the link
+    tables are then semi-joined to those films before anything is aggregated."""
     roles = ("actor", "director", "writer")
+    if films is None:
+        films = cat.film_work
+    else:
+        ids = films.select(F.col("id").alias("film_work_id"))
+        cat = Catalogue(cat.film_work, cat.genre, cat.person,
+                        cat.genre_film_work.join(ids, "film_work_id", "left_semi"),
+                        cat.person_film_work.join(ids, "film_work_id", "left_semi"))
     genres, persons = listing_names(cat, roles)
     rows = (films.select("id", "title", "description", "creation_date", "rating", "type")
             .join(genres.withColumnRenamed("film_work_id", "id"), "id", "left")

@@ -129,3 +129,28 @@ def test_provision_users_stream_equals_batch(spark, odd):
     batch = sorted(tuple(r) for r in jobs.provision_users(spark, odd).collect())
     stream = sorted(tuple(r) for r in jobs.provision_users_stream(spark, odd).collect())
     assert stream == batch
+
+
+def canonical(raw):
+    if raw is None:
+        return None
+    body = raw[9:] if raw.startswith("urn:uuid:") else raw
+    if body.startswith("{") and body.endswith("}") and not raw.startswith("urn:uuid:"):
+        body = body[1:-1]
+    if re.fullmatch(r"[0-9a-fA-F]{32}|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-"
+                    r"[0-9a-fA-F]{4}-[0-9a-fA-F]{12}", body):
+        h = body.replace("-", "").lower()
+        return f"{h[:8]}-{h[8:12]}-{h[12:16]}-{h[16:20]}-{h[20:]}"
+    return None
+
+
+def test_film_by_id_against_listing(spark, odd):
+    listing = {r["id"]: tuple(r) for r in jobs.film_listing(spark, odd).collect()}
+    want = {}
+    for r in table("odd", "api_requests"):
+        if r["endpoint"] != "detail":
+            continue
+        row = listing.get(canonical(r["film_id"]))
+        want[r["request_id"]] = ("ok",) + row if row else ("not_found",) + (None,) * 10
+    got = {r["request_id"]: tuple(r)[1:] for r in jobs.film_by_id(spark, odd).collect()}
+    assert got == want
