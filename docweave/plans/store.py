@@ -47,18 +47,26 @@ class KeyedStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
+        self._known: list[Commit] | None = None
 
     # --- commits ------------------------------------------------------------------------
     def commits(self) -> list[Commit]:
-        """All commit records, oldest first (small metadata, read on the driver)."""
+        """All commit records, oldest first (small metadata, read on the driver).
+
+        The records are listed once per store object and then kept up to date by its own
+        commits; one writer per collection is assumed.
+        """
+        if self._known is not None:
+            return list(self._known)
         try:
             rows = (self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.path}/commits/*/")
                     .collect())
         except AnalysisException:
-            return []
+            rows = []
         out = [Commit(r["number"], r["kind"], r["data"], r["batch_id"],
                       json.loads(r["cursors"] or "{}"), r["rows"]) for r in rows]
-        return sorted(out, key=lambda c: c.number)
+        self._known = sorted(out, key=lambda c: c.number)
+        return list(self._known)
 
     def last(self) -> Commit | None:
         cs = self.commits()
@@ -82,7 +90,9 @@ class KeyedStore:
         record = (number, kind, data, batch_id, json.dumps(cursors, sort_keys=True), rows)
         (self.spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1)
          .write.json(f"{self.path}/commits/{number:012d}-{uuid.uuid4().hex}"))
-        return Commit(number, kind, data, batch_id, cursors, rows)
+        commit = Commit(number, kind, data, batch_id, cursors, rows)
+        self._known = self.commits() + [commit]
+        return commit
 
     # --- writes -------------------------------------------------------------------------
     def _write_data(self, df: DataFrame) -> str:

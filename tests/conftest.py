@@ -18,13 +18,13 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="docweave-test-")
     session = build_session("local[4]", "docweave-tests", {
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": checkpoints,
         "spark.driver.memory": "4g",
     })
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="docweave-test-"))
     yield session
     session.stop()
 
