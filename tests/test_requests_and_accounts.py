@@ -154,3 +154,25 @@ def test_film_by_id_against_listing(spark, odd):
         want[r["request_id"]] = ("ok",) + row if row else ("not_found",) + (None,) * 10
     got = {r["request_id"]: tuple(r)[1:] for r in jobs.film_by_id(spark, odd).collect()}
     assert got == want
+
+
+def test_provision_stream_out_of_order_batches(spark, odd):
+    import tempfile
+    from docweave.plans.store import KeyedStore
+    from docweave.schemas import ACCOUNT_LOGINS
+    from docweave.sources.tables import read_table
+    from docweave.streaming import sync as streams
+    logins = pq.read_table(os.path.join(odd, "account_logins.parquet"))
+    logins = logins.sort_by([("received_at", "descending")])   # latest logins arrive first
+    feed = tempfile.mkdtemp(prefix="logins-")
+    step = -(-logins.num_rows // 3)
+    for i in range(3):
+        pq.write_table(logins.slice(i * step, step), os.path.join(feed, f"part-{i}.parquet"))
+    run = tempfile.mkdtemp(prefix="provision-")
+    stream = (spark.readStream.schema(ACCOUNT_LOGINS).option("maxFilesPerTrigger", 1)
+              .parquet(feed))
+    streams.provision_users_stream(spark, read_table(spark, odd, "app_user"), stream,
+                                   f"{run}/logins", f"{run}/accounts", f"{run}/checkpoint")
+    got = sorted(tuple(r) for r in KeyedStore(spark, f"{run}/accounts").read().collect())
+    want = provision_one_by_one(table("odd", "app_user"), table("odd", "account_logins"))
+    assert got == want
