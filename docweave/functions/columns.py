@@ -53,11 +53,6 @@ def timestamp_text(c: Column | str) -> Column:
     return F.concat(F.regexp_replace(text, "\\.?0+$", ""), F.lit("+00"))
 
 
-def iso_timestamp_text(c: Column | str) -> Column:
-    """ISO-8601 text in UTC with microseconds, as cursors are recorded."""
-    return F.concat(F.date_format(utc_wall_clock(c), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("Z"))
-
-
 def normalize_email(c: Column | str) -> Column:
     """Normalize an account e-mail: empty gives null; with an ``@`` the text is trimmed and the
     part after the last ``@`` lower-cased; without one the text is returned unchanged."""

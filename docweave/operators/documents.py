@@ -111,11 +111,6 @@ def index_actions(documents: DataFrame, index_name: str = "movies") -> DataFrame
     )
 
 
-def as_collection(actions: DataFrame) -> DataFrame:
-    """The stored collection row: an index action without op and index_name."""
-    return actions.drop("op", "index_name")
-
-
 def people_by_role(person_film_work: DataFrame, person: DataFrame,
                    roles: tuple[str, ...] = ROLES) -> DataFrame:
     """Every credit in ``roles`` whose person exists, with the person's name; one row per

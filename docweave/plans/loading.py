@@ -29,7 +29,6 @@ from docweave.schemas import FIELD_NAMES, S
 from docweave.sources.tables import Catalogue
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-CURSOR_TABLES = ("film_work", "genre", "person")
 # A sync loop folds its batches into a new snapshot once this many follow the last one.
 COMPACT_AFTER = 16
 

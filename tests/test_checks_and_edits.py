@@ -225,3 +225,19 @@ def test_conform_to_mapping_roles(spark, odd):
     assert quality.derived_role(T.StringType(), False) == "text"
     assert quality.derived_role(T.ArrayType(T.DoubleType()), False) == "float"
     assert quality.derived_role(T.StringType(), True) == "keyword"
+
+
+def test_bulk_index_last_write_wins(spark):
+    target = spark.createDataFrame([("a", "a0"), ("b", "b0")], "id string, v string")
+    new = spark.createDataFrame([("a", "a1", 1), ("a", "a2", 2), ("c", "c1", 1)],
+                                "id string, v string, seq long")
+    got = sorted(tuple(r) for r in coll.bulk_index(target, new).collect())
+    assert got == [("a", "a2"), ("b", "b0"), ("c", "c1")]
+
+
+def test_conform_casts_by_role(spark):
+    df = spark.createDataFrame([("1", "7.5", "x"), ("2", "n/a", "y")],
+                               "id string, imdb_rating string, title string")
+    out = quality.conform(df, {"imdb_rating": "float", "title": "text", "id": "keyword"})
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["string", "double", "string"]
+    assert [r["imdb_rating"] for r in out.orderBy("id").collect()] == [7.5, None]
