@@ -287,3 +287,34 @@ SELECT raw, CASE WHEN ok THEN substr(x, 1, 8) || '-' || substr(x, 9, 4) || '-' |
                  || '-' || substr(x, 17, 4) || '-' || substr(x, 21, 12) END AS canonical
 FROM h
 """
+
+
+def incomplete_films(film_work: DataFrame, genre_film_work: DataFrame, genre: DataFrame,
+                     person_film_work: DataFrame, person: DataFrame,
+                     roles: tuple[str, ...] = ("director", "actor", "writer")) -> DataFrame:
+    """Films whose document would have no genres or no person in any known role:
+    ``(id, missing)`` with ``missing`` a sorted subset of ``['credits', 'genres']``. Only
+    links to existing genres and persons count."""
+    with_genre = (genre_film_work.select(F.col("film_work_id").alias("id"), "genre_id")
+                  .join(genre.select(F.col("id").alias("genre_id")), "genre_id")
+                  .select("id").distinct().withColumn("_g", F.lit(True)))
+    with_credit = (person_film_work.where(F.col("role").isin(*roles))
+                   .select(F.col("film_work_id").alias("id"), "person_id")
+                   .join(person.select(F.col("id").alias("person_id")), "person_id")
+                   .select("id").distinct().withColumn("_c", F.lit(True)))
+    j = film_work.select("id").join(with_genre, "id", "left").join(with_credit, "id", "left")
+    missing = error_codes([("genres", F.col("_g").isNull()), ("credits", F.col("_c").isNull())])
+    return j.select("id", missing.alias("missing")).where(F.size("missing") > 0)
+
+
+INCOMPLETE_FILMS_SQL = """
+WITH g AS (SELECT DISTINCT l.film_work_id AS id FROM genre_film_work l
+           JOIN genre x ON x.id = l.genre_id),
+c AS (SELECT DISTINCT l.film_work_id AS id FROM person_film_work l
+      JOIN person p ON p.id = l.person_id WHERE l.role IN ('director', 'actor', 'writer')),
+m AS (SELECT f.id, list_sort(list_filter([CASE WHEN c.id IS NULL THEN 'credits' END,
+                                          CASE WHEN g.id IS NULL THEN 'genres' END],
+                                         lambda x: x IS NOT NULL)) AS missing
+      FROM film_work f LEFT JOIN g ON g.id = f.id LEFT JOIN c ON c.id = f.id)
+SELECT id, missing FROM m WHERE len(missing) > 0
+"""

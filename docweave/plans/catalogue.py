@@ -165,6 +165,13 @@ def orphan_links(spark: SparkSession, root: str):
                                 cat.person_film_work)
 
 
+def incomplete_films(spark: SparkSession, root: str):
+    """Films whose document would lack genres or credits in the known roles."""
+    cat = scan_tables(spark, root)
+    return quality.incomplete_films(cat.film_work, cat.genre_film_work, cat.genre,
+                                    cat.person_film_work, cat.person)
+
+
 def duplicate_keys(spark: SparkSession, root: str):
     """Primary and unique key violations across catalogue and account tables."""
     checks = [(read_table(spark, root, t), t, "id") for t in
