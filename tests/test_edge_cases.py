@@ -133,3 +133,15 @@ def test_patches_clear_and_reject(spark, cat):
     assert rows[F1]["imdb_rating"] is None and rows[F1]["genres"] == ["Comedy", "Drama"]
     assert rows[F3]["imdb_rating"] == 0.0
     assert [r["id"] for r in rejected.collect()] == [F4]
+
+
+def test_delete_person_with_credits(spark, cat):
+    from docweave.operators import edits
+    ids = spark.createDataFrame([(P1,)], "id string")
+    removed, persons, (credits,) = edits.cascade_delete_rows(
+        cat.person, "person", ids, [(cat.person_film_work, "person_film_work", "person_id")])
+    assert sorted(r["id"] for r in removed.where("table_name = 'person_film_work'").collect()) \
+        == ["c1", "c2", "c6"]
+    after = Catalogue(cat.film_work, cat.genre, persons, cat.genre_film_work, credits)
+    d = by_id(docs.film_documents(after))
+    assert [p["id"] for p in d[F1]["actors"]] == [P2]
