@@ -241,3 +241,36 @@ def test_conform_casts_by_role(spark):
     out = quality.conform(df, {"imdb_rating": "float", "title": "text", "id": "keyword"})
     assert [f.dataType.simpleString() for f in out.schema.fields] == ["string", "double", "string"]
     assert [r["imdb_rating"] for r in out.orderBy("id").collect()] == [7.5, None]
+
+
+def test_validate_changes_whole_odd_table(spark, odd):
+    import os
+    import re
+    import pyarrow.parquet as pq
+    rows = pq.read_table(os.path.join(odd, "film_work_changes.parquet")).to_pylist()
+    canonical = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}")
+    by_seq = {}
+    for r in rows:
+        by_seq.setdefault(r["seq"], []).append(r)
+
+    def blank(v):
+        return v is None or v.strip() == "" or all(c.isspace() for c in v)
+    want = {}
+    for seq, group in by_seq.items():
+        r = group[0]
+        errors = set()
+        if r["op"] not in ("insert", "update", "delete"):
+            errors.add("op")
+        if r["id"] is None or not canonical.fullmatch(r["id"]):
+            errors.add("id")
+        if r["op"] in ("insert", "update"):
+            if r["rating"] is not None and not 0 <= r["rating"] <= 10:
+                errors.add("rating")
+            if blank(r["title"]) or len(r["title"]) > 255:
+                errors.add("title")
+            if blank(r["type"]) or len(r["type"]) > 100:
+                errors.add("type")
+        want[seq] = (r["op"], r["id"], len(group), sorted(errors))
+    got = {r["seq"]: (r["op"], r["id"], r["copies"], list(r["errors"]))
+           for r in jobs.validate_changes(spark, odd).collect()}
+    assert got == want
