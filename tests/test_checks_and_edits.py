@@ -274,3 +274,93 @@ def test_validate_changes_whole_odd_table(spark, odd):
     got = {r["seq"]: (r["op"], r["id"], r["copies"], list(r["errors"]))
            for r in jobs.validate_changes(spark, odd).collect()}
     assert got == want
+
+
+def test_normalize_email_whole_odd_table(spark, odd):
+    import os
+    import pyarrow.parquet as pq
+    raws = {r["email"] for r in pq.read_table(os.path.join(odd, "account_logins.parquet"))
+            .to_pylist() if r["email"] is not None}
+
+    def normalize(raw):
+        if raw == "":
+            return None
+        if "@" not in raw:
+            return raw
+        name, domain = raw.strip().rsplit("@", 1)
+        return name + "@" + domain.lower()
+    got = {r["raw"]: r["email"] for r in jobs.normalize_email(spark, odd).collect()}
+    assert got == {r: normalize(r) for r in raws}
+
+
+def test_dump_checks_whole_odd_table(spark, odd):
+    import json
+    import os
+    import pyarrow.parquet as pq
+    rows = pq.read_table(os.path.join(odd, "movie_dump.parquet")).to_pylist()
+    declared = {"id", "title", "description", "imdb_rating", "genres", "directors_names",
+                "actors_names", "writers_names", "directors", "actors", "writers"}
+    want_unknown = []
+    for r in rows:
+        try:
+            doc = json.loads(r["source"])
+        except ValueError:
+            continue
+        if not isinstance(doc, dict):
+            continue
+        paths = {k for k in doc if k not in declared}
+        for f in ("directors", "actors", "writers"):
+            if isinstance(doc.get(f), list):
+                paths |= {f"{f}.{k}" for p in doc[f] if isinstance(p, dict) for k in p
+                          if k not in ("id", "name")}
+        if paths:
+            want_unknown.append((r["doc_id"], tuple(sorted(paths))))
+    got_unknown = [(r["doc_id"], tuple(r["unknown"])) for r in jobs.strict_mapping(spark, odd)
+                   .collect()]
+    assert sorted(got_unknown) == sorted(want_unknown)
+
+
+def test_load_report_whole_odd_table(spark, odd):
+    import json
+    import os
+    import re
+    from collections import Counter
+    import pyarrow.parquet as pq
+    rows = pq.read_table(os.path.join(odd, "movie_dump.parquet")).to_pylist()
+    fields = {"title", "description", "imdb_rating", "genres", "directors_names",
+              "actors_names", "writers_names", "directors", "actors", "writers"}
+    decimal = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?")
+
+    def reason(source):
+        try:
+            doc = json.loads(source)
+        except ValueError:
+            return "json"
+        if not isinstance(doc, dict):
+            return "json"
+        if set(doc) - fields or any(
+                set(p) - {"id", "name"} for f in ("directors", "actors", "writers")
+                if isinstance(doc.get(f), list) for p in doc[f] if isinstance(p, dict)):
+            return "unknown_field"
+        rating = doc.get("imdb_rating")
+        if not (rating is None or (isinstance(rating, (int, float)) and not isinstance(
+                rating, bool)) or (isinstance(rating, str) and decimal.fullmatch(rating))):
+            return "rating"
+        for f in ("genres", "directors_names", "actors_names", "writers_names"):
+            v = doc.get(f)
+            if v is not None and not (isinstance(v, list)
+                                      and all(x is None or isinstance(x, str) for x in v)):
+                return "list"
+        for f in ("directors", "actors", "writers"):
+            v = doc.get(f)
+            if v is not None and not (isinstance(v, list)
+                                      and all(x is None or isinstance(x, dict) for x in v)):
+                return "list"
+        for f in ("title", "description"):
+            if doc.get(f) is not None and not isinstance(doc[f], str):
+                return "type"
+        return None
+    want = Counter(("accepted" if reason(r["source"]) is None else "rejected",
+                    reason(r["source"])) for r in rows)
+    got = {(r["status"], r["reason"]): r["n"] for r in jobs.load_report(spark, odd).collect()}
+    assert got == dict(want)
