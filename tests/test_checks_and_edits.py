@@ -364,3 +364,85 @@ def test_load_report_whole_odd_table(spark, odd):
                     reason(r["source"])) for r in rows)
     got = {(r["status"], r["reason"]): r["n"] for r in jobs.load_report(spark, odd).collect()}
     assert got == dict(want)
+
+
+def _odd_dump(odd):
+    import os
+    import pyarrow.parquet as pq
+    return pq.read_table(os.path.join(odd, "movie_dump.parquet")).to_pylist()
+
+
+def _py_uuid(raw):
+    import re
+    if raw is None:
+        return None
+    body = "(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12})"
+    if re.fullmatch(f"{body}|\\{{{body}\\}}|urn:uuid:{body}", raw):
+        h = re.sub("[{}-]", "", raw.replace("urn:uuid:", "", 1)).lower()
+        return f"{h[:8]}-{h[8:12]}-{h[12:16]}-{h[16:20]}-{h[20:]}"
+    return None
+
+
+def test_validate_documents_whole_odd_table(spark, odd):
+    import json
+    import re
+    decimal = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?")
+
+    def errors(r):
+        try:
+            doc = json.loads(r["source"])
+        except ValueError:
+            return ["json"]
+        if not isinstance(doc, dict):
+            return ["json"]
+        out = set()
+        if _py_uuid(r["doc_id"]) is None:
+            out.add("id")
+        if "title" in doc and not isinstance(doc["title"], str):
+            out.add("title")
+        if doc.get("description") is not None and not isinstance(doc["description"], str):
+            out.add("description")
+        rating = doc.get("imdb_rating")
+        if not (rating is None or (isinstance(rating, (int, float)) and not isinstance(
+                rating, bool)) or (isinstance(rating, str) and decimal.fullmatch(rating))):
+            out.add("rating")
+        for f in ("genres", "directors_names", "actors_names", "writers_names"):
+            if f in doc and not (isinstance(doc[f], list) and all(isinstance(x, str)
+                                                                  for x in doc[f])):
+                out.add("list")
+        for f in ("directors", "actors", "writers"):
+            v = doc.get(f)
+            if v is not None and not (isinstance(v, list) and all(
+                    isinstance(p, dict) and isinstance(p.get("id"), str)
+                    and _py_uuid(p["id"]) is not None
+                    and ("name" not in p or isinstance(p["name"], str)) for p in v)):
+                out.add("person")
+        return sorted(out)
+    rows = _odd_dump(odd)
+    want = sorted((r["doc_id"], _py_uuid(r["doc_id"]), tuple(errors(r))) for r in rows)
+    got = sorted((r["doc_id"], r["id"], tuple(r["errors"])) for r in
+                 jobs.validate_documents(spark, odd).collect())
+    assert got == want
+
+
+def test_resolve_genre_names_whole_odd_table(spark, odd):
+    import json
+    import os
+    import pyarrow.parquet as pq
+    names = set()
+    for r in _odd_dump(odd):
+        try:
+            doc = json.loads(r["source"])
+        except ValueError:
+            continue
+        if isinstance(doc, dict) and isinstance(doc.get("genres"), list):
+            names |= {g for g in doc["genres"] if isinstance(g, str)}
+    genres = pq.read_table(os.path.join(odd, "genre.parquet")).to_pylist()
+    want = {}
+    for n in names:
+        hits = [g["id"] for g in genres if g["name"] == n]
+        want[n] = (hits[0] if len(hits) == 1 else None,
+                   "ok" if len(hits) == 1 else ("unknown" if not hits else "ambiguous"))
+    got = {r["name"]: (r["genre_id"], r["status"]) for r in
+           jobs.resolve_genre_names(spark, odd).collect()}
+    assert got == want
