@@ -446,3 +446,93 @@ def test_resolve_genre_names_whole_odd_table(spark, odd):
     got = {r["name"]: (r["genre_id"], r["status"]) for r in
            jobs.resolve_genre_names(spark, odd).collect()}
     assert got == want
+
+
+def _py_restore(odd, index_filter=None):
+    """Accepted hits as plain documents, per doc_id the one with the smallest source."""
+    import json
+    fields = ["title", "description", "imdb_rating", "genres", "directors_names",
+              "actors_names", "writers_names", "directors", "actors", "writers"]
+    accepted = {}
+    for r in _odd_dump(odd):
+        if index_filter and r["index_name"] != index_filter:
+            continue
+        try:
+            doc = json.loads(r["source"])
+        except ValueError:
+            continue
+        rep = spark_free_reason(doc)
+        if rep is not None:
+            continue
+        best = accepted.get(r["doc_id"])
+        if best is None or r["source"] < best[0]:
+            rating = doc.get("imdb_rating")
+            values = dict(doc, imdb_rating=float(rating) if rating is not None else None)
+            for f in ("directors", "actors", "writers"):
+                if values.get(f) is not None:
+                    values[f] = [None if p is None else (p.get("id"), p.get("name"))
+                                 for p in values[f]]
+            accepted[r["doc_id"]] = (r["source"], tuple(
+                tuple(v) if isinstance(v, list) else v for v in (values.get(f) for f in fields)))
+    return {k: v[1] for k, v in accepted.items()}
+
+
+def spark_free_reason(doc):
+    import re
+    if not isinstance(doc, dict):
+        return "json"
+    fields = {"title", "description", "imdb_rating", "genres", "directors_names",
+              "actors_names", "writers_names", "directors", "actors", "writers"}
+    if set(doc) - fields or any(set(p) - {"id", "name"} for f in ("directors", "actors",
+                                                                  "writers")
+                                if isinstance(doc.get(f), list) for p in doc[f]
+                                if isinstance(p, dict)):
+        return "unknown_field"
+    rating = doc.get("imdb_rating")
+    if not (rating is None or (isinstance(rating, (int, float)) and not isinstance(rating, bool))
+            or (isinstance(rating, str) and re.fullmatch(
+                r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?", rating))):
+        return "rating"
+    for f in ("genres", "directors_names", "actors_names", "writers_names"):
+        v = doc.get(f)
+        if v is not None and not (isinstance(v, list) and all(x is None or isinstance(x, str)
+                                                              for x in v)):
+            return "list"
+    for f in ("directors", "actors", "writers"):
+        v = doc.get(f)
+        if v is not None and not (isinstance(v, list) and all(x is None or isinstance(x, dict)
+                                                              for x in v)):
+            return "list"
+    if any(doc.get(f) is not None and not isinstance(doc[f], str)
+           for f in ("title", "description")):
+        return "type"
+    return None
+
+
+def test_restore_collection_whole_odd_table(spark, odd):
+    from tests.conftest import norm
+    want = {k: norm(v) for k, v in _py_restore(odd).items()}
+    got = {r["doc_id"]: norm(tuple(r)[1:]) for r in jobs.restore_collection(spark, odd).collect()}
+    assert got == want
+
+
+def test_reconcile_collection_whole_odd_table(spark, odd):
+    from tests.conftest import norm
+    fields = ["title", "description", "imdb_rating", "genres", "directors_names",
+              "actors_names", "writers_names", "directors", "actors", "writers"]
+    left = {k: norm(v) for k, v in _py_restore(odd, "movies").items()}
+    right = {r["id"]: norm(tuple(r[f] for f in fields)) for r in
+             jobs.index_actions(spark, odd).collect()}
+    want = {}
+    for i in set(left) | set(right):
+        if i not in left:
+            want[i] = ("missing", ())
+        elif i not in right:
+            want[i] = ("extra", ())
+        else:
+            diff = tuple(sorted(f for f, a, b in zip(fields, left[i], right[i]) if a != b))
+            if diff:
+                want[i] = ("differs", diff)
+    got = {r["id"]: (r["status"], tuple(r["fields"])) for r in
+           jobs.reconcile_collection(spark, odd).collect()}
+    assert got == want
