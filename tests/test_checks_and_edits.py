@@ -536,3 +536,55 @@ def test_reconcile_collection_whole_odd_table(spark, odd):
     got = {r["id"]: (r["status"], tuple(r["fields"])) for r in
            jobs.reconcile_collection(spark, odd).collect()}
     assert got == want
+
+
+def _odd_table(odd, name):
+    import os
+    import pyarrow.parquet as pq
+    return pq.read_table(os.path.join(odd, f"{name}.parquet")).to_pylist()
+
+
+def _latest_valid(odd, op):
+    import re
+    canonical = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}")
+    best = {}
+    for r in _odd_table(odd, "film_work_changes"):
+        if r["op"] == op and r["id"] is not None and canonical.fullmatch(r["id"]):
+            if r["id"] not in best or r["seq"] > best[r["id"]]["seq"]:
+                best[r["id"]] = r
+    return best
+
+
+def _breaks_rules(r):
+    def blank(v):
+        return v is None or all(c.isspace() for c in v)
+    return ((r["rating"] is not None and not 0 <= r["rating"] <= 10) or blank(r["title"])
+            or len(r["title"]) > 255 or blank(r["type"]) or len(r["type"]) > 100)
+
+
+def test_insert_update_delete_whole_odd_tables(spark, odd):
+    films = {f["id"]: f for f in _odd_table(odd, "film_work")}
+    added = {i for i, r in _latest_valid(odd, "insert").items()
+             if i not in films and not _breaks_rules(r)}
+    got = {r["id"] for r in jobs.insert_rows(spark, odd).collect()}
+    assert got == set(films) | added
+    updates = {i: r for i, r in _latest_valid(odd, "update").items()
+               if i in films and not _breaks_rules(r)}
+    rows = {r["id"]: r for r in jobs.update_rows(spark, odd).collect()}
+    assert set(rows) == set(films)
+    for i, f in films.items():
+        if i in updates:
+            u = updates[i]
+            assert (rows[i]["title"], rows[i]["description"], rows[i]["rating"],
+                    rows[i]["type"]) == (u["title"], u["description"], u["rating"], u["type"])
+        else:
+            from tests.conftest import norm
+            assert rows[i]["title"] == f["title"] and norm(rows[i]["modified"]) == norm(
+                f["modified"])
+    gone = set(_latest_valid(odd, "delete"))   # every id with a valid delete change
+    want = ({("film_work", i) for i in films if i in gone}
+            | {("genre_film_work", l["id"]) for l in _odd_table(odd, "genre_film_work")
+               if l["film_work_id"] in gone}
+            | {("person_film_work", l["id"]) for l in _odd_table(odd, "person_film_work")
+               if l["film_work_id"] in gone})
+    assert {tuple(r) for r in jobs.cascade_delete(spark, odd).collect()} == want
