@@ -588,3 +588,16 @@ def test_insert_update_delete_whole_odd_tables(spark, odd):
             | {("person_film_work", l["id"]) for l in _odd_table(odd, "person_film_work")
                if l["film_work_id"] in gone})
     assert {tuple(r) for r in jobs.cascade_delete(spark, odd).collect()} == want
+
+
+def test_bulk_update_whole_odd_tables(spark, odd):
+    from tests.conftest import norm
+    base = {r["id"]: r.asDict() for r in jobs.index_actions(spark, odd).drop(
+        "op", "index_name").collect()}
+    for i, u in _latest_valid(odd, "update").items():
+        if i in base:
+            base[i].update(title=u["title"], description=u["description"],
+                           imdb_rating=u["rating"])
+    want = {i: norm(tuple(d.values())) for i, d in base.items()}
+    got = {r["id"]: norm(tuple(r)) for r in jobs.bulk_update(spark, odd).collect()}
+    assert got == want
