@@ -601,3 +601,39 @@ def test_bulk_update_whole_odd_tables(spark, odd):
     want = {i: norm(tuple(d.values())) for i, d in base.items()}
     got = {r["id"]: norm(tuple(r)) for r in jobs.bulk_update(spark, odd).collect()}
     assert got == want
+
+
+def test_replace_links_whole_odd_tables(spark, odd):
+    import json
+    films = {f["id"] for f in _odd_table(odd, "film_work")}
+    genres = _odd_table(odd, "genre")
+    by_name = {}
+    for g in genres:
+        by_name.setdefault(g["name"], []).append(g["id"])
+    requests = {}
+    for r in _odd_dump(odd):
+        if r["index_name"] != "movies" or r["doc_id"] not in films:
+            continue
+        try:
+            doc = json.loads(r["source"])
+        except ValueError:
+            continue
+        if isinstance(doc, dict) and isinstance(doc.get("genres"), list):
+            names = sorted({g for g in doc["genres"] if isinstance(g, str)})
+            requests.setdefault(r["doc_id"], []).append(names)
+    requests = {k: min(v) for k, v in requests.items()}
+    want = []
+    links = _odd_table(odd, "genre_film_work")
+    for l in links:
+        req = requests.get(l["film_work_id"])
+        ok = req is not None and all(len(by_name.get(n, [])) == 1 for n in req)
+        if not ok or l["genre_id"] in {by_name[n][0] for n in req}:
+            want.append((l["film_work_id"], l["genre_id"], l["id"]))
+    for fid, req in requests.items():
+        if all(len(by_name.get(n, [])) == 1 for n in req):
+            have = {l["genre_id"] for l in links if l["film_work_id"] == fid}
+            want += [(fid, by_name[n][0], None) for n in req if by_name[n][0] not in have]
+    original = {l["id"] for l in links}
+    got = [(r["film_work_id"], r["genre_id"], r["id"] if r["id"] in original else None)
+           for r in jobs.replace_links(spark, odd).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
