@@ -119,3 +119,21 @@ def test_match_text_matches_brute_force(spark, sf0001):
     assert got.keys() == want.keys()
     for k, (d, s) in want.items():
         assert got[k][0] == d and abs(got[k][1] - s) < 1e-9 * max(1.0, s)
+
+
+def test_stop_words_and_stems_whole_odd_table(spark, odd):
+    kept = sorted((r["id"], r["field"], r["position"], r["token"])
+                  for r in jobs.remove_stop_words(spark, odd).collect())
+    want, vocab = [], set()
+    for f in films("odd"):
+        for field in ("title", "description"):
+            if f[field] is not None:
+                for i, t in enumerate(py_tokens(f[field])):
+                    if t not in STOP:
+                        want.append((f["id"], field, i, t))
+                    if t not in analyzer.ENGLISH_STOP_WORDS:
+                        vocab.add(t)
+    assert kept == sorted(want)
+    stems = {r["token"]: r["term"] for r in jobs.stem_terms(spark, odd).collect()}
+    assert stems == {t: analyzer.stem_token(t) for t in vocab}
+    assert any(v is None for v in stems.values())   # Russian stop words have no term
