@@ -137,3 +137,19 @@ def test_stop_words_and_stems_whole_odd_table(spark, odd):
     stems = {r["token"]: r["term"] for r in jobs.stem_terms(spark, odd).collect()}
     assert stems == {t: analyzer.stem_token(t) for t in vocab}
     assert any(v is None for v in stems.values())   # Russian stop words have no term
+
+
+def test_build_postings_whole_odd_table(spark, odd):
+    got = sorted(tuple(r) for r in jobs.build_postings(spark, odd).collect())
+    counts = Counter()
+    for d in jobs.film_documents(spark, odd).collect():
+        values = [("title", d["title"]), ("description", d["description"])]
+        for f in ("directors_names", "actors_names", "writers_names"):
+            values += [(f, v) for v in d[f]]
+        for f in ("directors", "actors", "writers"):
+            values += [(f"{f}.name", p["name"]) for p in d[f]]
+        for field, text in values:
+            if text is not None:
+                for _, t in py_terms(text):
+                    counts[(field, t, d["id"])] += 1
+    assert got == sorted((f, t, i, n) for (f, t, i), n in counts.items())
