@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, functions as F
 
 NO_RANK = np.int32(2**31 - 1)
 SHORT_WORD = 128
-REMEMBERED = 1_000_000
-CHARS_AT_ONCE = 4_000_000
+REMEMBERED = 700_000
+CHARS_AT_ONCE = 2_000_000
 
 # The published pattern of byte-level BPE vocabularies, with white space as Unicode has it.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 from docweave.llm.links import written
 
 SPACE = r"[\x20\x09-\x0D]+"
-SPACE_LETTERS = " \t\n\x0b\f\r"
-SYMBOLS = "#*$%&|<>"
+WORD_LETTER = r"[^\x20\x09-\x0D]"
+SYMBOLS = "[#*$%&|<>]"
 # The ratios judged, and the least distance of their limits from the group's upper quantile.
-RATIOS = {"symbol_ratio": 0.3, "repeat_ratio": 0.4, "line_ratio": 0.4, "word_length": 1.5}
+RATIOS = {"symbol_ratio": 0.3, "repeat_ratio": 0.5, "line_ratio": 0.5, "word_length": 1.5}
 
 
 def bind(value: Column, use) -> Column:
@@ -50,17 +50,18 @@ def text_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """``(id, *keys, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words)`` per row."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = F.array_remove(F.split(text, SPACE), "")
-    lines = F.filter(F.split(text, "\n"), lambda x: F.translate(x, SPACE_LETTERS, "") != "")
-    counts = bind(words, lambda w: F.struct(F.size(w).alias("n_words"),
-                                            _repeated_words(w).alias("n_repeat_words")))
-    return (docs.select(F.col(id_col).alias("id"), *keys, counts.alias("w"), F.struct(
-        F.length(F.translate(text, SPACE_LETTERS, "")).alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).alias("n_symbols"),
-        bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
-        F.size(lines).alias("n_lines")).alias("t"))
-        .select("id", *keys, *[F.col(c).cast("bigint").alias(c[2:]) for c in (
-            "w.n_words", "t.word_chars", "t.n_symbols", "t.n_dup_lines", "t.n_lines",
-            "w.n_repeat_words")]))
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD_LETTER))
+    by_word = bind(words, lambda w: F.struct(
+        F.size(w).alias("n_words"), F.length(F.array_join(w, "")).alias("word_chars"),
+        _repeated_words(w).alias("n_repeat_words")))
+    by_line = bind(lines, lambda x: F.struct(
+        F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
+    symbols = F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))
+    return (docs.select(F.col(id_col).alias("id"), *keys, by_word.alias("w"), by_line.alias("l"),
+                        symbols.cast("bigint").alias("n_symbols"))
+            .select("id", *keys, *[F.col(c).cast("bigint").alias(c[2:]) for c in (
+                "w.n_words", "w.word_chars", "l.n_dup_lines", "l.n_lines", "w.n_repeat_words")],
+                "n_symbols"))
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
