@@ -29,7 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # digits, joins two runs into one token.
 _RUN = "[\\p{L}\\p{Nd}\\p{M}_]+"
 TOKEN_PATTERN = (f"{_RUN}(?:(?:(?<=\\p{{L}})['\u2019.](?=\\p{{L}})"
-                 f"|(?<=\\p{{Nd}})[.,](?=\\p{{Nd}})){_RUN})*")
+                 f"|(?<=\\p{{Nd}})[.,](?=\\p{{Nd}})){_RUN})*+")
 MAX_TOKEN = 255
 
 # English stop words of the analyzer (the 33-word list).

@@ -39,18 +39,15 @@ def canonical_uuid(c: Column | str) -> Column:
     return F.when(raw.rlike(UUID_TEXT), dashed)
 
 
-def utc_wall_clock(c: Column | str) -> Column:
-    """The timestamp shifted so that formatting it in the session zone shows UTC."""
-    return F.to_utc_timestamp(_col(c), F.current_timezone())
-
-
 def timestamp_text(c: Column | str) -> Column:
     """A timestamp as PostgreSQL prints it in UTC: ``2021-06-16 20:14:09.22+00``.
 
     The fraction keeps microseconds without trailing zeros and disappears when zero.
     """
-    text = F.date_format(utc_wall_clock(c), "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.concat(F.regexp_replace(text, "\\.?0+$", ""), F.lit("+00"))
+    # A timestamp without zone prints as it is, whatever the session zone does that day.
+    since_epoch = F.make_dt_interval(secs=(F.unix_micros(_col(c)) / 1_000_000).cast("decimal(18,6)"))
+    utc = F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch
+    return F.concat(utc.cast("string"), F.lit("+00"))
 
 
 def normalize_email(c: Column | str) -> Column:
@@ -81,24 +78,22 @@ def search_terms(c: Column | str, split_commas: bool) -> Column:
     admin (``False``) do.
 
     White space separates terms; a double-quoted section keeps its spaces and a term that is
-    wholly quoted loses its quotes. The API also strips commas from the ends of a term and
-    splits unquoted terms at commas, dropping empty pieces. A null text gives no terms.
+    wholly quoted loses its quotes. In the API commas outside quotes separate terms too. A null
+    text gives no terms.
     """
     text = F.coalesce(_col(c), F.lit(""))
-    bits = F.regexp_extract_all(text, F.lit('(?U)[^\\s"]*(?:"[^"]*"[^\\s"]*)+|\\S+'), 0)
 
     def quoted(t: Column) -> Column:
         return (F.length(t) >= 2) & t.startswith('"') & t.endswith('"')
 
     def unquote(t: Column) -> Column:
-        return F.substring(t, F.lit(2), F.length(t) - 2)
-
-    if not split_commas:
-        return F.transform(bits, lambda t: F.when(quoted(t), unquote(t)).otherwise(t))
-    stripped = F.transform(bits, lambda t: F.regexp_replace(t, "^,+|,+$", ""))
-    pieces = F.transform(stripped, lambda t: F.when(quoted(t), F.array(unquote(t))).otherwise(
-        F.filter(F.split(t, ","), lambda p: p != "")))
-    return F.flatten(pieces)
+        return F.when(quoted(t), F.substring(t, F.lit(2), F.length(t) - 2)).otherwise(t)
+
+    part = '[^\\s"]*(?:"[^"]*"[^\\s"]*)+|\\S+'
+    if split_commas:
+        # A phrase ends at its quote if white space, a comma or the end follows.
+        part = '"[^"]*"(?=[\\s,]|\\z)|[^\\s,"]*(?:"[^"]*"[^\\s,"]*)+|[^\\s,]+'
+    return F.transform(F.regexp_extract_all(text, F.lit("(?U)" + part), 0), unquote)
 
 
 def contains_ci(haystack: Column, needle: Column) -> Column:

@@ -24,7 +24,7 @@ from docweave.operators import changes as chg
 from docweave.operators import documents as docs
 from docweave.operators.collection import merge_patches
 from docweave.operators.ordering import first_n
-from docweave.plans.store import KeyedStore
+from docweave.plans.store import BASE_SEQ, KeyedStore
 from docweave.schemas import FIELD_NAMES, S
 from docweave.sources.tables import Catalogue
 
@@ -64,15 +64,15 @@ def collection_rows(actions: DataFrame) -> DataFrame:
 
 def document_errors(collection: DataFrame) -> DataFrame:
     """Built documents that fail the document checks, with sorted error codes:
-    ``id`` (not a canonical UUID), ``list`` (a name list holding null), ``person`` (an entry
-    without a UUID id or with a null name)."""
+    ``id`` (not a canonical UUID), ``title`` (null), ``list`` (a name list holding null),
+    ``person`` (an entry without a UUID id or with a null name)."""
     def bad_list(c: str):
         return F.coalesce(F.exists(c, lambda x: x.isNull()), F.lit(False))
 
     def bad_person(c: str):
         return F.coalesce(F.exists(c, lambda p: p.isNull() | canonical_uuid(p["id"]).isNull()
                                    | p["name"].isNull()), F.lit(False))
-    rules = [("id", canonical_uuid("id").isNull()),
+    rules = [("id", canonical_uuid("id").isNull()), ("title", F.col("title").isNull()),
              ("list", bad_list("genres") | bad_list("directors_names")
               | bad_list("actors_names") | bad_list("writers_names")),
              ("person", bad_person("directors") | bad_person("actors") | bad_person("writers"))]
@@ -100,12 +100,14 @@ def initial_load(spark: SparkSession, cat: Catalogue, path: str,
     return store.read(), spark.read.parquet(rejects_path)
 
 
-def _next_cut(rows: DataFrame, cursor, batch_size: int):
-    """The cursor after the next ``batch_size`` rows past ``cursor``, or None when caught up."""
+def _next_cut(rows: DataFrame, cursor, batch_size: int | None):
+    """The cursor after the next ``batch_size`` rows past ``cursor`` (all of them if None), or
+    None when caught up."""
     modified, key = cursor_of(cursor)
     pending = rows.where(chg.after_pair(modified, key)).select("id", "modified")
-    top = first_n(pending, [F.col("modified"), F.col("id")], batch_size)
-    r = (top.agg(F.max(F.struct("modified", "id")).alias("m"))
+    if batch_size:
+        pending = first_n(pending, [F.col("modified"), F.col("id")], batch_size)
+    r = (pending.agg(F.max(F.struct("modified", "id")).alias("m"))
          .select(F.unix_micros("m.modified").alias("m"), F.col("m.id").alias("id")).first())
     return None if r is None or r["m"] is None else [r["m"], r["id"]]
 
@@ -117,17 +119,15 @@ def _between(rows: DataFrame, lo, hi) -> DataFrame:
     return rows.where(chg.after_pair(lo_m, lo_k) & ~chg.after_pair(hi_m, hi_k))
 
 
-def _next_batch_id(store: KeyedStore) -> int:
-    ids = store.committed_batches()
-    return (max(ids) + 1) if ids else 1
-
-
-def sync_films(spark: SparkSession, cat: Catalogue, path: str, batch_size: int = 1000,
+def sync_films(spark: SparkSession, cat: Catalogue, path: str, batch_size: int | None = None,
                index_name: str = "movies") -> DataFrame:
     """Carry film edits after the film cursor into the collection until caught up.
 
     Documents present get title, description and imdb_rating replaced (a null clears the
-    field); films the collection lacks are built whole and inserted.
+    field); films the collection lacks are built whole and inserted. The rows sort before
+    every change of the log, which is the newer source: a film that the log has changed or
+    deleted stays as the log left it, whichever job runs first. Batches (all pending rows at
+    once by default) don't change the result.
     """
     store = KeyedStore(spark, path)
     while True:
@@ -135,47 +135,39 @@ def sync_films(spark: SparkSession, cat: Catalogue, path: str, batch_size: int =
         cut = _next_cut(cat.film_work, cursor, batch_size)
         if cut is None:
             break
-        batch_id = _next_batch_id(store)
         films = _between(cat.film_work, cursor, cut)
-        current = store.read().join(films.select("id"), "id", "left_semi")
-        patches = chg.film_patches(films, None).withColumn("seq", F.lit(batch_id))
+        current = store.read(films)
+        patches = chg.film_patches(films, None).withColumn("seq", F.lit(0))
         merged, _ = merge_patches(current, patches, chg.FILM_PATCH_FIELDS)
         fresh = collection_rows(docs.index_actions(
             docs.documents_for(films.join(current.select("id"), "id", "left_anti"), cat),
             index_name))
-        actions = (merged.unionByName(fresh)
-                   .withColumn("seq", F.lit(batch_id).cast("long"))
+        actions = (merged.unionByName(fresh).withColumn("seq", F.lit(BASE_SEQ))
                    .withColumn("op", F.lit("index")))
-        store.write_batch(actions, batch_id, {"film_work": cut})
+        store.write_batch(actions, cursors={"film_work": cut})
         store.compact_if_longer(COMPACT_AFTER)
     return store.read()
 
 
 def _refresh(store: KeyedStore, entity: DataFrame, table: str, affected_of, new_fields,
-             fields: list[str], batch_size: int) -> DataFrame:
+             fields: list[str], batch_size: int | None) -> DataFrame:
     """Shared loop of genre and person sync: changed entities after the cursor, affected
-    documents of the collection, fields rebuilt from all links, one commit per batch."""
+    documents of the collection, fields rebuilt from all links, one commit per batch. A row
+    keeps the ``seq`` of the one it replaces, so the change log still resolves against it."""
     while True:
         cursor = store.cursors().get(table)
         cut = _next_cut(entity, cursor, batch_size)
         if cut is None:
             break
-        batch_id = _next_batch_id(store)
-        changed = _between(entity, cursor, cut)
-        current = store.read()
-        affected = affected_of(changed).join(current.select("id"), "id", "left_semi")
-        rebuilt = new_fields(affected)
-        docs_now = current.join(affected, "id", "left_semi").drop(*fields)
-        actions = (docs_now.join(rebuilt, "id", "left")
-                   .select("id", *FIELD_NAMES)
-                   .withColumn("seq", F.lit(batch_id).cast("long"))
-                   .withColumn("op", F.lit("index")))
-        store.write_batch(actions, batch_id, {table: cut})
+        current = store.read(affected_of(_between(entity, cursor, cut)), keep_seq=True)
+        actions = (current.drop(*fields).join(new_fields(current.select("id")), "id", "left")
+                   .select("id", *FIELD_NAMES, "seq", F.lit("index").alias("op")))
+        store.write_batch(actions, cursors={table: cut})
         store.compact_if_longer(COMPACT_AFTER)
     return store.read()
 
 
-def sync_genres(spark: SparkSession, cat: Catalogue, path: str, batch_size: int = 1000
+def sync_genres(spark: SparkSession, cat: Catalogue, path: str, batch_size: int | None = None
                 ) -> DataFrame:
     """Rebuild the genres of every collection document linked to a genre edited after the
     genre cursor, from all of the film's links."""
@@ -193,7 +185,7 @@ def sync_genres(spark: SparkSession, cat: Catalogue, path: str, batch_size: int
                     ["genres"], batch_size)
 
 
-def sync_persons(spark: SparkSession, cat: Catalogue, path: str, batch_size: int = 1000
+def sync_persons(spark: SparkSession, cat: Catalogue, path: str, batch_size: int | None = None
                  ) -> DataFrame:
     """Rebuild the six person fields of every collection document crediting a person edited
     after the person cursor, in any role, from all of the film's credits."""

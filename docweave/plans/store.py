@@ -7,12 +7,15 @@ Layout below the collection folder:
   and the cursors the commit moves to.
 
 A write is visible only once its commit record exists, so a run stopped between writing data
-and committing leaves an unreferenced folder and nothing else. Replaying a batch id writes a
-new attempt and a new commit; readers take the newest commit per batch id, so the replay
-replaces the earlier attempt instead of adding to it. Nothing is ever deleted.
-
-Rows carry ``seq`` (their order) and ``op`` (``index`` or ``delete``); the current state of a
-key is its row with the highest ``seq`` when that row is not a delete.
+and committing leaves an unreferenced folder and nothing else. Batches are numbered by their
+writer. Replaying one writes a new attempt and a new commit; readers take the newest commit
+per writer and batch id, so the replay replaces the earlier attempt instead of adding to it.
+Nothing is ever deleted.
+
+Rows carry ``seq`` (their order), ``op`` (``index`` or ``delete``) and ``commit`` (the number
+of the commit that wrote them). The current state of a key is its row with the highest
+``(seq, commit)`` when that row is not a delete. Deletes are kept when batches are folded into
+a snapshot, so a late change can't bring a deleted key back.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = ("number long, kind string, data string, batch_id long, cursors string, "
-                 "rows long")
+                 "rows long, writer string")
 BASE_SEQ = -(2 ** 62)  # snapshot rows sort before every change
 
 
@@ -38,6 +41,7 @@ class Commit:
     batch_id: int | None
     cursors: dict
     rows: int | None
+    writer: str | None = None
 
 
 class KeyedStore:
@@ -61,10 +65,12 @@ class KeyedStore:
         try:
             rows = (self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.path}/commits/*/")
                     .collect())
-        except AnalysisException:
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             rows = []
         out = [Commit(r["number"], r["kind"], r["data"], r["batch_id"],
-                      json.loads(r["cursors"] or "{}"), r["rows"]) for r in rows]
+                      json.loads(r["cursors"] or "{}"), r["rows"], r["writer"]) for r in rows]
         self._known = sorted(out, key=lambda c: c.number)
         return list(self._known)
 
@@ -80,23 +86,26 @@ class KeyedStore:
     def has_snapshot(self) -> bool:
         return any(c.kind == "snapshot" for c in self.commits())
 
-    def committed_batches(self) -> set[int]:
-        return {c.batch_id for c in self.commits() if c.batch_id is not None}
+    def _next_number(self) -> int:
+        last = self.last()
+        return last.number + 1 if last else 1
 
     def _commit(self, kind: str, data: str, batch_id: int | None, cursors: dict,
-                rows: int | None) -> Commit:
-        last = self.last()
-        number = last.number + 1 if last else 1
-        record = (number, kind, data, batch_id, json.dumps(cursors, sort_keys=True), rows)
+                rows: int | None, writer: str | None = None) -> Commit:
+        number = self._next_number()
+        record = (number, kind, data, batch_id, json.dumps(cursors, sort_keys=True), rows,
+                  writer)
         (self.spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1)
          .write.json(f"{self.path}/commits/{number:012d}-{uuid.uuid4().hex}"))
-        commit = Commit(number, kind, data, batch_id, cursors, rows)
+        commit = Commit(number, kind, data, batch_id, cursors, rows, writer)
         self._known = self.commits() + [commit]
         return commit
 
     # --- writes -------------------------------------------------------------------------
     def _write_data(self, df: DataFrame) -> str:
         name = uuid.uuid4().hex
+        if "commit" not in df.columns:
+            df = df.withColumn("commit", F.lit(self._next_number()).cast("long"))
         df.write.parquet(f"{self.path}/data/{name}")
         return name
 
@@ -105,19 +114,26 @@ class KeyedStore:
         ``seq`` keep it, so later changes still resolve against it; others sort first."""
         if "seq" not in rows.columns:
             rows = rows.withColumn("seq", F.lit(BASE_SEQ))
-        data = self._write_data(rows.withColumn("op", F.lit("index")))
+        if "op" not in rows.columns:
+            rows = rows.withColumn("op", F.lit("index"))
+        data = self._write_data(rows)
         merged = {**self.cursors(), **(cursors or {})}
         return self._commit("snapshot", data, None, merged, None)
 
-    def write_batch(self, actions: DataFrame, batch_id: int, cursors: dict | None = None
-                    ) -> Commit:
-        """Commit change rows (key, ``seq``, ``op`` and value columns) as batch ``batch_id``.
+    def write_batch(self, actions: DataFrame, batch_id: int | None = None,
+                    cursors: dict | None = None, writer: str = "") -> Commit:
+        """Commit change rows (key, ``seq``, ``op`` and value columns) as a batch.
 
-        Writing the same ``batch_id`` again supersedes the earlier attempt.
+        Writing the same ``batch_id`` of the same ``writer`` again supersedes the earlier
+        attempt; without an id the batch stands for itself.
         """
         data = self._write_data(actions)
         merged = {**self.cursors(), **(cursors or {})}
-        return self._commit("batch", data, batch_id, merged, None)
+        return self._commit("batch", data, batch_id, merged, None, writer)
+
+    def written_rows(self, commit: Commit) -> DataFrame:
+        """The rows that ``commit`` wrote."""
+        return self.spark.read.parquet(f"{self.path}/data/{commit.data}")
 
     def move_cursors(self, cursors: dict) -> Commit:
         """Record cursor values without data (an empty batch that caught up)."""
@@ -128,41 +144,45 @@ class KeyedStore:
         cs = self.commits()
         snaps = [c for c in cs if c.kind == "snapshot"]
         start = snaps[-1].number if snaps else 0
-        newest: dict[int, Commit] = {}
+        newest: dict[tuple, Commit] = {}
         for c in cs:
             if c.kind == "batch" and c.number > start:
-                newest[c.batch_id] = c
+                own = c.number if c.batch_id is None else c.batch_id
+                newest[c.writer or "", c.batch_id is None, own] = c
         head = [snaps[-1]] if snaps else []
         return head + sorted(newest.values(), key=lambda c: c.number)
 
     def changes(self) -> DataFrame | None:
-        """All live rows (snapshot and batches) with ``seq`` and ``op``; None when empty."""
-        parts = [self.spark.read.parquet(f"{self.path}/data/{c.data}") for c in self._live()]
-        if not parts:
+        """All live rows (snapshot and batches) with ``seq``, ``op`` and ``commit``, in one
+        scan; None when empty."""
+        live = self._live()
+        if not live:
             return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p, allowMissingColumns=True)
-        return out
-
-    def read(self, schema_like: DataFrame | None = None, keep_seq: bool = False) -> DataFrame:
-        """The current state: per key the highest-``seq`` row, deletes removed (with its
-        ``seq`` when ``keep_seq``)."""
+        return (self.spark.read.schema(self.written_rows(live[0]).schema)
+                .parquet(*[f"{self.path}/data/{c.data}" for c in live]))
+
+    def latest(self, keys: DataFrame | None = None) -> DataFrame:
+        """Each key's newest row with ``seq``, ``op`` and ``commit``, deletes included; only
+        those of ``keys`` if given."""
         rows = self.changes()
         if rows is None:
-            if schema_like is None:
-                raise ValueError(f"collection {self.path} has no commits")
-            return schema_like.limit(0)
-        value_cols = [c for c in rows.columns if c not in (self.key, "seq", "op")]
-        latest = rows.groupBy(self.key).agg(
-            F.max_by(F.struct("op", "seq", *value_cols), "seq").alias("_r"))
-        kept = value_cols + (["seq"] if keep_seq else [])
-        return (latest.where(F.col("_r.op") != "delete")
-                .select(self.key, *[F.col(f"_r.{c}").alias(c) for c in kept]))
+            raise ValueError(f"collection {self.path} has no commits")
+        if keys is not None:
+            rows = rows.join(keys.select(self.key), self.key, "left_semi")
+        values = [c for c in rows.columns if c != self.key]
+        return (rows.groupBy(self.key).agg(F.max_by(F.struct(*values), F.struct("seq", "commit"))
+                                           .alias("_r"))
+                .select(self.key, *[F.col(f"_r.{c}").alias(c) for c in values]))
+
+    def read(self, keys: DataFrame | None = None, keep_seq: bool = False) -> DataFrame:
+        """The current state: each key's newest row, deletes removed (with its ``seq`` when
+        ``keep_seq``)."""
+        dropped = ["op", "commit"] + ([] if keep_seq else ["seq"])
+        return self.latest(keys).where("op <> 'delete'").drop(*dropped)
 
     def compact(self) -> Commit:
-        """Write the current state as a new snapshot, so reads skip the batch history."""
-        return self.write_snapshot(self.read(keep_seq=True))
+        """Write each key's newest row as a new snapshot, so reads skip the batch history."""
+        return self.write_snapshot(self.latest())
 
     def compact_if_longer(self, max_batches: int) -> Commit | None:
         """Compact once more than ``max_batches`` batches follow the newest snapshot."""

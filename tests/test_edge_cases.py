@@ -145,3 +145,31 @@ def test_delete_person_with_credits(spark, cat):
     after = Catalogue(cat.film_work, cat.genre, persons, cat.genre_film_work, credits)
     d = by_id(docs.film_documents(after))
     assert [p["id"] for p in d[F1]["actors"]] == [P2]
+
+
+def test_api_terms_keep_quoted_phrases_next_to_commas(spark):
+    from docweave.functions.columns import search_terms
+    cases = {'"a b",c': ["a b", "c"], '"a, b",c': ["a, b", "c"], 'x,,y z': ["x", "y", "z"],
+             ',"one two" three,': ["one two", "three"], "": []}
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    got = {r["t"]: r["terms"] for r in df.select("t", search_terms("t", True).alias("terms")).collect()}
+    assert got == cases
+
+
+def test_timestamp_text_in_a_daylight_saving_gap(spark):
+    from docweave.functions.columns import timestamp_text
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        made = spark.sql("SELECT timestamp_micros(unix_micros(TIMESTAMP '2026-03-08 02:30:00.25 UTC')) AS t")
+        assert made.select(timestamp_text("t")).first()[0] == "2026-03-08 02:30:00.25+00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_tokens_of_a_very_long_joined_text(spark):
+    from docweave.functions.analyzer import TOKEN_PATTERN
+    df = spark.createDataFrame([("1." * 20_000 + "1",)], "t string")
+    from pyspark.sql import functions as F
+    sizes = df.select(F.size(F.regexp_extract_all("t", F.lit(TOKEN_PATTERN), F.lit(0)))).first()
+    assert sizes[0] == 1

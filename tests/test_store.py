@@ -32,3 +32,25 @@ def test_resolution_replay_and_compaction(spark):
     assert rows(store) == [("a", "a6"), ("c", "c6")]
     assert store.compact_if_longer(5) is None
     assert store.read(keep_seq=True).where(F.col("id") == "a").first()["seq"] == 6
+
+
+def test_deletes_outlive_compaction(spark):
+    store = KeyedStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.write_snapshot(spark.createDataFrame([("a", "a0")], "id string, v string"))
+    store.write_batch(spark.createDataFrame([("a", None, 10, "delete")], SCHEMA), 0, writer="w")
+    store.compact()
+    store.write_batch(spark.createDataFrame([("a", "late", 5, "index")], SCHEMA), 1, writer="w")
+    assert rows(store) == []
+
+
+def test_writers_number_their_batches_apart_and_later_commits_win_ties(spark):
+    store = KeyedStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.write_snapshot(spark.createDataFrame([("a", "a0")], "id string, v string"))
+    for writer, key in (("first", "b"), ("second", "c")):
+        store.write_batch(spark.createDataFrame([(key, writer, 3, "index")], SCHEMA), 0,
+                          writer=writer)
+    store.write_batch(spark.createDataFrame([("c", "edited", 3, "index")], SCHEMA))
+    store.write_batch(spark.createDataFrame([("b", "edited", 3, "index")], SCHEMA))
+    assert rows(store) == [("a", "a0"), ("b", "edited"), ("c", "edited")]
+    store.compact()
+    assert rows(store) == [("a", "a0"), ("b", "edited"), ("c", "edited")]
