@@ -19,7 +19,6 @@ from docweave.operators.ordering import first_n, with_global_position
 ORDER_FIELDS = ("title", "rating", "created")
 PAGE_SIZE = 50
 # Above this many rows a page is cut from exact global positions instead of a top-k.
-TOP_K_LIMIT = 100_000
 
 
 # --- literal searches -------------------------------------------------------------------
@@ -89,6 +88,32 @@ def admin_search_persons(person: DataFrame, search: str | None) -> DataFrame:
                                             F.col("id")]))
 
 
+def entity_list(df: DataFrame, entity: str, name: str, stamps: bool) -> DataFrame:
+    """The admin list of ``entity``: every row, newest id first, with the columns it shows."""
+    def shown(c: str) -> Column:
+        return (F.col(c) if stamps else F.lit(None)).cast("timestamp").alias(c)
+
+    ranked = with_global_position(df.select("id", F.col(name).alias("name"), "created", "modified"),
+                                  [F.col("id").desc()])
+    return ranked.select(F.lit(entity).alias("entity"), F.col("position").cast("long")
+                         .alias("position"), "id", "name", shown("created"), shown("modified"))
+
+
+def persons_by_name(person: DataFrame, search: str | None) -> DataFrame:
+    """Persons that match ``search``, numbered within each exact full name, highest id first.
+
+    Positions come from one global order, so a name that many persons share is no single
+    task's work.
+    """
+    found = admin_search_persons(person, search).where(F.col("full_name").isNotNull())
+    ranked = with_global_position(found.select("full_name", "id", "created", "modified"),
+                                  [F.col("full_name").asc(), F.col("id").desc()])
+    first = ranked.groupBy("full_name").agg(F.min("position").alias("first"))
+    return ranked.join(first, "full_name").select(
+        "full_name", (F.col("position") - F.col("first") + 1).cast("long").alias("position"), "id",
+        "created", "modified")
+
+
 def filter_by_value(df: DataFrame, column: str, value: str) -> DataFrame:
     """Exact filter on a column value (case-sensitive, untrimmed)."""
     return df.where(F.col(column) == F.lit(value))
@@ -125,13 +150,10 @@ def order_films(film_work: DataFrame, ordering: str | None) -> DataFrame:
 
 
 def page_rows(df: DataFrame, order: list[Column], page: int, size: int = PAGE_SIZE) -> DataFrame:
-    """Rows of the 1-based ``page`` with ``position_on_page``. Shallow pages use a distributed
-    top-k; deep pages use exact global positions so no task holds the prefix."""
+    """Rows of the 1-based ``page`` with ``position_on_page``, by exact global positions, so
+    that no task holds the rows before the page."""
     start = (page - 1) * size
-    if start + size <= TOP_K_LIMIT:
-        ranked = first_n(df, order, start + size)
-    else:
-        ranked = with_global_position(df, order)
+    ranked = with_global_position(df, order)
     return (ranked.where(F.col("position") > start).where(F.col("position") <= start + size)
             .withColumn("position_on_page", (F.col("position") - start).cast("int")))
 

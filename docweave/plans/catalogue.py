@@ -17,6 +17,7 @@ from docweave.operators import documents as docs
 from docweave.functions import analyzer
 from docweave.operators import collection as coll
 from docweave.operators import dumps, edits, listing, quality, search
+from docweave.operators.ordering import with_global_position
 from docweave.plans import accounts, loading
 from docweave.plans.store import KeyedStore
 from docweave.session import new_run_dir
@@ -269,6 +270,18 @@ def admin_film_list(spark: SparkSession, root: str, rows: int = 100):
     return listing.admin_film_list(read_table(spark, root, "film_work"), rows)
 
 
+def entity_lists(spark: SparkSession, root: str):
+    """The admin lists of persons and genres in full."""
+    people = listing.entity_list(read_table(spark, root, "person"), "person", "full_name", True)
+    return people.unionByName(
+        listing.entity_list(read_table(spark, root, "genre"), "genre", "name", False))
+
+
+def filter_persons(spark: SparkSession, root: str, search: str | None = "2024"):
+    """The admin person list under every value of its name filter, with the person search."""
+    return listing.persons_by_name(read_table(spark, root, "person"), search)
+
+
 def order_films(spark: SparkSession, root: str, ordering: str | None = "-rating,title"):
     """The whole catalogue ordered by an API ordering parameter."""
     return listing.order_films(read_table(spark, root, "film_work"), ordering)
@@ -428,6 +441,13 @@ def restore_collection(spark: SparkSession, root: str, index_name: str = DEFAULT
     return store.read().select("doc_id", *FIELD_NAMES)
 
 
+def sort_by_title(spark: SparkSession, root: str, index_name: str = DEFAULT_INDEX):
+    """The restored collection by its title as stored, documents without a title last."""
+    titles = restore_collection(spark, root, index_name).select("doc_id", "title")
+    ranked = with_global_position(titles, [F.col("title").asc_nulls_last(), F.col("doc_id").asc()])
+    return ranked.select(F.col("position").cast("long").alias("position"), "doc_id", "title")
+
+
 def reconcile_collection(spark: SparkSession, root: str, index_name: str = DEFAULT_INDEX):
     """Documents of the dumped collection missing, extra or stale against the tables."""
     dumped = dumps.restore_documents(read_table(spark, root, "movie_dump"), index_name)
@@ -529,6 +549,28 @@ def _stream_sync(spark: SparkSession, root: str, run: str, postings: bool = Fals
     return KeyedStore(spark, f"{run}/collection")
 
 
+def _valid_changes(spark: SparkSession, root: str):
+    changes = read_table(spark, root, "film_work_changes")
+    bad = streams.quarantine_reasons(changes).select("seq")
+    return changes.join(bad, "seq", "left_anti")
+
+
+def bulk_index(spark: SparkSession, root: str, index_name: str = DEFAULT_INDEX):
+    """The collection after the change log's documents are written by id, last write wins."""
+    cat = scan_tables(spark, root)
+    stored = index_actions(spark, root, index_name).select("id", *FIELD_NAMES)
+    actions = streams.change_actions(_valid_changes(spark, root), cat, index_name)
+    return (stored.join(actions.select("id"), "id", "left_anti")
+            .unionByName(actions.where("op <> 'delete'").select("id", *FIELD_NAMES)))
+
+
+def sync_deletes(spark: SparkSession, root: str, index_name: str = DEFAULT_INDEX):
+    """The collection without the films whose newest valid change deletes them."""
+    gone = chg.latest_per_id(_valid_changes(spark, root)).where("op = 'delete'")
+    stored = index_actions(spark, root, index_name).select("id", *FIELD_NAMES)
+    return stored.join(gone.select("id"), "id", "left_anti")
+
+
 def sync_stream(spark: SparkSession, root: str):
     """The collection kept current from the film change log read as a stream."""
     store = _stream_sync(spark, root, new_run_dir(spark, "sync_stream"))
