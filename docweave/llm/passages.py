@@ -128,8 +128,11 @@ def _compare(rows: DataFrame, min_words: int) -> DataFrame:
             edge = np.flatnonzero(new)
             run_of = np.cumsum(new[:-1]) - 1
             last_run = len(edge) - 1
+            # All matches of a row hold its position, so together they are one span.
+            first, last = at.copy(), at.copy()
             for other in [x for hop in range(NEIGHBOURS) for x in (
-                    edge[np.maximum(run_of - hop, 0)] - 1, edge[np.minimum(run_of + 1 + hop, last_run)])]:
+                    edge[np.maximum(run_of - hop, 0)] - 1,
+                    edge[np.minimum(run_of + 1 + hop, last_run)])]:
                 row = np.flatnonzero((other >= 0) & (other < len(doc)))
                 mate = other[row]
                 close = (way[row] == way[mate]) & (bucket[row] == bucket[mate])
@@ -138,9 +141,11 @@ def _compare(rows: DataFrame, min_words: int) -> DataFrame:
                 long = ahead + behind >= min_words
                 row, ahead, behind = row[long], ahead[long], behind[long]
                 right = way[row] > 0
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc[row]), pa.array(at[row] - np.where(right, behind, ahead)),
-                     pa.array(at[row] + np.where(right, ahead, behind))], ["id", "first", "last"])
+                first[row] = np.minimum(first[row], at[row] - np.where(right, behind, ahead))
+                last[row] = np.maximum(last[row], at[row] + np.where(right, ahead, behind))
+            found = last > first
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x[found]) for x in (doc, first, last)], ["id", "first", "last"])
             # The last documents' rows meet their next neighbours in the next batch.
             held = [c[max(edge[max(0, last_run - NEIGHBOURS)], len(doc) - HELD_ROWS):]
                     for c in cols]
