@@ -42,8 +42,10 @@ def lay_out(members: DataFrame, queries: DataFrame, keys: list[str], id_col: str
                .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
                .withColumn("is_query", F.lit(1)))
     order = [*keys, "block", "is_query"]
+    # A fixed number of tasks: comparing rows takes far longer than their size suggests.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (members.unionByName(queries).drop("blocks")
-            .repartition(*keys, "block").sortWithinPartitions(*order))
+            .repartition(tasks, *keys, "block").sortWithinPartitions(*order))
 
 
 def spanning_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

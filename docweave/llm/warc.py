@@ -155,7 +155,9 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
                     if rows:
                         yield table(rows)
 
-    return archives.select("path").repartition("path").mapInArrow(run, (
+    # One task a file: by size, the few bytes of all paths would end in one task.
+    files = max(1, archives.count())
+    return archives.select("path").repartitionByRange(files, "path").mapInArrow(run, (
         "record_id string, record_type string, refers_to string, payload_bytes bigint, "
         "chunk bigint, data binary, digest string, is_last boolean"))
 
