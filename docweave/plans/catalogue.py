@@ -524,6 +524,33 @@ def replace_links(spark: SparkSession, root: str, now: datetime = NOW,
     return spark.read.parquet(f"{run}/genre_film_work")
 
 
+def replace_credits(spark: SparkSession, root: str, now: datetime = NOW,
+                    index_name: str = DEFAULT_INDEX):
+    """Each film's credits set from the persons of its dumped document."""
+    run = new_run_dir(spark, "replace_credits")
+    films = read_table(spark, root, "film_work").select(F.col("id").alias("film_work_id"))
+    reqs = (dumps.requested_credits(read_table(spark, root, "movie_dump"), index_name)
+            .join(films, "film_work_id", "left_semi"))
+    links, refused = edits.replace_credits(read_table(spark, root, "person_film_work"),
+                                           read_table(spark, root, "person"), reqs, now)
+    refused.write.parquet(f"{run}/refused")
+    links.write.parquet(f"{run}/person_film_work")
+    return spark.read.parquet(f"{run}/person_film_work")
+
+
+def patch_films(spark: SparkSession, root: str, now: datetime = NOW,
+                index_name: str = DEFAULT_INDEX):
+    """Partial film updates: each film takes the fields that its dumped document holds."""
+    run = new_run_dir(spark, "patch_films")
+    films = read_table(spark, root, "film_work")
+    reqs = (dumps.requested_film_values(read_table(spark, root, "movie_dump"), index_name)
+            .join(films, "id", "left_semi"))
+    table, refused = edits.patch_films(films, reqs, now)
+    refused.write.parquet(f"{run}/refused")
+    table.write.parquet(f"{run}/film_work")
+    return spark.read.parquet(f"{run}/film_work")
+
+
 def provision_users(spark: SparkSession, root: str):
     """Accounts created for logins with a new email; existing accounts unchanged."""
     run = new_run_dir(spark, "provision_users")

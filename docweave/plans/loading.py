@@ -3,7 +3,8 @@
 - :func:`initial_load`: validate and load every film document, recording one
   ``(modified, id)`` cursor per source table read *before* the load; a committed load is
   never repeated.
-- :func:`sync_films`, :func:`sync_genres`, :func:`sync_persons`: read rows after their cursor
+- :func:`sync_films`, :func:`sync_genres`, :func:`sync_persons`, :func:`sync_links` (all of
+  them in :func:`sync_tables`): read rows after their cursor
   oldest first in batches, rewrite only the affected documents and move the cursor in the
   same commit as the batch. A batch cut never splits rows that share a ``modified`` value,
   because the cursor is the pair ``(modified, id)``.
@@ -79,6 +80,11 @@ def document_errors(collection: DataFrame) -> DataFrame:
     return collection.withColumn("errors", chg.error_codes(rules))
 
 
+def _as_edits(links: DataFrame) -> DataFrame:
+    """Links with their creation as the time of edit; links are never changed afterwards."""
+    return links.withColumnRenamed("created", "modified")
+
+
 def initial_load(spark: SparkSession, cat: Catalogue, path: str,
                  index_name: str = "movies") -> tuple[DataFrame, DataFrame | None]:
     """Load every film document into the collection at ``path`` once.
@@ -89,8 +95,10 @@ def initial_load(spark: SparkSession, cat: Catalogue, path: str,
     store = KeyedStore(spark, path)
     if store.has_snapshot():
         return store.read(), None
-    cursors = table_cursors({"film_work": cat.film_work, "genre": cat.genre,
-                             "person": cat.person})
+    cursors = table_cursors({
+        "film_work": cat.film_work, "genre": cat.genre, "person": cat.person,
+        "genre_film_work": _as_edits(cat.genre_film_work),
+        "person_film_work": _as_edits(cat.person_film_work)})
     built = collection_rows(docs.index_actions(docs.film_documents(cat), index_name))
     checked = document_errors(built)
     rejects_path = f"{path}/rejects/{uuid.uuid4().hex}"
@@ -167,6 +175,29 @@ def _refresh(store: KeyedStore, entity: DataFrame, table: str, affected_of, new_
     return store.read()
 
 
+def _genre_fields(cat: Catalogue):
+    """The genres of given films, rebuilt from all of their links."""
+    def new_fields(affected: DataFrame) -> DataFrame:
+        links = cat.genre_film_work.join(affected.withColumnRenamed("id", "film_work_id"),
+                                         "film_work_id", "left_semi")
+        names = docs.genre_names(links, cat.genre).withColumnRenamed("film_work_id", "id")
+        return affected.join(names, "id", "left").select(
+            "id", null_to_empty("genres", S).alias("genres"))
+    return new_fields
+
+
+def _person_fields(cat: Catalogue):
+    """The six person fields of given films, rebuilt from all of their credits."""
+    def new_fields(affected: DataFrame) -> DataFrame:
+        links = cat.person_film_work.join(affected.withColumnRenamed("id", "film_work_id"),
+                                          "film_work_id", "left_semi")
+        lists = docs.person_lists(links, cat.person).withColumnRenamed("film_work_id", "id")
+        return affected.join(lists, "id", "left").select(
+            "id", *[null_to_empty(f"{r}s_names", S).alias(f"{r}s_names") for r in docs.ROLES],
+            *[empty_to_null(f"{r}s").alias(f"{r}s") for r in docs.ROLES])
+    return new_fields
+
+
 def sync_genres(spark: SparkSession, cat: Catalogue, path: str, batch_size: int | None = None
                 ) -> DataFrame:
     """Rebuild the genres of every collection document linked to a genre edited after the
@@ -174,14 +205,7 @@ def sync_genres(spark: SparkSession, cat: Catalogue, path: str, batch_size: int
     def affected_of(changed: DataFrame) -> DataFrame:
         return (chg.films_for_changed(cat.genre_film_work, changed, "genre_id", None)
                 .withColumnRenamed("film_work_id", "id"))
-
-    def new_fields(affected: DataFrame) -> DataFrame:
-        links = cat.genre_film_work.join(affected.withColumnRenamed("id", "film_work_id"),
-                                         "film_work_id", "left_semi")
-        names = docs.genre_names(links, cat.genre).withColumnRenamed("film_work_id", "id")
-        return affected.join(names, "id", "left").select(
-            "id", null_to_empty("genres", S).alias("genres"))
-    return _refresh(KeyedStore(spark, path), cat.genre, "genre", affected_of, new_fields,
+    return _refresh(KeyedStore(spark, path), cat.genre, "genre", affected_of, _genre_fields(cat),
                     ["genres"], batch_size)
 
 
@@ -192,13 +216,29 @@ def sync_persons(spark: SparkSession, cat: Catalogue, path: str, batch_size: int
     def affected_of(changed: DataFrame) -> DataFrame:
         return (chg.films_for_changed(cat.person_film_work, changed, "person_id", None)
                 .withColumnRenamed("film_work_id", "id"))
+    return _refresh(KeyedStore(spark, path), cat.person, "person", affected_of,
+                    _person_fields(cat), docs.PERSON_FIELDS, batch_size)
 
-    def new_fields(affected: DataFrame) -> DataFrame:
-        links = cat.person_film_work.join(affected.withColumnRenamed("id", "film_work_id"),
-                                          "film_work_id", "left_semi")
-        lists = docs.person_lists(links, cat.person).withColumnRenamed("film_work_id", "id")
-        return affected.join(lists, "id", "left").select(
-            "id", *[null_to_empty(f"{r}s_names", S).alias(f"{r}s_names") for r in docs.ROLES],
-            *[empty_to_null(f"{r}s").alias(f"{r}s") for r in docs.ROLES])
-    return _refresh(KeyedStore(spark, path), cat.person, "person", affected_of, new_fields,
-                    docs.PERSON_FIELDS, batch_size)
+
+def sync_links(spark: SparkSession, cat: Catalogue, path: str, batch_size: int | None = None
+               ) -> DataFrame:
+    """Rebuild the genres and person fields of every collection document that gained a genre
+    link or a credit after the cursor of its link table."""
+    def films_of(links: DataFrame) -> DataFrame:
+        return links.select(F.col("film_work_id").alias("id")).distinct()
+
+    store = KeyedStore(spark, path)
+    _refresh(store, _as_edits(cat.genre_film_work), "genre_film_work", films_of,
+             _genre_fields(cat), ["genres"], batch_size)
+    return _refresh(store, _as_edits(cat.person_film_work), "person_film_work", films_of,
+                    _person_fields(cat), docs.PERSON_FIELDS, batch_size)
+
+
+def sync_tables(spark: SparkSession, cat: Catalogue, path: str, batch_size: int | None = None
+                ) -> DataFrame:
+    """Load the collection at ``path`` if that was never done, then carry every edit and new
+    link of the five tables after its cursor into it."""
+    initial_load(spark, cat, path)
+    for sync in (sync_films, sync_genres, sync_persons, sync_links):
+        sync(spark, cat, path, batch_size)
+    return KeyedStore(spark, path).read()

@@ -637,3 +637,106 @@ def test_replace_links_whole_odd_tables(spark, odd):
     got = [(r["film_work_id"], r["genre_id"], r["id"] if r["id"] in original else None)
            for r in jobs.replace_links(spark, odd).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def _odd_requests(odd):
+    """Each film's accepted document in the movies index, as parsed JSON."""
+    import json
+    films = {f["id"] for f in _odd_table(odd, "film_work")}
+    best = {}
+    for r in _odd_dump(odd):
+        if r["index_name"] != "movies" or r["doc_id"] not in films:
+            continue
+        try:
+            doc = json.loads(r["source"])
+        except ValueError:
+            continue
+        if spark_free_reason(doc) is None:
+            best[r["doc_id"]] = min(best.get(r["doc_id"], r["source"]), r["source"])
+    return {k: json.loads(v) for k, v in best.items()}
+
+
+def test_replace_credits(spark):
+    person = spark.createDataFrame([("p1",), ("p2",), ("p3",)], "id string")
+    credits = spark.createDataFrame(
+        [("1", "f1", "p1", "actor"), ("2", "f1", "p1", "actor"), ("3", "f1", "p2", "actor"),
+         ("4", "f1", "p2", "producer"), ("5", "f1", "p2", None), ("6", "f2", "p1", "writer"),
+         ("7", "f3", "p1", "writer"), ("8", "f4", "p1", "writer")],
+        "id string, film_work_id string, person_id string, role string").withColumn(
+            "created", F.lit(None).cast("timestamp"))
+    requests = spark.createDataFrame(
+        [("f1", [("p1", "actor"), ("p3", "director")]), ("f2", [("p1", "actor"), ("p9", "actor")]),
+         ("f3", [])], "film_work_id string, credits array<struct<person_id:string,role:string>>")
+    out, refused = edits.replace_credits(credits, person, requests, NOW)
+    rows = out.collect()
+    old = {r["id"] for r in rows if r["created"] is None}
+    assert old == {"1", "2", "4", "5", "6", "8"}
+    assert [(r["film_work_id"], r["person_id"], r["role"]) for r in rows if r["created"]] == [
+        ("f1", "p3", "director")]
+    assert [(r["film_work_id"], [u["person_id"] for u in r["unknown"]])
+            for r in refused.collect()] == [("f2", ["p9"])]
+
+
+def test_replace_credits_whole_odd_tables(spark, odd):
+    persons = {p["id"] for p in _odd_table(odd, "person")}
+    links = _odd_table(odd, "person_film_work")
+    wanted = {}
+    for film, doc in _odd_requests(odd).items():
+        pairs = {(p.get("id"), role) for role in ("director", "actor", "writer")
+                 for p in doc.get(role + "s") or [] if p is not None}
+        if all(p in persons for p, _ in pairs):
+            wanted[film] = pairs
+    assert wanted
+    want = [(r["film_work_id"], r["person_id"], r["role"], r["id"]) for r in links
+            if r["film_work_id"] not in wanted or r["role"] not in ("director", "actor", "writer")
+            or (r["person_id"], r["role"]) in wanted[r["film_work_id"]]]
+    have = {(r["film_work_id"], r["person_id"], r["role"]) for r in links}
+    want += [(film, *pair, None) for film, pairs in wanted.items() for pair in pairs
+             if (film, *pair) not in have]
+    original = {r["id"] for r in links}
+    got = [(r["film_work_id"], r["person_id"], r["role"], r["id"] if r["id"] in original else None)
+           for r in jobs.replace_credits(spark, odd).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_patch_films_keeps_fields_not_named(spark):
+    films = films_frame(spark)
+    first = films.orderBy("id").first()
+    def patched(named, title=None, description=None, rating=None):
+        request = spark.createDataFrame(
+            [(first["id"], named, title, description, rating)],
+            "id string, named array<string>, title string, description string, rating double")
+        table, refused = edits.patch_films(films, request, NOW)
+        return table.where(F.col("id") == first["id"]).first(), refused.collect()
+
+    row, refused = patched(["title"], title="New")
+    assert (row["title"], row["description"], row["rating"]) == (
+        "New", first["description"], first["rating"]) and not refused
+    row, _ = patched(["description", "rating"])
+    assert (row["title"], row["description"], row["rating"]) == (first["title"], None, None)
+    for named, values, reason in ((["title"], {}, "title_blank"),
+                                  (["rating"], {"rating": 10.5}, "rating")):
+        row, refused = patched(named, **values)
+        assert row == first and refused[0]["reasons"] == [reason]
+
+
+def test_patch_films_whole_odd_tables(spark, odd):
+    requests = _odd_requests(odd)
+    want = []
+    for film in _odd_table(odd, "film_work"):
+        doc = requests.get(film["id"])
+        values = (film["title"], film["description"], film["rating"], False)
+        if doc is not None:
+            title = doc.get("title", "kept")
+            rating = doc.get("imdb_rating")
+            rating = None if rating is None else float(rating)
+            if title and title.strip() and len(title) <= 255 and (
+                    rating is None or 0 <= rating <= 10):
+                values = (doc.get("title", film["title"]),
+                          doc.get("description", film["description"]),
+                          rating if "imdb_rating" in doc else film["rating"], True)
+        want.append((film["id"], *values))
+    got = [(r["id"], r["title"], r["description"], r["rating"], r["now"]) for r in
+           jobs.patch_films(spark, odd).withColumn(
+               "now", F.coalesce(F.col("modified") == F.lit(jobs.NOW), F.lit(False))).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
