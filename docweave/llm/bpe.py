@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, functions as F
 
 NO_RANK = np.int32(2**31 - 1)
 SHORT_WORD = 128
-REMEMBERED = 700_000
+REMEMBERED = 200_000
+ROWS_AT_ONCE = 1000
 CHARS_AT_ONCE = 2_000_000
 
 # The published pattern of byte-level BPE vocabularies, with white space as Unicode has it.
@@ -183,6 +184,13 @@ class Encoder:
         return np.array([i for i in ids if i >= 0], np.int32).tobytes()
 
 
+def _slices(batches):
+    """The batches in parts of :data:`ROWS_AT_ONCE` rows, to hold few texts in memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 def encode(df: DataFrame, vocabulary: Vocabulary, text_col: str = "text",
            ids_col: str = "ids") -> DataFrame:
     """``df`` with the texts of ``text_col`` replaced by ``ids_col``, their token ids.
@@ -197,7 +205,7 @@ def encode(df: DataFrame, vocabulary: Vocabulary, text_col: str = "text",
 
     def run(batches):
         encoder = shared.value
-        for batch in batches:
+        for batch in _slices(batches):
             found = encoder.encode([t or "" for t in batch.column(len(others)).to_pylist()])
             ends = np.cumsum([0, *[len(x) // 4 for x in found]]).astype(np.int32)
             ids = pa.ListArray.from_arrays(
@@ -221,7 +229,7 @@ def decode(df: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids",
 
     def run(batches):
         token = shared.value.token_bytes.__getitem__
-        for batch in batches:
+        for batch in _slices(batches):
             texts = [b"".join(map(token, x.values.to_pylist())).decode("utf-8", "replace")
                      if x.is_valid else None for x in batch.column(len(others))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())],
