@@ -10,15 +10,15 @@ trigram and verified, so the work follows the matches rather than searches times
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docweave.functions.columns import contains_ci, search_terms, timestamp_text
 from docweave.operators.ordering import first_n, with_global_position
+from docweave.session import written
 
 ORDER_FIELDS = ("title", "rating", "created")
 PAGE_SIZE = 50
-# Above this many rows a page is cut from exact global positions instead of a top-k.
 
 
 # --- literal searches -------------------------------------------------------------------
@@ -223,15 +223,19 @@ def gram_index(texts: DataFrame) -> DataFrame:
 
 def term_matches(terms: DataFrame, texts: DataFrame) -> DataFrame:
     """``(term, id)`` for every distinct non-empty term (column ``term``) and every text
-    row ``texts(id, values)`` with a value containing it case-insensitively."""
-    index = gram_index(texts)
-    df = index.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+    row ``texts(id, values)`` with a value containing it case-insensitively.
+
+    The index is built once and holds only grams that the terms have.
+    """
     t = terms.select("term").where(F.col("term") != "").distinct().withColumn(
         "u", F.upper("term"))
     short = t.where(F.length("u") <= 3).select("term", F.col("u").alias("gram"))
     long_terms = t.where(F.length("u") > 3)
-    tri = (long_terms.select("term", "u", F.explode(_grams(F.col("u"), 3)).alias("gram"))
-           .join(df, "gram")
+    parts = long_terms.select("term", "u", F.explode(_grams(F.col("u"), 3)).alias("gram"))
+    used = written(short.select("gram").union(parts.select("gram")).distinct(), "term-grams")
+    index = written(gram_index(texts).join(used, "gram", "left_semi"), "gram-index")
+    df = index.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+    tri = (parts.join(df, "gram")
            .groupBy("term", "u").agg(F.min_by("gram", "df").alias("gram")))
     exact = short.join(index, "gram").select("term", "id")
     verified = (tri.join(index, "gram").select("term", "u", "id")
@@ -318,9 +322,10 @@ def answer_list_requests(requests: DataFrame, films: DataFrame, texts: DataFrame
     """Answer list requests ``(request_id, search, ordering, page)`` over ``films`` (id,
     title, rating, created) whose searchable values are ``texts(id, values)``.
 
-    Distinct searches are matched once through the gram index; all (search, ordering)
-    result lists are numbered by one range-partitioned sort; each request then picks its
-    page by an equi-join on (search, ordering, page).
+    Distinct searches are matched once through the gram index. Of each (search, ordering)
+    result list only the rows up to the wanted pages, from the nearer end, are numbered, all
+    lists by one range-partitioned sort; each request then picks its page by an equi-join on
+    (search, ordering, page).
     """
     reqs = requests.select(
         "request_id", "page",
@@ -339,24 +344,12 @@ def answer_list_requests(requests: DataFrame, films: DataFrame, texts: DataFrame
         .select("search_key", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
         .withColumn("total_pages",
                     F.greatest(F.lit(1), F.ceil(F.col("count") / size)).cast("long")))
-    groups = reqs.select("search_key", "order_key", "spec").distinct()
-    rows = (matched.join(groups, "search_key")
-            .join(films.select("id", "title", "rating", "created"), "id"))
-    keys = ordering_sort_keys(F.col("spec"))
-    key_names = [f"_k{i}" for i in range(len(keys))]
-    rows = rows.select("search_key", "order_key", "id",
-                       *[k.alias(n) for k, n in zip(keys, key_names)])
-    order = [F.col("search_key"), F.col("order_key")] + [
-        F.col(n).asc_nulls_first() for n in key_names] + [F.col("id")]
-    ranked = with_global_position(rows, order)
-    starts = ranked.groupBy("search_key", "order_key").agg(F.min("position").alias("_start"))
-    ranked = (ranked.join(starts, ["search_key", "order_key"])
-              .withColumn("_pos", F.col("position") - F.col("_start") + 1)
-              .withColumn("page_no", F.floor((F.col("_pos") - 1) / size) + 1))
     answered = (reqs.join(counts, "search_key")
                 .withColumn("page_no", page_number(F.col("page"), F.col("total_pages"))))
-    wanted = answered.where(F.col("page_no").isNotNull()).select(
-        "search_key", "order_key", "page_no").distinct()
+    wanted = written(answered.where(F.col("page_no").isNotNull()).select(
+        "search_key", "order_key", "spec", "count", "page_no").distinct(), "pages")
+    ranked = (_page_positions(matched, films, wanted, size)
+              .withColumn("page_no", F.floor((F.col("_pos") - 1) / size) + 1))
     pages = (ranked.join(wanted, ["search_key", "order_key", "page_no"], "left_semi")
              .groupBy("search_key", "order_key", "page_no")
              .agg(F.array_sort(F.collect_list(F.struct("_pos", "id"))).alias("_p"))
@@ -371,6 +364,44 @@ def answer_list_requests(requests: DataFrame, films: DataFrame, texts: DataFrame
         F.when(ok, F.coalesce("film_ids", F.array().cast("array<string>"))).alias("film_ids"))
 
 
+def _page_positions(matched: DataFrame, films: DataFrame, wanted: DataFrame, size: int
+                    ) -> DataFrame:
+    """``(search_key, order_key, id, _pos)``: places in the result lists of the rows on the
+    ``wanted`` pages, and of those between them and the nearer end of their list.
+
+    Films are dealt into slices. A row among the first n of its list is among the first n of
+    its slice too, so each slice passes on only that many rows from either end, and no task
+    holds the whole list of a common search.
+    """
+    end = F.col("page_no") * size
+    early = end <= F.col("count") / 2
+    lists = wanted.groupBy("search_key", "order_key", "spec", "count").agg(
+        F.coalesce(F.max(F.when(early, end)), F.lit(0)).alias("_front"),
+        F.coalesce(F.max(F.when(~early, F.col("count") - end + size)), F.lit(0)).alias("_back"))
+    tasks = int(films.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = (matched.join(films.select("id", "title", "rating", "created"), "id")
+            .withColumn("_slice", F.pmod(F.xxhash64("id"), F.lit(4 * tasks)))
+            .repartition(tasks, "_slice").join(lists, "search_key"))
+    keys = ordering_sort_keys(F.col("spec"))
+    names = [f"_k{i}" for i in range(len(keys))]
+    rows = rows.select("search_key", "order_key", "_slice", "id", "count", "_front", "_back",
+                       *[k.alias(n) for k, n in zip(keys, names)])
+    order = [F.col(n).asc_nulls_first() for n in names] + [F.col("id")]
+    part = Window.partitionBy("search_key", "order_key", "_slice")
+    ends = written(rows.withColumn("_rank", F.row_number().over(part.orderBy(*order)))
+                   .withColumn("_rows", F.count(F.lit(1)).over(part))
+                   .where("_rank <= _front OR _rows - _rank < _back")
+                   .drop("_slice", "_rank", "_rows"), "list-ends")
+    ranked = with_global_position(ends, [F.col("search_key"), F.col("order_key"), *order])
+    span = ranked.groupBy("search_key", "order_key").agg(F.min("position").alias("_first"),
+                                                         F.max("position").alias("_last"))
+    before, after = F.col("position") - F.col("_first"), F.col("_last") - F.col("position")
+    place = F.when(before < F.col("_front"), before + 1).when(after < F.col("_back"),
+                                                              F.col("count") - after)
+    return (ranked.join(span, ["search_key", "order_key"]).withColumn("_pos", place)
+            .where(F.col("_pos").isNotNull()).select("search_key", "order_key", "id", "_pos"))
+
+
 def _blank_matches(blank: DataFrame, all_ids: DataFrame) -> DataFrame:
     """Every film under the blank search key (``[]``) when some request searches nothing.
 

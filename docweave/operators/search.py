@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from docweave.functions import analyzer
 from docweave.operators.ordering import with_global_position
+from docweave.session import written
+from docweave.sources.tables import Catalogue
 
 K1 = 1.2
 B = 0.75
@@ -78,15 +80,17 @@ def bm25_top(query_terms: DataFrame, weights: DataFrame, k: int = 10) -> DataFra
 
     Queries with the same set of analyzed terms rank alike, so each distinct term set is
     scored once and the ranking joined back to its raw queries. Term sets and documents are
-    numbered densely, so the scoring aggregate and the per-set top-k run on two longs.
+    numbered densely, so the scoring aggregate and the per-set top-k run on two longs. The
+    weights are dealt by document: while Spark finds the term sets small enough to broadcast,
+    each task sums its documents' scores alone and passes on its best ``k`` of each set.
     """
     sets = query_terms.groupBy("query").agg(F.array_sort(F.collect_set("term")).alias("terms"))
     keyed = sets.withColumn("key", F.to_json("terms"))
     kids = dense_ids(keyed, "key", "kid")
     docs = dense_ids(weights, "id", "doc")
-    key_terms = (keyed.select("key", F.explode("terms").alias("term")).distinct()
-                 .join(kids, "key").select("kid", "term"))
-    w = weights.join(docs, "id").select("term", "doc", "w")
+    key_terms = written(keyed.select("key", F.explode("terms").alias("term")).distinct()
+                        .join(kids, "key").select("kid", "term"), "term-sets")
+    w = weights.join(docs, "id").select("term", "doc", "w").repartition("doc")
     scores = (key_terms.join(w, "term").groupBy("kid", "doc")
               .agg(F.sum("w").alias("score")).where("score > 0"))
     order = Window.partitionBy("kid").orderBy(F.col("score").desc(), F.col("doc").asc())
@@ -116,12 +120,10 @@ def analyzed_term_lists(texts: DataFrame) -> DataFrame:
             .select("text", F.coalesce("terms", F.array().cast("array<string>")).alias("terms")))
 
 
-def match_nested(documents: DataFrame, person: DataFrame, nested_field: str = "actors"
-                 ) -> DataFrame:
-    """``(person_id, id)`` where one entry of ``nested_field`` carries both the person's id
-    and a name analyzing to the same terms as the person's full name."""
-    entries = (documents.select("id", F.explode(nested_field).alias("p"))
-               .select("id", F.col("p.id").alias("person_id"), F.col("p.name").alias("name")))
+def match_nested(entries: DataFrame, person: DataFrame) -> DataFrame:
+    """``(person_id, id)`` where one of the nested ``entries(id, person_id, name)`` of document
+    ``id`` carries both the person's id and a name analyzing to the same terms as the person's
+    full name."""
     people = person.select(F.col("id").alias("person_id"), "full_name")
     pairs = entries.join(people, "person_id")
     names = analyzed_term_lists(pairs.select(F.col("name").alias("text")).unionByName(
@@ -153,10 +155,16 @@ def approx_distinct_films_per_name(links: DataFrame, entity: DataFrame, key: str
             .agg(F.approx_count_distinct("film_work_id", rsd).cast("long").alias("n")))
 
 
-def filter_documents(documents: DataFrame, genre: str, low: float, high: float) -> DataFrame:
-    """Documents with exactly ``genre`` among their genres and a rating in [low, high]."""
-    return documents.where(F.array_contains("genres", genre)
-                           & F.col("imdb_rating").between(low, high))
+def filter_documents(cat: Catalogue, genre: str, low: float, high: float) -> DataFrame:
+    """``id`` of films with exactly ``genre`` among their genres and a rating in [low, high].
+
+    Only the links of that genre meet the films; no document is built.
+    """
+    named = cat.genre.where(F.col("name") == genre).select(F.col("id").alias("genre_id"))
+    linked = (cat.genre_film_work.join(named, "genre_id", "left_semi")
+              .select(F.col("film_work_id").alias("id")))
+    return (cat.film_work.where(F.col("rating").between(low, high)).select("id")
+            .join(linked, "id", "left_semi"))
 
 
 def sort_documents(documents: DataFrame, k: int = 100) -> DataFrame:

@@ -381,14 +381,13 @@ def match_text(spark: SparkSession, root: str, k: int = 10):
 def filter_documents(spark: SparkSession, root: str, genre: str = "Drama", low: float = 7.0,
                      high: float = 9.0):
     """Documents of one genre within a rating band."""
-    documents = docs.film_documents(scan_tables(spark, root))
-    return search.filter_documents(documents, genre, low, high).select("id")
+    return search.filter_documents(scan_tables(spark, root), genre, low, high)
 
 
 def match_nested(spark: SparkSession, root: str):
     """Per person, the documents with one actor entry matching both id and name."""
     cat = scan_tables(spark, root)
-    return search.match_nested(docs.film_documents(cat), cat.person)
+    return search.match_nested(docs.person_entries(cat, "actor"), cat.person)
 
 
 def sort_documents(spark: SparkSession, root: str, k: int = 100):

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs assume: UTC wall clock, adaptive execution with skew-join splitting,
 # and Arrow for the few Pandas UDFs.
@@ -54,3 +54,14 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name below :func:`work_dir` for one run of a job."""
     return f"{work_dir(spark)}/docweave/{label}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a fresh folder below :func:`work_dir` and read back.
+
+    What is read back has a size that Spark knows, so it chooses joins by it, and outlives
+    any executor.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
