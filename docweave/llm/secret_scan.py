@@ -1,15 +1,16 @@
 """Secrets in texts: known patterns, and random strings by character Markov models.
 
 Two models of which character follows which are trained from labelled samples, one of random
-strings and one of ordinary identifiers. A string is taken for a secret if the first model
-makes it likelier than the second by a margin. All of it is column expressions.
+strings over several alphabets and one of ordinary words joined as identifiers and paths are.
+A string is taken for a secret if the first model makes it likelier than the second, by a
+limit that errs least on samples kept from training. All of it is column expressions.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from docweave.llm.links import written
 from docweave.llm.rules import bind
@@ -21,7 +22,14 @@ HEX = r"[0-9a-f]{32,}"
 KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 RANDOM = r"[A-Za-z0-9+/_=-]{20,}"
-IDENTIFIER = r"[A-Za-z][A-Za-z0-9_-]{7,}"
+# Whole words too short to be taken for random strings.
+WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9_/-]{2,19}(?![A-Za-z0-9+/_=-])"
+JOINED_WORDS = 5
+# The alphabets of random strings: letters and digits, either case alone, hexadecimal, Base64.
+ALPHABETS = (ALPHABET[:62], ALPHABET[:26] + ALPHABET[52:62], ALPHABET[26:62],
+             "0123456789abcdef", ALPHABET[:64], ALPHABET[:62] + "_-")
+RANDOM_SAMPLES = 6000
+SAMPLE_DOCS = 5000
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
@@ -84,26 +92,69 @@ def randomness(value: Column, model: list[float]) -> Column:
         F.lit(0.0), lambda total, x: total + F.coalesce(x, F.lit(0.0))) / (F.size(p) - 1))
 
 
+def random_strings(spark: SparkSession, count: int = RANDOM_SAMPLES, size: int = 20) -> DataFrame:
+    """``count`` strings ``text`` of ``size`` characters, from each of :data:`ALPHABETS` in turn."""
+    letters = F.get(F.array(*map(F.lit, ALPHABETS)), (F.col("id") % len(ALPHABETS)).cast("int"))
+    return spark.range(count).select("id", letters.alias("letters")).select(F.array_join(
+        F.transform(F.sequence(F.lit(1), F.lit(size)), lambda i: F.substring(
+            F.col("letters"), F.pmod(F.xxhash64("id", i), F.length("letters")).cast("int") + 1,
+            F.lit(1))), "").alias("text"))
+
+
+def joined_words(words: Column) -> Column:
+    """Neighbouring ``words`` as ``a_b``, ``a-b``, ``a/b``, ``A_B`` and ``AB`` in turn."""
+    def joined(i):
+        some = F.slice(words, i * JOINED_WORDS + 1, F.lit(JOINED_WORDS))
+        snake = F.array_join(some, "_")
+        return F.get(F.array(snake, F.array_join(some, "-"), F.array_join(some, "/"),
+                             F.upper(snake), F.array_join(F.transform(some, F.initcap), "")), i % 5)
+
+    groups = F.floor(F.size(words) / JOINED_WORDS).cast("int")
+    return F.when(groups > 0, F.transform(F.sequence(F.lit(0), groups - 1), joined))
+
+
+def least_error_limit(scored: DataFrame) -> float:
+    """The limit of ``ratio`` with the least share of random strings below it plus share of
+    ordinary ones at or above it; of equals, the one nearest to 0."""
+    rows = scored.groupBy("is_secret", F.floor(F.col("ratio") * 100).alias("at")).count().collect()
+    total = {k: sum(r["count"] for r in rows if r["is_secret"] == k) for k in (0, 1)}
+
+    def error(limit):
+        return sum(r["count"] / total[r["is_secret"]] for r in rows
+                   if (r["at"] >= limit) != bool(r["is_secret"]))
+
+    limits = {0} | {r["at"] + k for r in rows for k in (0, 1)}
+    return min(limits, key=lambda x: (round(error(x), 9), abs(x), x)) / 100
+
+
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 min_ratio: float = 0.7) -> DataFrame:
+                 min_ratio: float | None = None) -> DataFrame:
     """``(id, spans)`` of every row, in code points, ``end`` exclusive, by start, then kind.
 
-    ``kind`` is a place in :data:`KINDS`. The models learn random strings from the values that
-    the patterns found and ordinary identifiers from one long word of each other document. A
-    further string is a secret if its ratio reaches ``min_ratio`` per pair of characters, it
-    has a digit, and no pattern's span touches it. Null and empty texts have no spans.
+    ``kind`` is a place in :data:`KINDS`. The models learn random strings from
+    :func:`random_strings` and ordinary ones from the first words of up to :data:`SAMPLE_DOCS`
+    documents without known patterns. A further string is a secret if its ratio reaches
+    ``min_ratio`` per pair of characters (by default :func:`least_error_limit` on a fifth of
+    the samples, kept from training), it has a digit, and no pattern's span touches it. Null
+    and empty texts have no spans.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = written(docs.select(
         F.col(id_col).alias("id"), base_spans(text).alias("base"),
         spans_of(text, RANDOM, 3, lambda m: m.rlike("[0-9]")).alias("others"),
-        F.regexp_extract(text, IDENTIFIER, 0).alias("word")), "secrets")
-    secret = found.select(F.explode("base.value").alias("value")).select(
-        F.regexp_extract("value", r"[A-Za-z0-9+/_=-]+$", 0).alias("text"),
-        F.lit(1).alias("is_secret"))
-    ordinary = found.where(F.size("base") == 0).select(F.col("word").alias("text"),
-                                                       F.lit(0).alias("is_secret"))
-    model = train_markov(secret.union(ordinary))
+        F.slice(F.regexp_extract_all(F.substring(text, 1, 1000), F.lit(WORD), F.lit(0)), 1, 50)
+        .alias("words")), "secrets")
+    ordinary = (found.where(F.size("base") == 0).select("id", "words")
+                .orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCS)
+                .select(F.explode(joined_words(F.col("words"))).alias("text")))
+    samples = written(
+        random_strings(docs.sparkSession).withColumn("is_secret", F.lit(1))
+        .union(ordinary.withColumn("is_secret", F.lit(0)))
+        .withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(5)) == 0), "secret-samples")
+    model = train_markov(samples.where("NOT held_out"))
+    if min_ratio is None:
+        min_ratio = least_error_limit(samples.where("held_out").select(
+            "is_secret", randomness(F.col("text"), model).alias("ratio")))
     more = F.filter("others", lambda x: ~F.exists(
         "base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
         & (randomness(x["value"], model) >= min_ratio))

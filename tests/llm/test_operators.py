@@ -154,6 +154,23 @@ def test_secret_spans_and_redaction(spark):
     assert clean[3] is None and clean[4] == ""
 
 
+def test_random_strings_without_a_known_pattern_are_found(spark):
+    # Made-up credentials and identifiers.
+    rng = np.random.default_rng(11)
+    letters = secret_scan.ALPHABET
+    kinds = [letters[:62], letters[:26] + letters[52:62], letters[26:62], letters[:64]]
+    names = ["customer", "order", "total", "index", "value", "account", "number", "state",
+             "report", "in", "2024", "for", "every", "country", "and", "month"]
+    tokens = ["".join(rng.choice(list(kinds[i % 4]), 36)) for i in range(200)]
+    plain = ["_".join(rng.choice(names, 5)) + "_2" for _ in range(200)]
+    texts = [f"{' '.join(rng.choice(names, 40))} {x} {' '.join(rng.choice(names, 9))}"
+             for x in tokens + plain]
+    got = {r["id"]: [s["value"] for s in r["spans"]]
+           for r in secret_scan.scan_secrets(table(spark, texts)).collect()}
+    assert sum(got[i] == [x] for i, x in enumerate(tokens)) >= 196
+    assert sum(got[200 + i] == [] for i in range(200)) >= 196
+
+
 def test_markov_models_tell_random_strings_from_identifiers(spark):
     rng = np.random.default_rng(5)
     letters = np.array(list(secret_scan.ALPHABET[:62]))
