@@ -1,10 +1,10 @@
-"""Passages that repeat across documents, found with a sparse suffix array.
+"""Passages that repeat across documents, found by hashes of every window of words.
 
-Only suffixes that start at content-selected positions are kept: the word groups whose hash
-is lowest in a sliding window. Any passage of ``min_words`` words holds such a position, the
-same one in every document. Suffixes whose first word group occurs in one document alone are
-dropped; the others are sorted with their neighbours' context, neighbours from different
-documents are compared, and each match is extended word by word to both sides.
+Each window of ``min_words`` words belongs to one content-selected position: the word group in
+it whose hash is lowest, the same one in every document. The neighbouring windows of a position
+make up its context. Positions whose word group occurs in one document alone are dropped, and a
+context that several documents have is shared as a whole. Only what is left is compared window
+by window, once per distinct context, so that copies add no work.
 """
 
 from __future__ import annotations
@@ -17,9 +17,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 from docweave.llm.links import written
 
 GROUP_WORDS = 8
-# Each suffix is compared with so many documents before and after it in sorted order.
-NEIGHBOURS = 4
-HELD_ROWS = 16_384
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -27,132 +24,113 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w) for w in text.lower().split()], np.uint64)
 
 
-def selected_positions(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the word groups that are lowest in a window, and the groups' hashes.
+def _mixed(x: np.ndarray) -> np.ndarray:
+    return (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
 
-    Every run of ``min_words`` words holds one, which depends on those words alone. Within a
-    word repeated over and over, only the first and last position are kept.
+
+def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` words."""
+    found = np.zeros(len(hashes) - size + 1, np.uint64)
+    for i in range(size):
+        found = found * np.uint64(0x9E3779B97F4A7C15) + hashes[i:i + len(found)]
+    return _mixed(found)
+
+
+def contexts_of(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """``(start, count, mark, context, windows)`` of the selected positions of a text.
+
+    ``windows`` has a hash of every window of ``min_words`` words. Those from ``start``, as many
+    as ``count``, have the same lowest word group, whose hash is ``mark``; ``context`` is a hash
+    of them all.
     """
     if len(hashes) < min_words:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    groups = np.zeros(len(hashes) - GROUP_WORDS + 1, np.uint64)
-    for i in range(GROUP_WORDS):
-        groups = groups * np.uint64(0x9E3779B97F4A7C15) + hashes[i:i + len(groups)]
-    groups = (groups ^ (groups >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    width = min_words - GROUP_WORDS + 1
-    windows = np.lib.stride_tricks.sliding_window_view(groups, width)
-    at = np.unique(np.argmin(windows, axis=1) + np.arange(len(windows)))
-    mark = groups[at]
-    same = np.zeros(len(at) + 1, bool)
-    same[1:-1] = (mark[1:] == mark[:-1]) & (at[1:] == at[:-1] + 1)
-    ends = ~(same[:-1] & same[1:])
-    return at[ends], mark[ends]
+        none = np.zeros(0, np.uint64)
+        return none.astype(np.int64), none.astype(np.int64), none, none, none
+    groups, windows = window_hashes(hashes, GROUP_WORDS), window_hashes(hashes, min_words)
+    near = np.lib.stride_tricks.sliding_window_view(groups, min_words - GROUP_WORDS + 1)
+    at, start, count = np.unique(np.argmin(near, axis=1) + np.arange(len(near)),
+                                 return_index=True, return_counts=True)
+    # The first and the last window of a position overlap, so they hold all its words.
+    context = _mixed(_mixed(windows[start] + count.astype(np.uint64)) + windows[start + count - 1])
+    return start, count, groups[at], context, windows
+
+
+def _raw(text: pa.Scalar) -> bytes:
+    return text.as_buffer().to_pybytes() if text.is_valid else b""
 
 
 def _positions(texts: DataFrame, min_words: int) -> DataFrame:
     def run(batches):
         for batch in batches:
-            found = [selected_positions(word_hashes(_raw(t)), min_words) for t in batch.column(1)]
-            count = np.array([len(at) for at, _ in found], np.int64)
-            if count.sum():
+            found = [contexts_of(word_hashes(_raw(t)), min_words)[:4] for t in batch.column(1)]
+            size = np.array([len(x[0]) for x in found], np.int64)
+            if size.sum():
+                start, count, mark, context = map(np.concatenate, zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(np.repeat(np.arange(len(count)), count))),
-                     pa.array(np.concatenate([at for at, _ in found]).astype(np.int32)),
-                     pa.array(np.concatenate([m for _, m in found]).view(np.int64))],
-                    ["id", "at", "mark"])
-
-    return texts.mapInArrow(run, "id bigint, at int, mark bigint")
+                    [batch.column(0).take(pa.array(np.repeat(np.arange(len(size)), size))),
+                     pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)),
+                     pa.array(mark.view(np.int64)), pa.array(context.view(np.int64))],
+                    ["id", "start", "count", "mark", "context"])
 
+    return texts.mapInArrow(run, "id bigint, start int, count int, mark bigint, context bigint")
 
-def _raw(text: pa.Scalar) -> bytes:
-    return text.as_buffer().to_pybytes() if text.is_valid else b""
 
+def _windows(texts: DataFrame, min_words: int) -> DataFrame:
+    """For rows ``(id, text, contexts, shared)``: every window of the contexts listed.
 
-def _suffixes(texts: DataFrame, min_words: int) -> DataFrame:
-    """For rows ``(id, text, positions)``: both ways from each position, the next words.
-
-    ``forward`` reads in direction ``way`` (1 right, -1 left), ``back`` the other way. Two
-    occurrences of a passage agree for half of ``min_words`` words one way or the other, so
-    they share a ``bucket`` there.
+    ``place`` counts the windows of a context from 0; ``shared`` says that several documents
+    have the context.
     """
-    half = -(-min_words // 2)
-
     def run(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                # Words keep 32 bits; 0 stands for what is beyond either end of the text.
-                words = word_hashes(_raw(batch.column(1)[row])).astype(np.uint32) | np.uint32(1)
-                words = np.pad(words, min_words).astype(">u4")
-                at = np.array(batch.column(2)[row].as_py(), np.int64) + min_words
-                right = words[at[:, None] + np.arange(min_words)]
-                left = words[at[:, None] - 1 - np.arange(min_words)]
-                for way, forward, back in ((1, right, left), (-1, left, right)):
-                    keep = np.flatnonzero(forward[:, half - 1])
-                    if len(keep):
-                        rows = forward[keep], back[keep]
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([way] * len(keep), pa.int32()),
-                             pa.array([xxhash.xxh64_intdigest(x[:half].tobytes()) >> 1
-                                       for x in rows[0]], pa.int64()),
-                             *[pa.array([x.tobytes() for x in side], pa.binary()) for side in rows],
-                             pa.array([batch.column(0)[row].as_py()] * len(keep), pa.int64()),
-                             pa.array(at[keep] - min_words, pa.int64())],
-                            ["way", "bucket", "forward", "back", "id", "at"])
-
-    return texts.mapInArrow(run, "way int, bucket bigint, forward binary, back binary, "
-                                 "id bigint, at bigint")
-
-
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many leading words the rows of ``a`` and ``b`` share."""
-    differ = (a != b) | (a == 0)
-    return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1])
-
-
-def _compare(rows: DataFrame, min_words: int) -> DataFrame:
-    """Spans ``(id, first, last)`` where sorted neighbours of two documents agree."""
-    def run(batches):
-        held = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            cols = [batch.column(c).to_numpy() for c in ("way", "bucket", "id", "at")]
-            cols += [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32)
-                     .reshape(-1, min_words) for c in ("forward", "back")]
-            if held is not None:
-                cols = [np.concatenate([h, c]) for h, c in zip(held, cols)]
-            way, bucket, doc, at, forward, back = cols
-            new = np.ones(len(doc) + 1, bool)
-            new[1:-1] = ((way[1:] != way[:-1]) | (bucket[1:] != bucket[:-1])
-                         | (doc[1:] != doc[:-1]))
-            edge = np.flatnonzero(new)
-            run_of = np.cumsum(new[:-1]) - 1
-            last_run = len(edge) - 1
-            # All matches of a row hold its position, so together they are one span.
-            first, last = at.copy(), at.copy()
-            for other in [x for hop in range(NEIGHBOURS) for x in (
-                    edge[np.maximum(run_of - hop, 0)] - 1,
-                    edge[np.minimum(run_of + 1 + hop, last_run)])]:
-                row = np.flatnonzero((other >= 0) & (other < len(doc)))
-                mate = other[row]
-                close = (way[row] == way[mate]) & (bucket[row] == bucket[mate])
-                row, mate = row[close], mate[close]
-                ahead, behind = _common(forward[row], forward[mate]), _common(back[row], back[mate])
-                long = ahead + behind >= min_words
-                row, ahead, behind = row[long], ahead[long], behind[long]
-                right = way[row] > 0
-                first[row] = np.minimum(first[row], at[row] - np.where(right, behind, ahead))
-                last[row] = np.maximum(last[row], at[row] + np.where(right, ahead, behind))
-            found = last > first
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x[found]) for x in (doc, first, last)], ["id", "first", "last"])
-            # The last documents' rows meet their next neighbours in the next batch.
-            held = [c[max(edge[max(0, last_run - NEIGHBOURS)], len(doc) - HELD_ROWS):]
-                    for c in cols]
-
-    return (rows.repartition("way", "bucket")
-            .sortWithinPartitions("way", "bucket", "forward", "id", "at")
-            .mapInArrow(run, "id bigint, first bigint, last bigint"))
+                start, count, _, context, windows = contexts_of(
+                    word_hashes(_raw(batch.column(1)[row])), min_words)
+                wanted, shared = (np.array(batch.column(c)[row].as_py(), np.int64).view(np.uint64)
+                                  for c in (2, 3))
+                context, first = np.unique(context, return_index=True)
+                keep = np.isin(context, wanted)
+                context, start, count = context[keep], start[first[keep]], count[first[keep]]
+                if not len(context):
+                    continue
+                place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(windows[np.repeat(start, count) + place].view(np.int64)),
+                     pa.array(np.repeat(context, count).view(np.int64)),
+                     pa.array(place.astype(np.int32)),
+                     pa.array([batch.column(0)[row].as_py()] * len(place), pa.int64()),
+                     pa.array(np.repeat(np.isin(context, shared), count))],
+                    ["window", "context", "place", "id", "shared"])
+
+    return texts.mapInArrow(run, "window bigint, context bigint, place int, id bigint, "
+                                 "shared boolean")
+
+
+def _shared_parts(texts: DataFrame, found: DataFrame, min_words: int) -> DataFrame:
+    """``(context, low, high)``: the first and last window that several documents have.
+
+    ``high`` is null where that is the whole context.
+    """
+    contexts = written(found.groupBy("mark", "context").agg(
+        F.min("id").alias("low"), F.max("id").alias("high")), "contexts")
+    several = F.col("low") != F.col("high")
+    open_marks = written(
+        contexts.groupBy("mark").agg(F.min("low").alias("low"), F.max("high").alias("high"),
+                                     F.bool_or(~several).alias("open"))
+        .where(several & F.col("open")).select("mark"), "marks")
+    listed = contexts.join(open_marks, "mark").groupBy(F.col("low").alias("id")).agg(
+        F.collect_list("context").alias("contexts"),
+        F.collect_list(F.when(several, F.col("context"))).alias("shared"))
+    windows = written(_windows(texts.join(listed, "id"), min_words), "windows")
+    common = written(
+        windows.groupBy("window").agg(F.min("id").alias("low"), F.max("id").alias("high"),
+                                      F.bool_or("shared").alias("shared"))
+        .where(several | F.col("shared")).select("window"), "common-windows")
+    parts = (windows.where("NOT shared").join(common, "window").groupBy("context")
+             .agg(F.min("place").alias("low"), F.max("place").alias("high")))
+    whole = contexts.where(several).select("context", F.lit(0).alias("low"),
+                                           F.lit(None).cast("int").alias("high"))
+    return written(whole.union(parts), "shared-parts")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -163,19 +141,18 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Words are split at ASCII white space and compared without the case of A-Z; ``end_word``
     is exclusive, and overlapping runs are joined. Every document with such a passage is
     listed, the one that had it first included. A document that repeats only itself, a null or
-    a short text gives no row. Rows that repeat an id are parts of one document. Each
-    occurrence is compared with its nearest neighbours from :data:`NEIGHBOURS` documents to
-    either side and both ways, so a run can lose words only where as many other documents share
-    more of its text on each side, but less than ``min_words`` in all.
+    a short text gives no row. Rows that repeat an id are parts of one document. Every window of
+    ``min_words`` words counts, however many documents share it or parts of it; windows are
+    told apart by 64-bit hashes.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"),
-                        F.col(text_col).cast("binary").alias("text"))
+                        F.col(text_col).cast("binary").alias("text")).where("id IS NOT NULL")
     found = written(_positions(texts, min_words), "positions")
-    shared = (found.groupBy("mark").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-              .where("low <> high").select("mark"))
-    places = (found.join(shared, "mark").groupBy("id")
-              .agg(F.sort_array(F.collect_set("at")).alias("positions")))
-    spans = _compare(_suffixes(texts.join(places, "id"), min_words), min_words).distinct()
+    # Two windows of one position overlap, so the shared ones of a position are one span.
+    spans = found.join(_shared_parts(texts, found, min_words), "context").select(
+        "id", (F.col("start") + F.col("low")).cast("bigint").alias("first"),
+        (F.col("start") + F.coalesce("high", F.col("count") - 1) + min_words).cast("bigint")
+        .alias("last"))
     before = (Window.partitionBy("id").orderBy("first", "last")
               .rowsBetween(Window.unboundedPreceding, -1))
     so_far = Window.partitionBy("id").orderBy("first", "last")

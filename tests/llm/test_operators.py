@@ -256,6 +256,20 @@ def test_repeated_passages_equal_brute_force(spark):
     texts += [prose(rng, 60) + " " + shared[3], ("again " * 80), *ODD]
     twice = prose(rng, 70)
     texts.append(f"{twice} {twice}")
+    assert_passages_equal_brute_force(spark, texts)
+
+
+def test_a_common_line_hides_no_repeated_passage(spark):
+    rng = np.random.default_rng(12)
+    line = prose(rng, 35)
+    texts = [f"{prose(rng, 20)} {line} {prose(rng, 20)}" for _ in range(300)]
+    for _ in range(150):
+        own = f"{prose(rng, 20)} {line}"
+        texts += [f"{prose(rng, 20)} {own} {prose(rng, 20)}" for _ in range(2)]
+    assert_passages_equal_brute_force(spark, texts)
+
+
+def assert_passages_equal_brute_force(spark, texts):
     seen, words = defaultdict(set), [(t or "").split() for t in texts]
     for i, w in enumerate(words):
         for k in range(len(w) - 49):
