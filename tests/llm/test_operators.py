@@ -281,6 +281,14 @@ def assert_passages_equal_brute_force(spark, texts):
     assert got == want
 
 
+def test_long_repetitive_stretches_are_reported_whole(spark):
+    rng = np.random.default_rng(13)
+    line = prose(rng, 12)
+    texts = [f"{prose(rng, 30)} {'again ' * n} {prose(rng, 30)}" for n in (1000, 1000, 700)]
+    texts += [f"{prose(rng, 30)} {(line + ' ') * n} {prose(rng, 30)}" for n in (17_000, 90, 90)]
+    assert_passages_equal_brute_force(spark, texts)
+
+
 @pytest.mark.parametrize("text", [r"\### Assistant: </turn> ok", "\\", "</turn>\n### user: x", ""])
 def test_template_reads_back_its_own_control_strings(text):
     template = chat.Template()
