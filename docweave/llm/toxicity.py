@@ -1,6 +1,7 @@
 """Toxicity by the nearest labelled examples under TF-IDF cosine.
 
-Terms are the beginnings of words, so that inflected forms meet. Terms whose presence among
+Terms are overlapping pieces of words, so that inflected forms and compounds meet and every
+character counts, also in scripts without spaces between words. Terms whose presence among
 the examples depends on the label make up the vocabulary. The examples are held as inverted
 lists in blocks, with each term's largest weight per block; blocks whose bound can't reach
 the best matches so far are skipped, which leaves the nearest neighbours exact.
@@ -17,14 +18,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 MAX_EXAMPLES = 4000
-STEM = re.compile(r"\b\w{1,5}")
+# Letters and digits, with the vowel signs and accents that some scripts write as marks.
+RUN = re.compile(r"[\w\u0300-\u036f\u0591-\u05c7\u064b-\u065f\u0900-\u109f\u1780-\u17ff]+")
+# Chinese characters and kana, whose words are mostly one or two characters long.
+SHORT_WORDS = re.compile("[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 BLOCK = 64
 PRIOR_WEIGHT = 0.1
 
 
 def stems(text: str | None) -> Counter:
-    """How often each word beginning of at most five letters occurs."""
-    return Counter(STEM.findall((text or "").lower()))
+    """How often each piece of a word occurs: every five characters in a row, two in Chinese and
+    Japanese, or the whole word if it is shorter."""
+    found = Counter()
+    for run, count in Counter(RUN.findall((text or "").lower())).items():
+        size = 5 if run.isascii() or not SHORT_WORDS.search(run) else 2
+        for i in range(max(1, len(run) - size + 1)):
+            found[run[i:i + size]] += count
+    return found
 
 
 @dataclass

@@ -234,6 +234,26 @@ def test_nearest_examples_equal_brute_force(spark):
     assert scores[0] > 0.8 and all(0 <= s <= 1 for s in scores.values())
 
 
+@pytest.mark.parametrize("bad, good, letters", [
+    ("坏蛋", "好人", "天地日月山水火木金土上下左右大小多少"),
+    ("คนเลว", "คนดีมาก", "กขคงจชซญดตถทนบปผพ"),
+    ("motherpest", "motherland", "abcdefgh"),
+])
+def test_every_part_of_a_run_of_letters_counts(bad, good, letters):
+    # Made-up clauses; the word that decides stands in the middle of a run of letters.
+    rng = np.random.default_rng(15)
+
+    def clause(word):
+        if word.isascii():
+            return f"{prose(rng, 5)} {word} {prose(rng, 5)}"
+        return "".join(rng.choice(list(letters), 12)) + word + "".join(rng.choice(list(letters), 9))
+
+    counts = [toxicity.stems(clause(bad if i % 3 == 0 else good)) for i in range(300)]
+    index = toxicity.ExampleIndex.fit(range(300), [i % 3 == 0 for i in range(300)], counts)
+    assert all(index.score(toxicity.stems(clause(bad)), 25)[0] > 0.5 for _ in range(20))
+    assert all(index.score(toxicity.stems(clause(good)), 25)[0] < 0.5 for _ in range(20))
+
+
 def test_bpe_equals_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
