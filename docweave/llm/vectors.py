@@ -11,6 +11,7 @@ probes the other's list.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -206,6 +207,17 @@ def _totals(found) -> pa.RecordBatch:
          pa.array([None] * len(each) + b.tolist(), pa.int64())], ["id", "n_links", "other"])
 
 
+def _search(vectors: DataFrame, count: int, min_cosine: float, probes: int,
+            sample_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct ones of ``count`` vectors of one length, placed in an index, and their links."""
+    classes = vectors.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    sample = (vectors.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector")
+              .toArrow().combine_chunks().column("vector").combine_chunks())
+    index = train_index(_unit(_matrix(sample)).astype(np.float32), count)
+    placed = written(_place(classes, index, probes), "vectors")
+    return placed, written(vector_links(placed, index, min_cosine), "vector-links")
+
+
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id",
                            vector_col: str = "embedding", min_cosine: float = 0.9,
                            probes: int = 8, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -213,28 +225,23 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id",
 
     ``n_links`` counts the other vectors at ``min_cosine`` or more, ``component_id`` is the
     smallest id reachable over links. Equal vectors are searched once and counted as often as
-    they occur. The index is fitted on the ``sample_rows`` vectors whose ids hash lowest and
-    holds every vector. Vectors that are null, empty, zero, or hold null or non-finite
-    components, and those of another length than the index (the most common one), link with
-    nothing. Ids are expected to be unique; other columns are ignored.
+    they occur. Vectors of each length have an index of their own, fitted on the ``sample_rows``
+    of them whose ids hash lowest, and link with each other only. Vectors that are null, empty,
+    zero, or hold null or non-finite components link with nothing. Ids are expected to be
+    unique; other columns are ignored.
     """
     rows = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"))
     sound = F.coalesce(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x)
                                 & (F.abs(x) != float("inf"))), F.lit(False))
     usable = rows.where(sound & F.exists("vector", lambda x: x != 0))
-    length = (usable.groupBy(F.size("vector").alias("d")).count()
-              .orderBy(F.desc("count"), "d").first())
+    lengths = usable.groupBy(F.size("vector").alias("d")).count().orderBy("d").collect()
     alone = rows.select("id", F.lit(0).cast("bigint").alias("n_links"),
                         F.col("id").alias("component_id"))
-    if length is None:
+    if not lengths:
         return alone
-    usable = usable.where(F.size("vector") == length["d"])
-    classes = usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    sample = (usable.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector")
-              .toArrow().combine_chunks().column("vector").combine_chunks())
-    index = train_index(_unit(_matrix(sample)).astype(np.float32), length["count"])
-    placed = written(_place(classes, index, probes), "vectors")
-    found = written(vector_links(placed, index, min_cosine), "vector-links")
+    searched = [_search(usable.where(F.size("vector") == r["d"]), r["count"], min_cosine, probes,
+                        sample_rows) for r in lengths]
+    placed, found = (reduce(DataFrame.union, x) for x in zip(*searched))
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     groups = connected_components(found.where("other IS NOT NULL")
                                   .select(F.col("id").alias("a"), F.col("other").alias("b")))

@@ -88,6 +88,19 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[1000 + i] == (0, 1000 + i) for i in range(len(odd)))
 
 
+def test_vectors_of_every_length_link_with_their_own(spark):
+    rng = np.random.default_rng(14)
+    rows = [(i, rng.normal(size=16).tolist()) for i in range(100)]
+    rows += [(100 + i, rng.normal(size=24).tolist()) for i in range(40)]
+    rows += [(200 + i, [x + 0.001 * (i % 2) for x in rows[i][1]]) for i in range(140)]
+    rows += [(500, [1.0]), (501, [2.0]), (502, [1.0, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = {r["id"]: (r["n_links"], r["component_id"])
+           for r in vectors.near_duplicate_vectors(df).collect()}
+    assert all(got[i] == got[200 + i] == (1, i) for i in range(140))
+    assert (got[500], got[501], got[502]) == ((1, 500), (1, 500), (0, 502))
+
+
 def test_archives_read_back_and_refer_to_the_first_copy(spark):
     long = "<p>" + "ü" * 300_000
     pages = [(0, None, None), (1, "http://a.example/ b\r\nX: y", "short"), (2, None, "short"),
