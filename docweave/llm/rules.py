@@ -13,8 +13,12 @@ from docweave.llm.links import written
 SPACE = r"[\x20\x09-\x0D]+"
 WORD_LETTER = r"[^\x20\x09-\x0D]"
 SYMBOLS = "[#*$%&|<>]"
-# The ratios judged, and the least distance of their limits from the group's upper quantile.
-RATIOS = {"symbol_ratio": 0.3, "repeat_ratio": 0.5, "line_ratio": 0.5, "word_length": 1.5}
+# The ratios judged. The least distance of their limits from the group's upper quantile follows
+# the group's tail, between these two values.
+RATIOS = {"symbol_ratio": (0.2, 0.3), "repeat_ratio": (0.3, 0.4), "line_ratio": (0.4, 0.5),
+          "word_length": (1.0, 1.5)}
+TAIL_QUANTILE = 0.99
+TAIL_SLACK = 3.0
 
 
 def bind(value: Column, use) -> Column:
@@ -74,8 +78,9 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     repeated windows. Of the rest, a document is dropped if one of its ratios (symbols per
     word, share of repeated words, share of repeated lines, characters per word) lies above
     its group's ``quantile`` by over ``slack`` times the distance from the median to that
-    quantile, and by over the distance in :data:`RATIOS`, so that uniform groups keep their
-    ordinary documents. Groups are the combinations of ``keys``, null being a value of its own.
+    quantile, and by over :data:`TAIL_SLACK` times the distance from there to the
+    :data:`TAIL_QUANTILE`, held within the bounds in :data:`RATIOS`, so that uniform groups keep
+    their ordinary documents and a tail of poor ones doesn't lift the limit. Groups are the combinations of ``keys``, null being a value of its own.
     A null text has no words. Repeated rows are judged alike; other columns are ignored.
     """
     counts = text_counts(docs, id_col, text_col, keys)
@@ -93,8 +98,11 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.kll_sketch_agg_double(r).alias(r) for r in RATIOS])
 
     def limit(ratio: str) -> Column:
-        middle, high = (F.kll_sketch_get_quantile_double(ratio, F.lit(q)) for q in (0.5, quantile))
-        return high + F.greatest(slack * (high - middle), F.lit(RATIOS[ratio]))
+        middle, high, tail = (F.kll_sketch_get_quantile_double(ratio, F.lit(q))
+                              for q in (0.5, quantile, TAIL_QUANTILE))
+        low, top = map(F.lit, RATIOS[ratio])
+        return high + F.greatest(slack * (high - middle),
+                                 F.least(F.greatest(TAIL_SLACK * (tail - high), low), top))
 
     limits = sketches.select("group", *[limit(r).alias(f"{r}_limit") for r in RATIOS])
     within = ~F.col("base_failed")

@@ -148,6 +148,16 @@ def test_quality_counts_and_limits(spark):
     assert not got[60]["kept"] and not got[60]["base_failed"] and got[61]["base_failed"]
 
 
+def test_repeated_words_stand_out_where_a_source_has_none(spark):
+    rng = np.random.default_rng(16)
+    texts = [" ".join(rng.permutation(WORDS)[:100]) for _ in range(60)]
+    texts.append(" ".join([*WORDS[:55], *WORDS[60:69] * 5]))
+    df = table(spark, texts, lang=["en"] * 61, source=["s"] * 61)
+    got = {r["id"]: r for r in rules.judge_quality(df).collect()}
+    assert got[60]["n_repeat_words"] == 45 and not got[60]["base_failed"]
+    assert [got[i]["kept"] for i in range(61)] == [True] * 60 + [False]
+
+
 def test_secret_spans_and_redaction(spark):
     # Made-up credentials.
     key, mark = "AKIA" + "Q7" * 8, "0123456789abcdef" * 2
