@@ -9,13 +9,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from docweave.llm import (bpe, mixing, passages, rules, secret_scan, simhash, toxicity, vectors,
-                          warc)
+from docweave.llm import (bpe, divergence, infilling, mixing, passages, quality_score, rules,
+                          secret_scan, simhash, toxicity, vectors, warc)
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = [5, 2, 1]
 # Documents with this remainder are kept from training, to measure the scores on them.
 FOLDS, HELD_OUT = 5, 0
+QUALITY_FOLDS, QUALITY_HELD_OUT = 3, 1
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -27,8 +28,8 @@ def vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.read(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
-def fold(id_col: str = "doc_id"):
-    return F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(FOLDS))
+def fold(id_col: str = "doc_id", folds: int = FOLDS):
+    return F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(folds))
 
 
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -120,3 +121,28 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that several documents have, by document."""
     return (passages.repeated_passages(table(spark, root, "documents"), min_words=50)
             .select(F.col("id").alias("doc_id"), "first_word", "end_word"))
+
+
+def infilling_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for infilling, and the digest of what it restores to."""
+    restored = infilling.restore(F.col("output"), F.col("form"))
+    return (infilling.rearrange(table(spark, root, "documents"), seed=1)
+            .select(F.col("id").alias("doc_id"), F.col("n_units").alias("n"), "form",
+                    "prefix_chars", "middle_chars",
+                    F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                    F.sha2(restored.cast("binary"), 256).alias("restored_sha256")))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and by which words."""
+    return divergence.audit_sources(table(spark, root, "documents"), min_docs=30, top=50)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from labelled ones outside the held-out fold."""
+    held_out = fold(folds=QUALITY_FOLDS) == QUALITY_HELD_OUT
+    return (quality_score.score_quality(table(spark, root, "documents"),
+                                        table(spark, root, "labels").where(~held_out))
+            .withColumnRenamed("id", "doc_id")
+            .select("doc_id", held_out.alias("held_out"), "score",
+                    (F.col("score") >= 0.5).cast("int").alias("predicted")))
