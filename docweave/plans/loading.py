@@ -9,6 +9,9 @@
   same commit as the batch. A batch cut never splits rows that share a ``modified`` value,
   because the cursor is the pair ``(modified, id)``.
 
+Other writers, such as the change-log stream, may update the collection at the same time: a batch
+that another commit has made stale is derived again before it is committed.
+
 Cursors are stored as ``[microseconds since the epoch, id]``.
 """
 
@@ -25,13 +28,15 @@ from docweave.operators import changes as chg
 from docweave.operators import documents as docs
 from docweave.operators.collection import merge_patches
 from docweave.operators.ordering import first_n
-from docweave.plans.store import BASE_SEQ, KeyedStore
+from docweave.plans.store import BASE_SEQ, Change, KeyedStore
 from docweave.schemas import FIELD_NAMES, S
 from docweave.sources.tables import Catalogue
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 # A sync loop folds its batches into a new snapshot once this many follow the last one.
 COMPACT_AFTER = 16
+# The tables, and so the cursors, that genres and person fields of a document come from.
+LINKED_TABLES = ("genre", "person", "genre_film_work", "person_film_work")
 
 
 def to_datetime(micros: int | None) -> datetime | None:
@@ -93,6 +98,7 @@ def initial_load(spark: SparkSession, cat: Catalogue, path: str,
     collection is returned unchanged and no rejects are produced.
     """
     store = KeyedStore(spark, path)
+    version = store.version()
     if store.has_snapshot():
         return store.read(), None
     cursors = table_cursors({
@@ -104,7 +110,8 @@ def initial_load(spark: SparkSession, cat: Catalogue, path: str,
     rejects_path = f"{path}/rejects/{uuid.uuid4().hex}"
     checked.where(F.size("errors") > 0).write.parquet(rejects_path)
     valid = checked.where(F.size("errors") == 0).drop("errors")
-    store.write_snapshot(valid, {**cursors, "rejects": rejects_path})
+    if not store.write_snapshot(valid, {**cursors, "rejects": rejects_path}, after=version):
+        return initial_load(spark, cat, path, index_name)  # another writer got ahead
     return store.read(), spark.read.parquet(rejects_path)
 
 
@@ -138,100 +145,106 @@ def sync_films(spark: SparkSession, cat: Catalogue, path: str, batch_size: int |
     once by default) don't change the result.
     """
     store = KeyedStore(spark, path)
-    while True:
+
+    def next_batch() -> Change | None:
+        tables = cat.again()
         cursor = store.cursors().get("film_work")
-        cut = _next_cut(cat.film_work, cursor, batch_size)
+        cut = _next_cut(tables.film_work, cursor, batch_size)
         if cut is None:
-            break
-        films = _between(cat.film_work, cursor, cut)
+            return None
+        films = _between(tables.film_work, cursor, cut)
         current = store.read(films)
         patches = chg.film_patches(films, None).withColumn("seq", F.lit(0))
         merged, _ = merge_patches(current, patches, chg.FILM_PATCH_FIELDS)
         fresh = collection_rows(docs.index_actions(
-            docs.documents_for(films.join(current.select("id"), "id", "left_anti"), cat),
+            docs.documents_for(films.join(current.select("id"), "id", "left_anti"), tables),
             index_name))
         actions = (merged.unionByName(fresh).withColumn("seq", F.lit(BASE_SEQ))
                    .withColumn("op", F.lit("index")))
-        store.write_batch(actions, cursors={"film_work": cut})
+        return Change(actions, {"film_work": cut}, films.select("id"), LINKED_TABLES)
+
+    while store.update(next_batch):
         store.compact_if_longer(COMPACT_AFTER)
     return store.read()
 
 
-def _refresh(store: KeyedStore, entity: DataFrame, table: str, affected_of, new_fields,
+def _refresh(store: KeyedStore, cat: Catalogue, table: str, affected_of, new_fields,
              fields: list[str], batch_size: int | None) -> DataFrame:
-    """Shared loop of genre and person sync: changed entities after the cursor, affected
-    documents of the collection, fields rebuilt from all links, one commit per batch. A row
-    keeps the ``seq`` of the one it replaces, so the change log still resolves against it."""
-    while True:
+    """Shared loop of genre, person and link sync: changed rows of ``table`` after the cursor,
+    affected documents of the collection, fields rebuilt from all links, one commit per batch. A
+    row keeps the ``seq`` of the one it replaces, so the change log still resolves against it."""
+    def next_batch() -> Change | None:
+        tables = cat.again()
+        rows = getattr(tables, table)
+        if "modified" not in rows.columns:
+            rows = _as_edits(rows)
         cursor = store.cursors().get(table)
-        cut = _next_cut(entity, cursor, batch_size)
+        cut = _next_cut(rows, cursor, batch_size)
         if cut is None:
-            break
-        current = store.read(affected_of(_between(entity, cursor, cut)), keep_seq=True)
-        actions = (current.drop(*fields).join(new_fields(current.select("id")), "id", "left")
+            return None
+        affected = affected_of(tables, _between(rows, cursor, cut))
+        current = store.read(affected, keep_seq=True)
+        actions = (current.drop(*fields).join(new_fields(tables, current.select("id")), "id", "left")
                    .select("id", *FIELD_NAMES, "seq", F.lit("index").alias("op")))
-        store.write_batch(actions, cursors={table: cut})
+        return Change(actions, {table: cut}, affected, LINKED_TABLES)
+
+    while store.update(next_batch):
         store.compact_if_longer(COMPACT_AFTER)
     return store.read()
 
 
-def _genre_fields(cat: Catalogue):
+def _genre_fields(cat: Catalogue, affected: DataFrame) -> DataFrame:
     """The genres of given films, rebuilt from all of their links."""
-    def new_fields(affected: DataFrame) -> DataFrame:
-        links = cat.genre_film_work.join(affected.withColumnRenamed("id", "film_work_id"),
-                                         "film_work_id", "left_semi")
-        names = docs.genre_names(links, cat.genre).withColumnRenamed("film_work_id", "id")
-        return affected.join(names, "id", "left").select(
-            "id", null_to_empty("genres", S).alias("genres"))
-    return new_fields
+    links = cat.genre_film_work.join(affected.withColumnRenamed("id", "film_work_id"),
+                                     "film_work_id", "left_semi")
+    names = docs.genre_names(links, cat.genre).withColumnRenamed("film_work_id", "id")
+    return affected.join(names, "id", "left").select(
+        "id", null_to_empty("genres", S).alias("genres"))
 
 
-def _person_fields(cat: Catalogue):
+def _person_fields(cat: Catalogue, affected: DataFrame) -> DataFrame:
     """The six person fields of given films, rebuilt from all of their credits."""
-    def new_fields(affected: DataFrame) -> DataFrame:
-        links = cat.person_film_work.join(affected.withColumnRenamed("id", "film_work_id"),
-                                          "film_work_id", "left_semi")
-        lists = docs.person_lists(links, cat.person).withColumnRenamed("film_work_id", "id")
-        return affected.join(lists, "id", "left").select(
-            "id", *[null_to_empty(f"{r}s_names", S).alias(f"{r}s_names") for r in docs.ROLES],
-            *[empty_to_null(f"{r}s").alias(f"{r}s") for r in docs.ROLES])
-    return new_fields
+    links = cat.person_film_work.join(affected.withColumnRenamed("id", "film_work_id"),
+                                      "film_work_id", "left_semi")
+    lists = docs.person_lists(links, cat.person).withColumnRenamed("film_work_id", "id")
+    return affected.join(lists, "id", "left").select(
+        "id", *[null_to_empty(f"{r}s_names", S).alias(f"{r}s_names") for r in docs.ROLES],
+        *[empty_to_null(f"{r}s").alias(f"{r}s") for r in docs.ROLES])
 
 
 def sync_genres(spark: SparkSession, cat: Catalogue, path: str, batch_size: int | None = None
                 ) -> DataFrame:
     """Rebuild the genres of every collection document linked to a genre edited after the
     genre cursor, from all of the film's links."""
-    def affected_of(changed: DataFrame) -> DataFrame:
-        return (chg.films_for_changed(cat.genre_film_work, changed, "genre_id", None)
+    def affected_of(tables: Catalogue, changed: DataFrame) -> DataFrame:
+        return (chg.films_for_changed(tables.genre_film_work, changed, "genre_id", None)
                 .withColumnRenamed("film_work_id", "id"))
-    return _refresh(KeyedStore(spark, path), cat.genre, "genre", affected_of, _genre_fields(cat),
-                    ["genres"], batch_size)
+    return _refresh(KeyedStore(spark, path), cat, "genre", affected_of, _genre_fields, ["genres"],
+                    batch_size)
 
 
 def sync_persons(spark: SparkSession, cat: Catalogue, path: str, batch_size: int | None = None
                  ) -> DataFrame:
     """Rebuild the six person fields of every collection document crediting a person edited
     after the person cursor, in any role, from all of the film's credits."""
-    def affected_of(changed: DataFrame) -> DataFrame:
-        return (chg.films_for_changed(cat.person_film_work, changed, "person_id", None)
+    def affected_of(tables: Catalogue, changed: DataFrame) -> DataFrame:
+        return (chg.films_for_changed(tables.person_film_work, changed, "person_id", None)
                 .withColumnRenamed("film_work_id", "id"))
-    return _refresh(KeyedStore(spark, path), cat.person, "person", affected_of,
-                    _person_fields(cat), docs.PERSON_FIELDS, batch_size)
+    return _refresh(KeyedStore(spark, path), cat, "person", affected_of, _person_fields,
+                    docs.PERSON_FIELDS, batch_size)
 
 
 def sync_links(spark: SparkSession, cat: Catalogue, path: str, batch_size: int | None = None
                ) -> DataFrame:
     """Rebuild the genres and person fields of every collection document that gained a genre
     link or a credit after the cursor of its link table."""
-    def films_of(links: DataFrame) -> DataFrame:
+    def films_of(tables: Catalogue, links: DataFrame) -> DataFrame:
         return links.select(F.col("film_work_id").alias("id")).distinct()
 
     store = KeyedStore(spark, path)
-    _refresh(store, _as_edits(cat.genre_film_work), "genre_film_work", films_of,
-             _genre_fields(cat), ["genres"], batch_size)
-    return _refresh(store, _as_edits(cat.person_film_work), "person_film_work", films_of,
-                    _person_fields(cat), docs.PERSON_FIELDS, batch_size)
+    _refresh(store, cat, "genre_film_work", films_of, _genre_fields, ["genres"], batch_size)
+    return _refresh(store, cat, "person_film_work", films_of, _person_fields, docs.PERSON_FIELDS,
+                    batch_size)
 
 
 def sync_tables(spark: SparkSession, cat: Catalogue, path: str, batch_size: int | None = None

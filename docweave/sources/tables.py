@@ -25,16 +25,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Catalogue:
-    """The five relational tables a film document is built from."""
+    """The five relational tables a film document is built from.
+
+    A data frame over Parquet keeps the list of files it was made with. Jobs that run on while
+    the tables grow call :meth:`again` before each read.
+    """
 
     film_work: DataFrame
     genre: DataFrame
     person: DataFrame
     genre_film_work: DataFrame
     person_film_work: DataFrame
+    root: str | None = None
+
+    def again(self) -> Catalogue:
+        """The same tables with the files they have now, if they were read from a folder."""
+        return self if self.root is None else scan_tables(self.film_work.sparkSession, self.root)
 
 
 def scan_tables(spark: SparkSession, root: str) -> Catalogue:
     """Read the five catalogue tables under their fixed schemas."""
     return Catalogue(*(read_table(spark, root, n) for n in
-                       ("film_work", "genre", "person", "genre_film_work", "person_film_work")))
+                       ("film_work", "genre", "person", "genre_film_work", "person_film_work")),
+                     root=root)

@@ -6,6 +6,7 @@ import tempfile
 from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from docweave.operators import collection as coll
@@ -129,6 +130,57 @@ def test_stream_restart_and_replay_equal_rebuild(spark, odd):
     assert set(r["reason"] for r in bad.select("reason").distinct().collect()) <= {"op", "id"}
 
 
+@pytest.mark.parametrize("table_sync_waits", [True, False])
+def test_interleaved_table_sync_and_stream_equal_rebuild(spark, odd, monkeypatch, table_sync_waits):
+    """Two writers of one collection: whenever one has derived a batch, and before it commits, the
+    other one commits a batch of its own."""
+    cat = scan_tables(spark, odd)
+    run = tempfile.mkdtemp(prefix="writers-")
+    path = f"{run}/collection"
+    early = Catalogue(*[t.where(F.coalesce(F.col(c) <= F.lit(C), F.lit(True))) for t, c in (
+        (cat.film_work, "modified"), (cat.genre, "modified"), (cat.person, "modified"),
+        (cat.genre_film_work, "created"), (cat.person_film_work, "created"))])
+    loading.initial_load(spark, early, path)
+    source, paths = split_changes(odd, 4)
+    feed = tempfile.mkdtemp(prefix="feed-")
+    changes = streams.read_change_stream(spark, feed, "*.parquet")
+    monkeypatch.setattr(loading, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(streams, "COMPACT_AFTER", 2)
+
+    def stream_step():
+        if paths:
+            part = paths.pop(0)
+            os.rename(part, os.path.join(feed, os.path.basename(part)))
+        streams.sync_collection_stream(spark, changes, cat, path, f"{run}/checkpoint",
+                                       f"{run}/quarantine")
+
+    syncs = [loading.sync_films, loading.sync_genres, loading.sync_persons, loading.sync_links]
+
+    def table_step():
+        if syncs:
+            syncs.pop(0)(spark, cat, path, 400)
+
+    first, other = (table_step, stream_step) if table_sync_waits else (stream_step, table_step)
+    write, busy = KeyedStore._write_data, []
+
+    def write_late(store, rows):
+        name = write(store, rows)
+        if store.path == path and not busy:
+            busy.append(True)
+            other()
+            busy.clear()
+        return name
+    monkeypatch.setattr(KeyedStore, "_write_data", write_late)
+    for _ in range(4):
+        first()
+    monkeypatch.undo()
+    while paths or syncs:
+        stream_step()
+        table_step()
+    want = rows_of(expected_after_changes(spark, cat, read_table(spark, odd, "film_work_changes")))
+    assert rows_of(KeyedStore(spark, path).read()) == want
+
+
 def test_uncommitted_batch_is_invisible(spark, odd):
     cat = scan_tables(spark, odd)
     path = tempfile.mkdtemp(prefix="orphan-")
