@@ -18,7 +18,7 @@ from docweave.functions import analyzer
 from docweave.operators import collection as coll
 from docweave.operators import dumps, edits, listing, quality, search
 from docweave.operators.ordering import with_global_position
-from docweave.plans import accounts, loading
+from docweave.plans import accounts, bulk, loading
 from docweave.plans.store import KeyedStore
 from docweave.session import new_run_dir
 from docweave.streaming import sync as streams
@@ -575,26 +575,21 @@ def _stream_sync(spark: SparkSession, root: str, run: str, postings: bool = Fals
     return KeyedStore(spark, f"{run}/collection")
 
 
-def _valid_changes(spark: SparkSession, root: str):
-    changes = read_table(spark, root, "film_work_changes")
-    bad = streams.quarantine_reasons(changes).select("seq")
-    return changes.join(bad, "seq", "left_anti")
-
-
 def bulk_index(spark: SparkSession, root: str, index_name: str = DEFAULT_INDEX):
     """The collection after the change log's documents are written by id, last write wins."""
+    path = f"{new_run_dir(spark, 'bulk_index')}/{index_name}"
     cat = scan_tables(spark, root)
-    stored = index_actions(spark, root, index_name).select("id", *FIELD_NAMES)
-    actions = streams.change_actions(_valid_changes(spark, root), cat, index_name)
-    return (stored.join(actions.select("id"), "id", "left_anti")
-            .unionByName(actions.where("op <> 'delete'").select("id", *FIELD_NAMES)))
+    loading.initial_load(spark, cat, path, index_name)
+    bulk.bulk_index(spark, cat, read_table(spark, root, "film_work_changes"), path, index_name)
+    return KeyedStore(spark, path).read()
 
 
 def sync_deletes(spark: SparkSession, root: str, index_name: str = DEFAULT_INDEX):
     """The collection without the films whose newest valid change deletes them."""
-    gone = chg.latest_per_id(_valid_changes(spark, root)).where("op = 'delete'")
-    stored = index_actions(spark, root, index_name).select("id", *FIELD_NAMES)
-    return stored.join(gone.select("id"), "id", "left_anti")
+    path = f"{new_run_dir(spark, 'sync_deletes')}/{index_name}"
+    loading.initial_load(spark, scan_tables(spark, root), path, index_name)
+    bulk.sync_deletes(spark, read_table(spark, root, "film_work_changes"), path)
+    return KeyedStore(spark, path).read()
 
 
 def sync_stream(spark: SparkSession, root: str):

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from docweave.operators import collection as coll
 from docweave.operators import documents as docs
 from docweave.operators import dumps, search
-from docweave.operators.changes import after
-from docweave.plans import loading
-from docweave.plans.store import KeyedStore
+from docweave.operators.changes import after, latest_per_id
+from docweave.plans import bulk, loading
+from docweave.plans.store import BASE_SEQ, KeyedStore
 from docweave.sources.tables import Catalogue, read_table, scan_tables
 from docweave.streaming import sync as streams
 from tests.conftest import rows_of
@@ -181,6 +181,41 @@ def test_interleaved_table_sync_and_stream_equal_rebuild(spark, odd, monkeypatch
     assert rows_of(KeyedStore(spark, path).read()) == want
 
 
+def test_bulk_index_writes_the_collection_and_counts(spark, odd):
+    cat, changes = scan_tables(spark, odd), read_table(spark, odd, "film_work_changes")
+    path = f"{tempfile.mkdtemp(prefix='bulk-')}/collection"
+    loading.initial_load(spark, cat, path)
+    want = rows_of(expected_after_changes(spark, cat, changes))
+    for _ in range(2):  # the second time changes nothing
+        report, failed = bulk.bulk_index(spark, cat, changes, path)
+        assert rows_of(KeyedStore(spark, path).read()) == want
+    newest = latest_per_id(changes).select("op").toPandas()["op"]
+    bad = {r: n for r, n in failed.groupBy("reason").count().collect()}
+    assert {(r["outcome"], r["reason"]): r["changes"] for r in report.collect()} == {
+        ("indexed", None): (newest != "delete").sum(), ("deleted", None): (newest == "delete").sum(),
+        ("failed", "op"): bad.get("op", 0), ("failed", "id"): bad.get("id", 0)}
+    assert sum(bad.values()) > 0
+
+
+def test_deleted_films_go_once_and_may_return(spark, odd):
+    cat, changes = scan_tables(spark, odd), read_table(spark, odd, "film_work_changes")
+    path = f"{tempfile.mkdtemp(prefix='deletes-')}/collection"
+    before, _ = loading.initial_load(spark, cat, path)
+    gone = latest_per_id(changes).where("op = 'delete'")
+    want = rows_of(before.join(gone, "id", "left_anti"))
+    known = before.join(gone, "id", "left_semi").count()
+    assert known > 0 and bulk.sync_deletes(spark, changes, path) == known
+    store = KeyedStore(spark, path)
+    assert rows_of(store.read()) == want
+    assert store.cursors()[bulk.DELETES_CURSOR] == changes.agg(F.max("seq")).first()[0]
+    # A film that the table sync brings back is not removed by the deletion already handled.
+    back = before.join(gone, "id", "left_semi").limit(1).withColumns(
+        {"seq": F.lit(BASE_SEQ), "op": F.lit("index")})
+    store.write_batch(back)
+    assert bulk.sync_deletes(spark, changes, path) == 0
+    assert len(rows_of(store.read())) == len(want) + 1
+
+
 def test_uncommitted_batch_is_invisible(spark, odd):
     cat = scan_tables(spark, odd)
     path = tempfile.mkdtemp(prefix="orphan-")
