@@ -21,7 +21,7 @@ from docweave.operators.ordering import with_global_position
 from docweave.plans import accounts, bulk, loading
 from docweave.plans.store import KeyedStore
 from docweave.session import new_run_dir
-from docweave.streaming import sync as streams
+from docweave.streaming import sync as streams, tables as table_streams
 from docweave.functions.columns import canonical_uuid as canonical_uuid_of, timestamp_text
 from docweave.schemas import FIELD_NAMES
 from docweave.sources.tables import read_table, scan_tables
@@ -598,6 +598,15 @@ def sync_stream(spark: SparkSession, root: str):
     return store.read()
 
 
+def stream_catalogue(spark: SparkSession, root: str, index_name: str = DEFAULT_INDEX):
+    """The collection kept current from all six tables, every one of them read as a stream."""
+    run = new_run_dir(spark, "stream_catalogue")
+    table_streams.sync_tables_stream(
+        spark, table_streams.read_table_streams(spark, root), f"{run}/{index_name}",
+        f"{run}/state", f"{run}/checkpoint", f"{run}/quarantine", index_name)
+    return KeyedStore(spark, f"{run}/{index_name}").read()
+
+
 def replay_safe_load(spark: SparkSession, root: str):
     """Load and stream sync run twice over one collection, the second time replaying every
     change from a fresh checkpoint: the collection equals one clean run."""

@@ -228,14 +228,15 @@ class KeyedStore:
         live = self._live()
         return self._rows([c.data for c in live]) if live else None
 
-    def latest(self, keys: DataFrame | None = None) -> DataFrame:
+    def latest(self, keys: DataFrame | None = None, column: str | None = None) -> DataFrame:
         """Each key's newest row with ``seq``, ``op`` and ``commit``, deletes included; only
-        those of ``keys`` if given."""
+        those of ``keys`` if given, or those whose ``column`` is in the one of ``keys``."""
         rows = self.changes()
         if rows is None:
             raise ValueError(f"collection {self.path} has no commits")
         if keys is not None:
-            rows = rows.join(keys.select(self.key), self.key, "left_semi")
+            column = column or self.key
+            rows = rows.join(keys.select(column), column, "left_semi")
         values = [c for c in rows.columns if c != self.key]
         return (rows.groupBy(self.key).agg(F.max_by(F.struct(*values), F.struct("seq", "commit"))
                                            .alias("_r"))
