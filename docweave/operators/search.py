@@ -1,8 +1,7 @@
 """Term postings and document search over analyzed fields.
 
-Postings are ``(field, term, id, tf)``. Ranking joins the distinct query terms to the
-postings on term, so work follows the matching postings; per-query top-k uses a ranked
-window that Spark limits per partition before the shuffle.
+Postings are ``(field, term, id, tf)``. Ranking gives each posting its BM25 weight once, for all
+queries, and then looks for the best documents of each query in blocks of postings.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docweave.functions import analyzer
-from docweave.operators.ordering import with_global_position
+from docweave.operators.ranking import top_documents
 from docweave.session import written
 from docweave.sources.tables import Catalogue
 
@@ -65,38 +64,18 @@ def bm25_weights(posts: DataFrame, k1: float = K1, b: float = B) -> DataFrame:
     return rows.groupBy("term", "id").agg(F.sum(w).alias("w"))
 
 
-def dense_ids(keys: DataFrame, key: str, name: str) -> DataFrame:
-    """Number the distinct values of ``key`` 1..n in code-point order: ``(key, name)``.
-
-    Aggregating and sorting on a long is far cheaper than on long strings, and the numbering
-    keeps the order of the values, so ties broken on the number break as on the text.
-    """
-    return with_global_position(keys.select(key).distinct(), [F.col(key)], name)
-
-
 def bm25_top(query_terms: DataFrame, weights: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` documents per query by BM25 summed over its distinct terms and the fields;
     ties rank by ascending id.
 
     Queries with the same set of analyzed terms rank alike, so each distinct term set is
-    scored once and the ranking joined back to its raw queries. Term sets and documents are
-    numbered densely, so the scoring aggregate and the per-set top-k run on two longs. The
-    weights are dealt by document: while Spark finds the term sets small enough to broadcast,
-    each task sums its documents' scores alone and passes on its best ``k`` of each set.
+    ranked once and the ranking joined back to its raw queries.
     """
-    sets = query_terms.groupBy("query").agg(F.array_sort(F.collect_set("term")).alias("terms"))
-    keyed = sets.withColumn("key", F.to_json("terms"))
-    kids = dense_ids(keyed, "key", "kid")
-    docs = dense_ids(weights, "id", "doc")
-    key_terms = written(keyed.select("key", F.explode("terms").alias("term")).distinct()
-                        .join(kids, "key").select("kid", "term"), "term-sets")
-    w = weights.join(docs, "id").select("term", "doc", "w").repartition("doc")
-    scores = (key_terms.join(w, "term").groupBy("kid", "doc")
-              .agg(F.sum("w").alias("score")).where("score > 0"))
-    order = Window.partitionBy("kid").orderBy(F.col("score").desc(), F.col("doc").asc())
-    top = scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return (top.join(docs, "doc").join(kids, "kid")
-            .join(keyed.select("query", "key"), "key")
+    queries = written(query_terms.groupBy("query").agg(
+        F.array_sort(F.collect_set("term")).alias("terms")), "query-terms")
+    sets = written(queries.select("terms").distinct()
+                   .withColumn("set", F.monotonically_increasing_id()), "term-sets")
+    return (top_documents(sets, weights, k).join(sets, "set").join(queries, "terms")
             .select("query", F.col("rank").cast("int").alias("rank"), "id", "score"))
 
 

@@ -20,7 +20,7 @@ from docweave.operators import dumps, edits, listing, quality, search
 from docweave.operators.ordering import with_global_position
 from docweave.plans import accounts, bulk, loading
 from docweave.plans.store import KeyedStore
-from docweave.session import new_run_dir
+from docweave.session import new_run_dir, written
 from docweave.streaming import sync as streams, tables as table_streams
 from docweave.functions.columns import canonical_uuid as canonical_uuid_of, timestamp_text
 from docweave.schemas import FIELD_NAMES
@@ -370,7 +370,8 @@ def build_postings(spark: SparkSession, root: str):
 
 def match_text(spark: SparkSession, root: str, k: int = 10):
     """Top films by BM25 over titles and descriptions for every logged search text."""
-    weights = search.bm25_weights(search.postings(_film_texts(spark, root))).checkpoint()
+    posts = written(search.postings(_film_texts(spark, root)), "postings")
+    weights = search.bm25_weights(posts).checkpoint()
     logged = (read_table(spark, root, "api_requests").where(F.col("endpoint") == "list")
               .select(F.col("search").alias("query"))
               .where(F.col("query").isNotNull() & ~F.col("query").rlike("(?U)^\\s*\\z"))
