@@ -18,7 +18,7 @@ from docweave.functions import analyzer
 from docweave.operators import collection as coll
 from docweave.operators import dumps, edits, listing, quality, search
 from docweave.operators.ordering import with_global_position
-from docweave.plans import accounts, bulk, loading
+from docweave.plans import accounts, bulk, loading, polling
 from docweave.plans.store import KeyedStore
 from docweave.session import new_run_dir, written
 from docweave.streaming import sync as streams, tables as table_streams
@@ -593,6 +593,14 @@ def sync_deletes(spark: SparkSession, root: str, index_name: str = DEFAULT_INDEX
     return KeyedStore(spark, path).read()
 
 
+def sync_late_films(spark: SparkSession, root: str, index_name: str = DEFAULT_INDEX):
+    """The films that hourly polls of the film table carry, late commits included."""
+    run = new_run_dir(spark, "sync_late_films")
+    return polling.poll_films(spark, scan_tables(spark, root),
+                              read_table(spark, root, "film_work_changes"), f"{run}/{index_name}",
+                              f"{run}/carried", index_name=index_name)
+
+
 def sync_stream(spark: SparkSession, root: str):
     """The collection kept current from the film change log read as a stream."""
     store = _stream_sync(spark, root, new_run_dir(spark, "sync_stream"))
