@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.schemas import DOCUMENT_FIELDS, FIELD_NAMES
+from docweave.sources.json_arrays import read_array
 
 
 def bulk_index(target: DataFrame, new: DataFrame, key: str = "id", order: str = "seq"
@@ -79,25 +80,35 @@ def write_dump(collection: DataFrame, path: str, index_name: str) -> None:
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
     """Read a JSON Lines dump under the document schema: ``index_name, doc_id`` and fields.
 
-    A dump written as one JSON array (``multiLine``) reads the same way.
+    Text in any other form is an error, not a document of nulls; :func:`read_array_dump_hits`
+    reads a dump that is one JSON array.
     """
     from pyspark.sql import types as T
     schema = T.StructType([T.StructField("_index", T.StringType()),
                            T.StructField("_id", T.StringType()),
                            T.StructField("_source", DOCUMENT_FIELDS)])
-    raw = spark.read.schema(schema).json(path)
+    raw = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
     return raw.select(F.col("_index").alias("index_name"), F.col("_id").alias("doc_id"),
                       *[F.col(f"_source.{f}").alias(f) for f in FIELD_NAMES])
 
 
+def _hits(records: DataFrame, text: str) -> DataFrame:
+    v = F.try_parse_json(text)
+    return records.select(F.try_variant_get(v, "$._id", "string").alias("doc_id"),
+                          F.try_variant_get(v, "$._index", "string").alias("index_name"),
+                          F.to_json(F.try_variant_get(v, "$._source", "variant")).alias("source"))
+
+
 def read_dump_hits(spark: SparkSession, path: str) -> DataFrame:
     """A JSON Lines dump as raw hits ``(doc_id, index_name, source)``, ``source`` being the
     ``_source`` object as JSON text, for the restore checks."""
-    lines = spark.read.text(path)
-    v = F.try_parse_json("value")
-    return lines.select(F.variant_get(v, "$._id", "string").alias("doc_id"),
-                        F.variant_get(v, "$._index", "string").alias("index_name"),
-                        F.to_json(F.variant_get(v, "$._source", "variant")).alias("source"))
+    return _hits(spark.read.text(path), "value")
+
+
+def read_array_dump_hits(spark: SparkSession, path: str) -> DataFrame:
+    """The same hits from files that hold one JSON array each, however it is laid out. Text that
+    is no hit gives a row of nulls, which the restore checks reject."""
+    return _hits(read_array(spark, path), "text")
 
 
 def _equal(a: Column, b: Column) -> Column:

@@ -1,7 +1,8 @@
-"""Bulk writes of the film change log into a collection.
+"""Bulk writes into a collection, from the film change log or from a dump.
 
 :func:`bulk_index` writes whole documents by id and :func:`sync_deletes` only removes them. What
 was written and what failed is counted by the writes themselves, without reading anything again.
+:func:`restore_hits` fills a collection from the hits of a dump.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.operators import changes as chg
+from docweave.operators import changes as chg, dumps
 from docweave.plans.loading import LINKED_TABLES
 from docweave.plans.store import Change, KeyedStore
-from docweave.schemas import DOCUMENT_FIELDS
+from docweave.schemas import DOCUMENT_FIELDS, FIELD_NAMES
 from docweave.sources.tables import Catalogue
 from docweave.streaming.sync import change_actions, quarantine_reasons
 
@@ -79,3 +80,12 @@ def sync_deletes(spark: SparkSession, changes: DataFrame, path: str) -> int:
         return Change(rows, {DELETES_CURSOR: last}, gone)
 
     return removed.get["n"] if store.update(derive) else 0
+
+
+def restore_hits(spark: SparkSession, hits: DataFrame, collection: str, rejects: str) -> DataFrame:
+    """Restore the usable ones of ``hits(doc_id, index_name, source)`` into ``collection``, keyed by
+    ``doc_id`` as given, and write the others with their reason to the new folder ``rejects``."""
+    dumps.restore_rejects(hits).write.parquet(rejects)
+    store = KeyedStore(spark, collection, key="doc_id")
+    store.write_snapshot(dumps.restore_documents(hits))
+    return store.read().select("doc_id", *FIELD_NAMES)

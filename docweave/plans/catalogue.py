@@ -434,11 +434,16 @@ def dump_collection(spark: SparkSession, root: str, index_name: str = DEFAULT_IN
 def restore_collection(spark: SparkSession, root: str, index_name: str = DEFAULT_INDEX):
     """Restore the dump's usable hits into a collection keyed by doc_id."""
     run = new_run_dir(spark, "restore_collection")
-    dump = read_table(spark, root, "movie_dump")
-    dumps.restore_rejects(dump).write.parquet(f"{run}/rejects")
-    store = KeyedStore(spark, f"{run}/{index_name}", key="doc_id")
-    store.write_snapshot(dumps.restore_documents(dump))
-    return store.read().select("doc_id", *FIELD_NAMES)
+    return bulk.restore_hits(spark, read_table(spark, root, "movie_dump"), f"{run}/{index_name}",
+                             f"{run}/rejects")
+
+
+def restore_array_dump(spark: SparkSession, path: str, index_name: str = DEFAULT_INDEX):
+    """Restore a collection from dump files, each one JSON array of hits; here ``path`` names the
+    files, not a folder of tables."""
+    run = new_run_dir(spark, "restore_array_dump")
+    return bulk.restore_hits(spark, coll.read_array_dump_hits(spark, path), f"{run}/{index_name}",
+                             f"{run}/rejects")
 
 
 def sort_by_title(spark: SparkSession, root: str, index_name: str = DEFAULT_INDEX):
