@@ -173,3 +173,26 @@ def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     first = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
     return F.when(F.size(spans) > 0, F.aggregate(spans, first, step, lambda done: F.concat(
         done["out"], F.substring(text, done["at"] + 1, F.length(text))))).otherwise(text)
+
+
+def redact_secrets(docs: DataFrame, text_col: str = "text", length_col: str | None = None,
+                   mark: str = "[SECRET]") -> DataFrame:
+    """``docs`` with every secret in its texts replaced by ``mark``, and ``length_col``, if given,
+    set to the new length of the changed ones.
+
+    Spans follow from the text alone and meet the rows again by its digest, so ids play no part,
+    and repeated rows stay as many as they are. Null texts stay null.
+    """
+    digest, spans = "digest of the text", "spans in the text"
+    keyed = docs.withColumn(digest, F.sha2(F.col(text_col).cast("binary"), 256))
+    hits = written(scan_secrets(keyed.select(digest, text_col), digest, text_col)
+                   .where(F.size("spans") > 0).dropDuplicates(["id"])
+                   .select(F.col("id").alias(digest), F.col("spans").alias(spans)), "hits")
+    found = keyed.join(hits, digest, "left").withColumn(text_col, F.when(
+        F.col(spans).isNotNull(), redact(F.col(text_col), F.col(spans), mark))
+        .otherwise(F.col(text_col)))
+    if length_col is not None:
+        found = found.withColumn(length_col, F.when(
+            F.col(spans).isNotNull(), F.length(text_col).cast(docs.schema[length_col].dataType))
+            .otherwise(F.col(length_col)))
+    return found.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -179,3 +179,22 @@ def score_texts(docs: DataFrame, index: ExampleIndex, id_col: str = "doc_id",
 
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
             .mapInArrow(run, "id bigint, score double, evidence array<bigint>"))
+
+
+def drop_toxic(docs: DataFrame, index: ExampleIndex, text_col: str = "text",
+               min_score: float = 0.5, neighbours: int = 25) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``min_score``, as they are.
+
+    Each row is judged by its text alone, so ids may be null or repeated. Null and empty texts
+    score the examples' overall rate.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+
+    def run(batches):
+        for batch in batches:
+            texts = batch.column(text_col).to_pylist()
+            yield batch.filter(pa.array(
+                [shared.value.score(stems(t), neighbours)[0] < min_score for t in texts],
+                pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
