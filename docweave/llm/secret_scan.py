@@ -127,6 +127,41 @@ def least_error_limit(scored: DataFrame) -> float:
     return min(limits, key=lambda x: (round(error(x), 9), abs(x), x)) / 100
 
 
+def _random_strings_in(text: Column) -> Column:
+    return spans_of(text, RANDOM, 3, lambda m: m.rlike("[0-9]"))
+
+
+def _first_words(text: Column) -> Column:
+    return F.slice(F.regexp_extract_all(F.substring(text, 1, 1000), F.lit(WORD), F.lit(0)), 1, 50)
+
+
+def learn_randomness(found: DataFrame, min_ratio: float | None = None) -> tuple[list[float], float]:
+    """The model of random against ordinary strings, and the ratio from which a string is random.
+
+    ``found(id, base, words)`` are documents with their patterns' spans and first words.
+    """
+    ordinary = (found.where(F.size("base") == 0).select("id", "words")
+                .orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCS)
+                .select(F.explode(joined_words(F.col("words"))).alias("text")))
+    samples = written(
+        random_strings(found.sparkSession).withColumn("is_secret", F.lit(1))
+        .union(ordinary.withColumn("is_secret", F.lit(0)))
+        .withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(5)) == 0), "secret-samples")
+    model = train_markov(samples.where("NOT held_out"))
+    if min_ratio is None:
+        min_ratio = least_error_limit(samples.where("held_out").select(
+            "is_secret", randomness(F.col("text"), model).alias("ratio")))
+    return model, min_ratio
+
+
+def _all_spans(base: Column, others: Column, model: list[float], min_ratio: float) -> Column:
+    """``base`` and those of ``others`` that are random and that no pattern's span touches."""
+    more = F.filter(others, lambda x: ~F.exists(
+        base, lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
+        & (randomness(x["value"], model) >= min_ratio))
+    return F.array_sort(F.concat(base, F.when(F.size(others) > 0, more).otherwise(others)))
+
+
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  min_ratio: float | None = None) -> DataFrame:
     """``(id, spans)`` of every row, in code points, ``end`` exclusive, by start, then kind.
@@ -141,25 +176,10 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = written(docs.select(
         F.col(id_col).alias("id"), base_spans(text).alias("base"),
-        spans_of(text, RANDOM, 3, lambda m: m.rlike("[0-9]")).alias("others"),
-        F.slice(F.regexp_extract_all(F.substring(text, 1, 1000), F.lit(WORD), F.lit(0)), 1, 50)
-        .alias("words")), "secrets")
-    ordinary = (found.where(F.size("base") == 0).select("id", "words")
-                .orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCS)
-                .select(F.explode(joined_words(F.col("words"))).alias("text")))
-    samples = written(
-        random_strings(docs.sparkSession).withColumn("is_secret", F.lit(1))
-        .union(ordinary.withColumn("is_secret", F.lit(0)))
-        .withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(5)) == 0), "secret-samples")
-    model = train_markov(samples.where("NOT held_out"))
-    if min_ratio is None:
-        min_ratio = least_error_limit(samples.where("held_out").select(
-            "is_secret", randomness(F.col("text"), model).alias("ratio")))
-    more = F.filter("others", lambda x: ~F.exists(
-        "base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
-        & (randomness(x["value"], model) >= min_ratio))
-    return found.select("id", F.array_sort(F.concat("base", F.when(
-        F.size("others") > 0, more).otherwise(F.col("others")))).alias("spans"))
+        _random_strings_in(text).alias("others"), _first_words(text).alias("words")), "secrets")
+    model, min_ratio = learn_randomness(found, min_ratio)
+    return found.select("id", _all_spans(F.col("base"), F.col("others"), model, min_ratio)
+                        .alias("spans"))
 
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
@@ -180,19 +200,21 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", length_col: str | No
     """``docs`` with every secret in its texts replaced by ``mark``, and ``length_col``, if given,
     set to the new length of the changed ones.
 
-    Spans follow from the text alone and meet the rows again by its digest, so ids play no part,
-    and repeated rows stay as many as they are. Null texts stay null.
+    The secrets are those of :func:`scan_secrets`. Texts are read once to learn what is random and
+    once to be changed where they are, so that they never move between tasks. Ids play no part, and
+    repeated rows stay as many as they are. Null texts stay null.
     """
-    digest, spans = "digest of the text", "spans in the text"
-    keyed = docs.withColumn(digest, F.sha2(F.col(text_col).cast("binary"), 256))
-    hits = written(scan_secrets(keyed.select(digest, text_col), digest, text_col)
-                   .where(F.size("spans") > 0).dropDuplicates(["id"])
-                   .select(F.col("id").alias(digest), F.col("spans").alias(spans)), "hits")
-    found = keyed.join(hits, digest, "left").withColumn(text_col, F.when(
-        F.col(spans).isNotNull(), redact(F.col(text_col), F.col(spans), mark))
-        .otherwise(F.col(text_col)))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    model, min_ratio = learn_randomness(written(docs.select(
+        F.xxhash64(text).alias("id"), base_spans(text).alias("base"), _first_words(text).alias("words")),
+        "secret-patterns"))
+    parts = F.struct(base_spans(text).alias("base"), _random_strings_in(text).alias("others"))
+    spans = bind(parts, lambda p: _all_spans(p["base"], p["others"], model, min_ratio))
+    redacted = "text without secrets"
+    found = docs.withColumn(redacted, bind(spans, lambda s: F.when(
+        F.size(s) > 0, redact(F.col(text_col), s, mark))))
+    new = {text_col: F.coalesce(F.col(redacted), F.col(text_col))}
     if length_col is not None:
-        found = found.withColumn(length_col, F.when(
-            F.col(spans).isNotNull(), F.length(text_col).cast(docs.schema[length_col].dataType))
-            .otherwise(F.col(length_col)))
-    return found.select(*[F.col(f"`{c}`") for c in docs.columns])
+        length = F.length(F.col(redacted)).cast(docs.schema[length_col].dataType)
+        new[length_col] = F.coalesce(length, F.col(length_col))
+    return found.select(*[new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
