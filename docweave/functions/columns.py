@@ -39,6 +39,14 @@ def canonical_uuid(c: Column | str) -> Column:
     return F.when(raw.rlike(UUID_TEXT), dashed)
 
 
+def derived_uuid(*parts: Column | str) -> Column:
+    """A UUID (version 8) that follows from the texts ``parts``, the same in every run."""
+    digest = F.sha2(F.to_json(F.array(*[_col(p) for p in parts])), 256)
+    return canonical_uuid(F.concat(F.substring(digest, 1, 12), F.lit("8"),
+                                   F.substring(digest, 14, 3), F.lit("a"),
+                                   F.substring(digest, 18, 15)))
+
+
 def timestamp_text(c: Column | str) -> Column:
     """A timestamp as PostgreSQL prints it in UTC: ``2021-06-16 20:14:09.22+00``.
 

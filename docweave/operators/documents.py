@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docweave.functions.columns import empty_to_null, null_to_empty
-from docweave.schemas import PERSON_REF, S
+from docweave.schemas import FILM_REF, PERSON_REF, S
 from docweave.sources.tables import Catalogue
 
 # Credit roles that feed a document, matched exactly (case and spaces count).
@@ -142,6 +142,25 @@ def person_filmography(person: DataFrame, person_film_work: DataFrame,
             .select("link_id", "person_id", "full_name", "film_work_id", "title", "role"))
 
 
+def person_documents(cat: Catalogue, roles: tuple[str, ...] = ROLES) -> DataFrame:
+    """One document per person: ``id``, ``full_name`` and ``films``, an entry ``{id, title, roles}``
+    per film that credits the person in one of ``roles``, by film id; ``[]`` without any.
+
+    The credits meet the films first, so that the roles of a film are gathered where the join left
+    them, and only whole entries move to their person.
+    """
+    films = cat.film_work.select(F.col("id").alias("film_work_id"), "title")
+    entries = (cat.person_film_work.where(F.col("role").isin(*roles))
+               .select("person_id", "film_work_id", "role").join(films, "film_work_id")
+               .groupBy("person_id", "film_work_id", "title")
+               .agg(F.array_sort(F.collect_set("role")).alias("roles")))
+    entry = F.struct(F.col("film_work_id").alias("id"), "title", "roles")
+    gathered = (entries.groupBy(F.col("person_id").alias("id"))
+                .agg(F.array_sort(F.collect_list(entry)).alias("films")))
+    return (cat.person.select("id", "full_name").join(gathered, "id", "left")
+            .select("id", "full_name", null_to_empty("films", FILM_REF).alias("films")))
+
+
 def listing_names(cat: Catalogue, roles: tuple[str, ...] = ("actor", "director", "writer")
                   ) -> tuple[DataFrame, DataFrame]:
     """Name lists as the API serializer gives them: one entry per link, repeats kept, sorted.
@@ -228,6 +247,20 @@ JOIN person p ON p.id = c.person_id
 JOIN film_work f ON f.id = c.film_work_id
 """
 
+PERSON_DOCUMENTS_SQL = """
+WITH e AS (
+  SELECT c.person_id, f.id, f.title, list_sort(list(DISTINCT c.role)) AS roles
+  FROM person_film_work c JOIN film_work f ON f.id = c.film_work_id
+  WHERE c.role IN ('director', 'actor', 'writer')
+  GROUP BY c.person_id, f.id, f.title
+), p AS (
+  SELECT person_id, list({'id': id, 'title': title, 'roles': roles} ORDER BY id) AS films
+  FROM e GROUP BY person_id
+)
+SELECT person.id, person.full_name, coalesce(p.films, []) AS films
+FROM person LEFT JOIN p ON p.person_id = person.id
+"""
+
 FILM_LISTING_SQL = """
 WITH g AS (
   SELECT l.film_work_id, list_sort(list(g.name)) AS genres

@@ -18,7 +18,7 @@ from docweave.functions import analyzer
 from docweave.operators import collection as coll
 from docweave.operators import dumps, edits, listing, quality, search
 from docweave.operators.ordering import with_global_position
-from docweave.plans import accounts, bulk, loading, polling
+from docweave.plans import accounts, bulk, loading, polling, rebuilding, statistics
 from docweave.plans.store import KeyedStore
 from docweave.session import new_run_dir, written
 from docweave.streaming import sync as streams, tables as table_streams
@@ -52,6 +52,11 @@ def person_filmography(spark: SparkSession, root: str) -> DataFrame:
                                    read_table(spark, root, "film_work"))
 
 
+def person_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One nested search document per person with their films and roles."""
+    return docs.person_documents(scan_tables(spark, root))
+
+
 def film_listing(spark: SparkSession, root: str) -> DataFrame:
     """The API listing row of every film."""
     return docs.film_listing(scan_tables(spark, root))
@@ -461,6 +466,13 @@ def reconcile_collection(spark: SparkSession, root: str, index_name: str = DEFAU
     return coll.reconcile(left, right)
 
 
+def rebuild_tables(spark: SparkSession, root: str, index_name: str = DEFAULT_INDEX):
+    """The rows of the film, genre, person and link tables rebuilt from a collection dump."""
+    run = new_run_dir(spark, "rebuild_tables")
+    return rebuilding.table_rows(rebuilding.rebuild_tables(
+        spark, read_table(spark, root, "movie_dump"), run, NOW, index_name))
+
+
 def bulk_update(spark: SparkSession, root: str):
     """Film patches from the change log merged into the indexed collection."""
     run = new_run_dir(spark, "bulk_update")
@@ -569,7 +581,7 @@ def provision_users(spark: SparkSession, root: str):
 # --- streams ----------------------------------------------------------------------------
 
 def _stream_sync(spark: SparkSession, root: str, run: str, postings: bool = False,
-                 checkpoint: str | None = None):
+                 checkpoint: str | None = None, counts: str | None = None):
     cat = scan_tables(spark, root)
     collection, _ = loading.initial_load(spark, cat, f"{run}/collection")
     if postings:
@@ -577,7 +589,8 @@ def _stream_sync(spark: SparkSession, root: str, run: str, postings: bool = Fals
     changes = streams.read_change_stream(spark, root, "film_work_changes.parquet")
     streams.sync_collection_stream(spark, changes, cat, f"{run}/collection",
                                    checkpoint or f"{run}/checkpoint", f"{run}/quarantine",
-                                   f"{run}/postings" if postings else None)
+                                   f"{run}/postings" if postings else None,
+                                   statistics=counts)
     return KeyedStore(spark, f"{run}/collection")
 
 
@@ -637,6 +650,17 @@ def incremental_postings(spark: SparkSession, root: str):
     return streams.read_postings(KeyedStore(spark, f"{run}/postings"))
 
 
+def term_statistics(spark: SparkSession, root: str):
+    """The counts that ranking needs per field and term, carried forward from the change log."""
+    counts = f"{new_run_dir(spark, 'term_statistics')}/counts"
+    store = KeyedStore(spark, counts)
+    run = new_run_dir(spark, "counted_films")
+    loading.initial_load(spark, scan_tables(spark, root), f"{run}/collection")
+    statistics.carry_statistics(KeyedStore(spark, f"{run}/collection"), store)
+    _stream_sync(spark, root, run, counts=counts)
+    return statistics.read_statistics(store)
+
+
 def provision_users_stream(spark: SparkSession, root: str):
     """Accounts provisioned continuously from the login feed read as a stream."""
     from docweave.schemas import ACCOUNT_LOGINS

@@ -88,13 +88,19 @@ class KeyedStore:
         """The commits in force, oldest first: the newest snapshot and all after what it covers."""
         if self._fixed is not None:
             return self._fixed
+        found = self._in_force()
+        self._read = {c.number: c for c in found}
+        return found
+
+    def _in_force(self, version: int | None = None) -> list[Commit]:
         found, covered = [], 0
         for commit in self._records(0):
+            if version is not None and commit.number > version:
+                continue
             if commit.number <= covered:
                 break
             found.append(commit)
             covered = max(covered, commit.covers)
-        self._read = {c.number: c for c in found}
         return found[::-1]
 
     def version(self) -> int:
@@ -248,6 +254,22 @@ class KeyedStore:
         dropped = ["op", "commit"] + ([] if keep_seq else ["seq"])
         return self.latest(keys).where("op <> 'delete'").drop(*dropped)
 
+    def at(self, version: int) -> KeyedStore:
+        """The collection as it was at ``version``, for reading only."""
+        past = KeyedStore(self.spark, self.path, self.key)
+        past._fixed = past._in_force(version)
+        return past
+
+    def keys_changed(self, after: int, until: int) -> DataFrame | None:
+        """The keys written after version ``after`` and up to ``until``, or None if a whole new
+        state was written in between."""
+        newer = [c for c in self._records(after) if c.number <= until and not c.fold]
+        if any(c.kind == "snapshot" for c in newer):
+            return None
+        if not newer:
+            return self.changes().select(self.key).limit(0)
+        return self._rows([c.data for c in newer]).select(self.key).distinct()
+
     def compact(self) -> Commit:
         """Write each key's newest row as a new snapshot, so reads skip the batch history.
         Batches that others commit meanwhile stay in force."""

@@ -52,6 +52,8 @@ TABLES: dict[str, T.StructType] = {
 # A person inside a document: {id, name}.
 PERSON_REF = _struct(("id", S), ("name", S))
 NAMES = T.ArrayType(S, True)
+# A film inside a person's document: {id, title, roles}.
+FILM_REF = _struct(("id", S), ("title", S), ("roles", NAMES))
 PERSONS = T.ArrayType(PERSON_REF, True)
 
 # The ten stored fields of a film document, in collection order.
