@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, Window, functions as F
 from docweave.llm.links import written
 
 WORD = r"[^\x20\x09-\x0D]+"
+# The knapsack fits the last words of a budget, up to so many longest documents. It may keep a bit
+# per word and length: fewer words are left to it where lengths are many and fit each other easily.
+KNAPSACK_DOCUMENTS = 16
+KNAPSACK_BITS = 2 ** 30
 KNAPSACK_WORDS = 16_384
 # Documents of one length are ranked in so many parts, as one length may hold most of them.
 RANK_PARTS = 64
@@ -55,29 +59,38 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
         return counts.copy()
     take = np.array([int(c) * budget // total for c in counts], np.int64)
     left, spare = budget - int(sizes @ take), counts - take
+    fitted = max(KNAPSACK_WORDS, min(KNAPSACK_DOCUMENTS * int(sizes.max()),
+                                     KNAPSACK_BITS // len(sizes)))
     for i in np.argsort(-sizes, kind="stable"):
-        if left <= KNAPSACK_WORDS:
+        if left <= fitted:
             break
         if sizes[i]:
             more = int(min(spare[i], 1, left // sizes[i]))
             take[i], spare[i], left = take[i] + more, spare[i] - more, left - more * int(sizes[i])
     for i in np.argsort(-sizes, kind="stable"):
-        more = int(min(spare[i], max(0, left - KNAPSACK_WORDS) // max(1, sizes[i])))
+        more = int(min(spare[i], max(0, left - fitted) // max(1, sizes[i])))
         take[i], spare[i], left = take[i] + more, spare[i] - more, left - more * int(sizes[i])
     return take + _knapsack(sizes, spare, left)
 
 
 def _knapsack(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """Bounded knapsack over sums up to ``budget``: bit ``s`` of ``sums`` is set if ``s`` is met."""
+    """Bounded knapsack over sums up to ``budget``: bit ``s`` of ``sums`` is set if ``s`` is met.
+
+    Long documents come first, so that few steps reach the budget, and a step that meets no new sum
+    is not kept: each one holds all earlier sums.
+    """
     sums, steps, full = 1, [], (1 << (budget + 1)) - 1
-    for i, (size, count) in enumerate(zip(sizes.tolist(), counts.tolist())):
+    for i in np.argsort(-sizes, kind="stable").tolist():
+        size, count = int(sizes[i]), int(counts[i])
         if not size or size > budget:
             continue
         count, lot = min(count, budget // size), 1
         while count and not sums >> budget & 1:
             lot = min(lot, count)
-            steps.append((i, lot, sums))
-            sums |= sums << lot * size & full
+            more = sums | sums << lot * size & full
+            if more != sums:
+                steps.append((i, lot, sums))
+            sums = more
             count, lot = count - lot, lot * 2
     take, at = np.zeros(len(sizes), np.int64), sums.bit_length() - 1
     for i, lot, earlier in reversed(steps):

@@ -239,6 +239,20 @@ def test_budget_is_met_exactly_when_it_can_be():
         assert budget - sizes @ take <= budget - max(s for s in sums if s <= budget) + 2
 
 
+def test_budgets_of_few_long_documents():
+    take = mixing.fit_budget(np.array([20_000, 30_001, 40_000]), np.ones(3, np.int64), 50_001)
+    assert take.tolist() == [1, 1, 0]
+    rng = np.random.default_rng(5)
+    for _ in range(40):
+        sizes = np.unique(rng.integers(5_000, 90_000, 9))
+        budget = int(rng.integers(0, sizes.sum()))
+        take = mixing.fit_budget(sizes, np.ones(len(sizes), np.int64), budget)
+        sums = {0}
+        for s in sizes.tolist():
+            sums |= {x + s for x in sums}
+        assert (take <= 1).all() and sizes @ take == max(s for s in sums if s <= budget)
+
+
 def test_nearest_examples_equal_brute_force(spark):
     rng = np.random.default_rng(8)
     counts = [toxicity.stems(prose(rng, 30) + (" nasty" * int(i % 3 == 0))) for i in range(300)]
