@@ -16,7 +16,7 @@ from docweave.operators import changes as chg
 from docweave.operators import documents as docs
 from docweave.functions import analyzer
 from docweave.operators import collection as coll
-from docweave.operators import dumps, edits, listing, quality, search
+from docweave.operators import dumps, edits, listing, quality, search, similarity
 from docweave.operators.ordering import with_global_position
 from docweave.plans import accounts, bulk, loading, polling, rebuilding, statistics
 from docweave.plans.store import KeyedStore
@@ -57,6 +57,13 @@ def person_documents(spark: SparkSession, root: str) -> DataFrame:
     return docs.person_documents(scan_tables(spark, root))
 
 
+def similar_films(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For every film, the ``k`` films most like it by shared genres and people."""
+    cat = scan_tables(spark, root)
+    return similarity.similar_documents(written(similarity.film_features(cat), "film-features"),
+                                        cat.film_work.count(), k)
+
+
 def film_listing(spark: SparkSession, root: str) -> DataFrame:
     """The API listing row of every film."""
     return docs.film_listing(scan_tables(spark, root))
