@@ -53,3 +53,13 @@ def test_features_without_weight_or_company(spark):
     got = [tuple(r)[:3] for r in similarity.similar_documents(features, 3).orderBy("id").collect()]
     assert got == [("a", 1, "b"), ("b", 1, "a")]
     assert similarity.similar_documents(features.limit(0), 0).isEmpty()
+
+
+def test_only_the_best_leave_a_list(spark):
+    rows = [(i, 1.0 + i, [(7, 0.5)]) for i in range(60)]
+    profiles = spark.createDataFrame(
+        rows, "document long, weight double, features array<struct<number:long,weight:double>>")
+    got = similarity.best_in_lists(profiles, 3, 40).collect()
+    assert len(got) == 60 * 3
+    assert {r["other"] for r in got if r["document"] == 59} == {0, 1, 2}
+    assert {r["other"] for r in got if r["document"] == 1} == {0, 2, 3}
