@@ -103,14 +103,19 @@ def match_nested(entries: DataFrame, person: DataFrame) -> DataFrame:
     """``(person_id, id)`` where one of the nested ``entries(id, person_id, name)`` of document
     ``id`` carries both the person's id and a name analyzing to the same terms as the person's
     full name."""
+    entries = written(entries, "entries")
     people = person.select(F.col("id").alias("person_id"), "full_name")
-    pairs = entries.join(people, "person_id")
+    # Names are compared once for each that a person goes by, not for every entry.
+    pairs = written(entries.select("person_id", "name").distinct().join(people, "person_id"),
+                    "entry-names")
     names = analyzed_term_lists(pairs.select(F.col("name").alias("text")).unionByName(
         pairs.select(F.col("full_name").alias("text"))))
+    names = written(names, "name-terms")
     a = names.select(F.col("text").alias("name"), F.col("terms").alias("t_entry"))
     c = names.select(F.col("text").alias("full_name"), F.col("terms").alias("t_person"))
-    return (pairs.join(a, "name").join(c, "full_name")
-            .where(F.col("t_entry") == F.col("t_person"))
+    same = (pairs.join(a, "name").join(c, "full_name").where(F.col("t_entry") == F.col("t_person"))
+            .groupBy("person_id").agg(F.collect_set("name").alias("names")))
+    return (entries.join(same, "person_id").where(F.array_contains("names", F.col("name")))
             .select("person_id", "id").distinct())
 
 

@@ -6,9 +6,11 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import regex
+from pyspark.sql import functions as F
 
 from docweave.functions import analyzer
 from docweave.functions.stemmers import porter_stem, russian_stem
+from docweave.operators import search
 from docweave.plans import catalogue as jobs
 from tests.conftest import data_dir
 
@@ -153,3 +155,24 @@ def test_build_postings_whole_odd_table(spark, odd):
                 for _, t in py_terms(text):
                     counts[(field, t, d["id"])] += 1
     assert got == sorted((f, t, i, n) for (f, t, i), n in counts.items())
+
+
+def test_names_are_compared_once_for_all_entries_of_a_person(spark, monkeypatch):
+    compared = []
+
+    def counted(texts):
+        compared.append(texts.count())
+        return term_lists(texts)
+
+    term_lists = search.analyzed_term_lists
+    monkeypatch.setattr(search, "analyzed_term_lists", counted)
+    rows = [(f"f{i}", "p", "running fox") for i in range(50)] + [("g", "p", "wolf"), ("g", "q", "x")]
+    person = spark.createDataFrame([("p", "The Fox runs"), ("p", "Fox, run!"), ("r", "x")],
+                                   "id string, full_name string")
+    entries = spark.createDataFrame(rows, "id string, person_id string, name string")
+    got = search.match_nested(entries, person).collect()
+    assert sorted(map(tuple, got)) == []
+    named = entries.withColumn("name", F.regexp_replace("name", "^running fox$", "fox runs"))
+    got = search.match_nested(named, person).collect()
+    assert sorted(map(tuple, got)) == sorted(("p", f"f{i}") for i in range(50))
+    assert max(compared) <= 8
