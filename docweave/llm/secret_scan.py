@@ -1,9 +1,9 @@
 """Secrets in texts: known patterns, and random strings by character Markov models.
 
-Two models of which character follows which are trained from labelled samples, one of random
-strings over several alphabets and one of ordinary words joined as identifiers and paths are.
+Two models of which character follows which are trained, one from random strings over several
+alphabets and one from all ordinary words of the texts, joined as identifiers and paths are.
 A string is taken for a secret if the first model makes it likelier than the second, by a
-limit that errs least on samples kept from training. All of it is column expressions.
+limit that errs least on strings kept from training. All of it is column expressions.
 """
 
 from __future__ import annotations
@@ -25,11 +25,12 @@ RANDOM = r"[A-Za-z0-9+/_=-]{20,}"
 # Whole words too short to be taken for random strings.
 WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9_/-]{2,19}(?![A-Za-z0-9+/_=-])"
 JOINED_WORDS = 5
+# Runs up to the next capital or joint, and each of those with the character after it.
+PIECES = (r"(?s)([^A-Z_/-]+[A-Z_/-]?)", r"(?s)(?=([A-Z_/-].))")
 # The alphabets of random strings: letters and digits, either case alone, hexadecimal, Base64.
 ALPHABETS = (ALPHABET[:62], ALPHABET[:26] + ALPHABET[52:62], ALPHABET[26:62],
              "0123456789abcdef", ALPHABET[:64], ALPHABET[:62] + "_-")
 RANDOM_SAMPLES = 6000
-SAMPLE_DOCS = 5000
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
@@ -70,12 +71,16 @@ def train_markov(samples: DataFrame, text_col: str = "text", label_col: str = "i
     reach the driver, at most two for each pair of :data:`ALPHABET`.
     """
     size = len(ALPHABET)
-    pairs = samples.where(F.length(text_col) > 1).select(
-        F.col(label_col).cast("int").alias("label"), F.explode(F.transform(
-            F.sequence(F.lit(1), F.length(text_col) - 1),
-            lambda i: F.substring(F.col(text_col), i, F.lit(2)))).alias("pair"))
+    # Pieces hold every pair once. The same ones come again and again, so they are counted first.
+    pieces = (samples.select(F.col(label_col).cast("int").alias("label"), F.explode(F.concat(*[
+        F.regexp_extract_all(text_col, F.lit(p), F.lit(1)) for p in PIECES])).alias("piece"))
+              .groupBy("label", "piece").count())
+    pairs = pieces.where(F.length("piece") > 1).select("label", "count", F.explode(F.transform(
+        F.sequence(F.lit(1), F.length("piece") - 1),
+        lambda i: F.substring("piece", i, F.lit(2)))).alias("pair"))
     counts = {(r["label"], r["pair"]): r["count"] for r in pairs.where(
-        F.col("pair").rlike(r"^[A-Za-z0-9+/_=-]{2}$")).groupBy("label", "pair").count().collect()}
+        F.col("pair").rlike(r"^[A-Za-z0-9+/_=-]{2}$")).groupBy("label", "pair").agg(
+            F.sum("count").alias("count")).collect()}
     rows = {(k, a): size * smoothing + sum(counts.get((k, a + b), 0) for b in ALPHABET)
             for k in (0, 1) for a in ALPHABET}
     return [math.log((counts.get((1, a + b), 0) + smoothing) / rows[1, a])
@@ -102,15 +107,18 @@ def random_strings(spark: SparkSession, count: int = RANDOM_SAMPLES, size: int =
 
 
 def joined_words(words: Column) -> Column:
-    """Neighbouring ``words`` as ``a_b``, ``a-b``, ``a/b``, ``A_B`` and ``AB`` in turn."""
-    def joined(i):
-        some = F.slice(words, i * JOINED_WORDS + 1, F.lit(JOINED_WORDS))
-        snake = F.array_join(some, "_")
-        return F.get(F.array(snake, F.array_join(some, "-"), F.array_join(some, "/"),
-                             F.upper(snake), F.array_join(F.transform(some, F.initcap), "")), i % 5)
+    """Neighbouring ``words`` as ``a_b``, ``a-b``, ``a/b``, ``A_B`` and ``AB`` in turn, every word
+    once; the last string may have fewer."""
+    some = rf"[^ ]+(?: [^ ]+){{0,{JOINED_WORDS - 1}}}"
 
-    groups = F.floor(F.size(words) / JOINED_WORDS).cast("int")
-    return F.when(groups > 0, F.transform(F.sequence(F.lit(0), groups - 1), joined))
+    def joined(group, i):
+        return (F.when(i % 5 == 0, F.translate(group, " ", "_"))
+                .when(i % 5 == 1, F.translate(group, " ", "-"))
+                .when(i % 5 == 2, F.translate(group, " ", "/"))
+                .when(i % 5 == 3, F.upper(F.translate(group, " ", "_")))
+                .otherwise(F.translate(F.initcap(group), " ", "")))
+
+    return F.transform(F.regexp_extract_all(F.array_join(words, " "), F.lit(some), F.lit(0)), joined)
 
 
 def least_error_limit(scored: DataFrame) -> float:
@@ -131,22 +139,21 @@ def _random_strings_in(text: Column) -> Column:
     return spans_of(text, RANDOM, 3, lambda m: m.rlike("[0-9]"))
 
 
-def _first_words(text: Column) -> Column:
-    return F.slice(F.regexp_extract_all(F.substring(text, 1, 1000), F.lit(WORD), F.lit(0)), 1, 50)
+def _ordinary_words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
 
 
 def learn_randomness(found: DataFrame, min_ratio: float | None = None) -> tuple[list[float], float]:
     """The model of random against ordinary strings, and the ratio from which a string is random.
 
-    ``found(id, base, words)`` are documents with their patterns' spans and first words.
+    ``found(base, words)`` are documents with their patterns' spans and their words. All words of
+    all documents without such spans count as ordinary. ``found`` is read twice.
     """
-    ordinary = (found.where(F.size("base") == 0).select("id", "words")
-                .orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCS)
-                .select(F.explode(joined_words(F.col("words"))).alias("text")))
-    samples = written(
-        random_strings(found.sparkSession).withColumn("is_secret", F.lit(1))
-        .union(ordinary.withColumn("is_secret", F.lit(0)))
-        .withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(5)) == 0), "secret-samples")
+    ordinary = found.where(F.size("base") == 0).select(
+        F.explode(joined_words(F.col("words"))).alias("text"))
+    samples = (random_strings(found.sparkSession).withColumn("is_secret", F.lit(1))
+               .union(ordinary.withColumn("is_secret", F.lit(0)))
+               .withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(5)) == 0))
     model = train_markov(samples.where("NOT held_out"))
     if min_ratio is None:
         min_ratio = least_error_limit(samples.where("held_out").select(
@@ -167,16 +174,16 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """``(id, spans)`` of every row, in code points, ``end`` exclusive, by start, then kind.
 
     ``kind`` is a place in :data:`KINDS`. The models learn random strings from
-    :func:`random_strings` and ordinary ones from the first words of up to :data:`SAMPLE_DOCS`
-    documents without known patterns. A further string is a secret if its ratio reaches
+    :func:`random_strings` and ordinary ones from the words of all documents without known
+    patterns. A further string is a secret if its ratio reaches
     ``min_ratio`` per pair of characters (by default :func:`least_error_limit` on a fifth of
-    the samples, kept from training), it has a digit, and no pattern's span touches it. Null
+    the strings, kept from training), it has a digit, and no pattern's span touches it. Null
     and empty texts have no spans.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = written(docs.select(
         F.col(id_col).alias("id"), base_spans(text).alias("base"),
-        _random_strings_in(text).alias("others"), _first_words(text).alias("words")), "secrets")
+        _random_strings_in(text).alias("others"), _ordinary_words(text).alias("words")), "secrets")
     model, min_ratio = learn_randomness(found, min_ratio)
     return found.select("id", _all_spans(F.col("base"), F.col("others"), model, min_ratio)
                         .alias("spans"))
@@ -206,8 +213,7 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", length_col: str | No
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     model, min_ratio = learn_randomness(written(docs.select(
-        F.xxhash64(text).alias("id"), base_spans(text).alias("base"), _first_words(text).alias("words")),
-        "secret-patterns"))
+        base_spans(text).alias("base"), _ordinary_words(text).alias("words")), "secret-patterns"))
     parts = F.struct(base_spans(text).alias("base"), _random_strings_in(text).alias("others"))
     spans = bind(parts, lambda p: _all_spans(p["base"], p["others"], model, min_ratio))
     redacted = "text without secrets"

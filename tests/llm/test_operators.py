@@ -194,6 +194,13 @@ def test_random_strings_without_a_known_pattern_are_found(spark):
     assert sum(got[200 + i] == [] for i in range(200)) >= 196
 
 
+def test_ordinary_strings_are_learned_from_whole_texts(spark):
+    # Made-up words, the odd ones only late in long texts.
+    texts = ["plain words " * 200 + "zqxj vkwq " * 50] * 20 + ["see zqxj_vkwq_zqxj_vkwq_zqxj2"]
+    found = secret_scan.scan_secrets(table(spark, texts)).collect()
+    assert [r["id"] for r in found if r["spans"]] == []
+
+
 def test_markov_models_tell_random_strings_from_identifiers(spark):
     rng = np.random.default_rng(5)
     letters = np.array(list(secret_scan.ALPHABET[:62]))
