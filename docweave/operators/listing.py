@@ -3,18 +3,17 @@
 Search follows the catalogue API and admin rules: terms split from the raw text, every term
 must occur case-insensitively (Unicode upper case) in one of the searched fields, ``%`` and
 ``_`` are literal. A literal search is one filter over the films. Many searches at once (a
-request log) go through a q-gram index instead of pairing every search with every film: a
-term of up to three characters is itself a gram, a longer term is looked up by its rarest
-trigram and verified, so the work follows the matches rather than searches times films.
+request log) are looked up in blocks of films instead of pairing every search with every film.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docweave.functions.columns import contains_ci, search_terms, timestamp_text
 from docweave.operators.ordering import first_n, with_global_position
+from docweave.operators.requests import ResultLists, film_tags
 from docweave.session import written
 
 ORDER_FIELDS = ("title", "rating", "created")
@@ -198,70 +197,11 @@ def search_facets(matches: DataFrame, genre_film_work: DataFrame, genre: DataFra
 
 # --- many searches at once --------------------------------------------------------------
 
-def _grams(value: Column, q: int) -> Column:
-    """All substrings of ``q`` code points of ``value`` (empty when it is shorter)."""
-    n = F.length(value)
-    return F.when(n >= q, F.transform(F.sequence(F.lit(1), n - q + 1),
-                                      lambda i: F.substring(value, i, F.lit(q)))
-                  ).otherwise(F.array().cast("array<string>"))
-
-
-def gram_index(texts: DataFrame) -> DataFrame:
-    """Distinct ``(gram, id)`` for grams of 1 to 3 code points of every upper-cased value in
-    ``texts(id, values)``, which holds one row per id.
-
-    The grams of a row are made distinct inside the row, so building the index needs no
-    shuffle at all.
-    """
-    def row_grams(v: Column) -> Column:
-        u = F.upper(v)
-        return F.concat(_grams(u, 1), _grams(u, 2), _grams(u, 3))
-    values = F.filter("values", lambda v: v.isNotNull())
-    grams = F.array_distinct(F.flatten(F.transform(values, row_grams)))
-    return texts.select("id", F.explode(grams).alias("gram"))
-
-
-def term_matches(terms: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(term, id)`` for every distinct non-empty term (column ``term``) and every text
-    row ``texts(id, values)`` with a value containing it case-insensitively.
-
-    The index is built once and holds only grams that the terms have.
-    """
-    t = terms.select("term").where(F.col("term") != "").distinct().withColumn(
-        "u", F.upper("term"))
-    short = t.where(F.length("u") <= 3).select("term", F.col("u").alias("gram"))
-    long_terms = t.where(F.length("u") > 3)
-    parts = long_terms.select("term", "u", F.explode(_grams(F.col("u"), 3)).alias("gram"))
-    used = written(short.select("gram").union(parts.select("gram")).distinct(), "term-grams")
-    index = written(gram_index(texts).join(used, "gram", "left_semi"), "gram-index")
-    df = index.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    tri = (parts.join(df, "gram")
-           .groupBy("term", "u").agg(F.min_by("gram", "df").alias("gram")))
-    exact = short.join(index, "gram").select("term", "id")
-    verified = (tri.join(index, "gram").select("term", "u", "id")
-                .join(texts, "id")
-                .where(F.exists("values", lambda v: F.upper(v).contains(F.col("u"))))
-                .select("term", "id"))
-    return exact.unionByName(verified)
-
-
 def normalized_terms(terms: Column) -> Column:
     """Terms as an AND-set: empty terms match everything and go, repeats go, sorted."""
     return F.array_sort(F.array_distinct(F.filter(terms, lambda t: t != "")))
 
 
-def searches_matching(searches: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(search_key, id)`` for every search (``search_key``, ``terms``) with at least one
-    term and every text row that contains all its terms."""
-    per_term = searches.select("search_key", F.explode("terms").alias("term")).distinct()
-    need = searches.select("search_key", F.size("terms").alias("need"))
-    hits = term_matches(per_term, texts)
-    return (per_term.join(hits, "term").groupBy("search_key", "id")
-            .agg(F.count(F.lit(1)).alias("have"))
-            .join(need, "search_key").where(F.col("have") == F.col("need"))
-            .select("search_key", "id"))
-
-
 def ordering_spec(raw: Column) -> Column:
     """The ordering parameter as an array of ``struct(field, desc)`` in effect order."""
     parts = F.transform(F.split(F.coalesce(raw, F.lit("")), ","),
@@ -322,10 +262,9 @@ def answer_list_requests(requests: DataFrame, films: DataFrame, texts: DataFrame
     """Answer list requests ``(request_id, search, ordering, page)`` over ``films`` (id,
     title, rating, created) whose searchable values are ``texts(id, values)``.
 
-    Distinct searches are matched once through the gram index. Of each (search, ordering)
-    result list only the rows up to the wanted pages, from the nearer end, are numbered, all
-    lists by one range-partitioned sort; each request then picks its page by an equi-join on
-    (search, ordering, page).
+    Every film is tagged with the terms it contains and placed in each ordering asked for (there
+    are 79 at most). The lists of distinct searches are then counted, and cut into pages, in blocks
+    of films; each request picks its page by an equi-join.
     """
     reqs = requests.select(
         "request_id", "page",
@@ -333,87 +272,42 @@ def answer_list_requests(requests: DataFrame, films: DataFrame, texts: DataFrame
         ordering_spec(F.col("ordering")).alias("spec"))
     reqs = (reqs.withColumn("search_key", F.to_json("terms"))
             .withColumn("order_key", F.to_json("spec")))
-    searches = reqs.select("search_key", "terms").distinct()
-    matched = searches_matching(searches.where(F.size("terms") > 0), texts)
-    blank = searches.where(F.size("terms") == 0).select("search_key")
-    # The matches feed both the counts and the numbering; checkpointing them (reliably, to
-    # the session's checkpoint folder) keeps the gram matching from running twice.
-    matched = matched.unionByName(_blank_matches(blank, films.select("id"))).checkpoint()
-    counts = (searches.select("search_key").join(
-        matched.groupBy("search_key").agg(F.count(F.lit(1)).alias("count")), "search_key", "left")
-        .select("search_key", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
-        .withColumn("total_pages",
-                    F.greatest(F.lit(1), F.ceil(F.col("count") / size)).cast("long")))
-    answered = (reqs.join(counts, "search_key")
+    lists = written(reqs.select("search_key", "order_key", "terms", "spec").distinct()
+                    .withColumn("list", F.monotonically_increasing_id()), "lists")
+    in_lists = lists.select("list", "order_key", F.explode_outer("terms").alias("term")).withColumn(
+        "term", F.upper("term"))
+    terms = written(in_lists.where("term IS NOT NULL").select("term").distinct()
+                    .withColumn("number", F.monotonically_increasing_id()), "terms")
+    tagged = in_lists.join(terms, "term", "left").groupBy("list", "order_key").agg(
+        F.collect_set("number").alias("tags"))
+    orders = lists.select("order_key", "spec").distinct()
+    n = films.count()
+    keys = ordering_sort_keys(F.col("spec"))
+    names = [f"_k{i}" for i in range(len(keys))]
+    placed = (films.select("id", "title", "rating", "created")
+              .join(written(film_tags(texts, terms, n), "film-tags"), "id")
+              .crossJoin(F.broadcast(orders))
+              .select("order_key", "id", "tags", *[k.alias(c) for k, c in zip(keys, names)]))
+    order = [F.col("order_key"), *[F.col(c).asc_nulls_first() for c in names], F.col("id")]
+    results = ResultLists(placed, order, n * orders.count(), written(tagged, "tagged-lists"))
+    counts = written(results.counts(), "list-counts")
+    totals = counts.groupBy("list").agg(F.sum("count").alias("count"))
+    answered = (reqs.drop("terms", "spec")
+                .join(lists.select("search_key", "order_key", "list"), ["search_key", "order_key"])
+                .join(totals, "list", "left")
+                .select("request_id", "page", "list", F.coalesce("count", F.lit(0)).alias("count"))
+                .withColumn("total_pages", F.greatest(F.lit(1), F.ceil(F.col("count") / size))
+                            .cast("long"))
                 .withColumn("page_no", page_number(F.col("page"), F.col("total_pages"))))
-    wanted = written(answered.where(F.col("page_no").isNotNull()).select(
-        "search_key", "order_key", "spec", "count", "page_no").distinct(), "pages")
-    ranked = (_page_positions(matched, films, wanted, size)
-              .withColumn("page_no", F.floor((F.col("_pos") - 1) / size) + 1))
-    pages = (ranked.join(wanted, ["search_key", "order_key", "page_no"], "left_semi")
-             .groupBy("search_key", "order_key", "page_no")
-             .agg(F.array_sort(F.collect_list(F.struct("_pos", "id"))).alias("_p"))
-             .select("search_key", "order_key", "page_no",
-                     F.transform("_p", lambda s: s["id"]).alias("film_ids")))
-    out = answered.join(pages, ["search_key", "order_key", "page_no"], "left")
     ok = F.col("page_no").isNotNull()
-    return out.select(
+    pages = results.pages(counts, answered.where(ok).select("list", "page_no").distinct(), size)
+    return answered.join(pages, ["list", "page_no"], "left").select(
         "request_id", F.when(ok, "ok").otherwise("not_found").alias("status"),
         F.when(ok, F.col("count")).alias("count"),
         F.when(ok, F.col("total_pages")).alias("total_pages"),
         F.when(ok, F.coalesce("film_ids", F.array().cast("array<string>"))).alias("film_ids"))
 
 
-def _page_positions(matched: DataFrame, films: DataFrame, wanted: DataFrame, size: int
-                    ) -> DataFrame:
-    """``(search_key, order_key, id, _pos)``: places in the result lists of the rows on the
-    ``wanted`` pages, and of those between them and the nearer end of their list.
-
-    Films are dealt into slices. A row among the first n of its list is among the first n of
-    its slice too, so each slice passes on only that many rows from either end, and no task
-    holds the whole list of a common search.
-    """
-    end = F.col("page_no") * size
-    early = end <= F.col("count") / 2
-    lists = wanted.groupBy("search_key", "order_key", "spec", "count").agg(
-        F.coalesce(F.max(F.when(early, end)), F.lit(0)).alias("_front"),
-        F.coalesce(F.max(F.when(~early, F.col("count") - end + size)), F.lit(0)).alias("_back"))
-    tasks = int(films.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = (matched.join(films.select("id", "title", "rating", "created"), "id")
-            .withColumn("_slice", F.pmod(F.xxhash64("id"), F.lit(4 * tasks)))
-            .repartition(tasks, "_slice").join(lists, "search_key"))
-    keys = ordering_sort_keys(F.col("spec"))
-    names = [f"_k{i}" for i in range(len(keys))]
-    rows = rows.select("search_key", "order_key", "_slice", "id", "count", "_front", "_back",
-                       *[k.alias(n) for k, n in zip(keys, names)])
-    order = [F.col(n).asc_nulls_first() for n in names] + [F.col("id")]
-    part = Window.partitionBy("search_key", "order_key", "_slice")
-    ends = written(rows.withColumn("_rank", F.row_number().over(part.orderBy(*order)))
-                   .withColumn("_rows", F.count(F.lit(1)).over(part))
-                   .where("_rank <= _front OR _rows - _rank < _back")
-                   .drop("_slice", "_rank", "_rows"), "list-ends")
-    ranked = with_global_position(ends, [F.col("search_key"), F.col("order_key"), *order])
-    span = ranked.groupBy("search_key", "order_key").agg(F.min("position").alias("_first"),
-                                                         F.max("position").alias("_last"))
-    before, after = F.col("position") - F.col("_first"), F.col("_last") - F.col("position")
-    place = F.when(before < F.col("_front"), before + 1).when(after < F.col("_back"),
-                                                              F.col("count") - after)
-    return (ranked.join(span, ["search_key", "order_key"]).withColumn("_pos", place)
-            .where(F.col("_pos").isNotNull()).select("search_key", "order_key", "id", "_pos"))
-
-
-def _blank_matches(blank: DataFrame, all_ids: DataFrame) -> DataFrame:
-    """Every film under the blank search key (``[]``) when some request searches nothing.
-
-    The key is a literal, so this is an equi-join of the films with a key table of at most
-    one row, not a pairing of searches with films.
-    """
-    key = F.to_json(F.array().cast("array<string>"))
-    return (all_ids.withColumn("search_key", key)
-            .join(blank.select("search_key").distinct(), "search_key", "left_semi")
-            .select("search_key", "id"))
-
-
 # Reference SQL (DuckDB dialect) over the tables registered as views under their names, for
 # the catalogue's parameters; tests compare the operators above with it. Terms are written
 # upper-cased, as the search compares them.
