@@ -9,6 +9,7 @@ through Arrow with each distinct token of a batch stemmed once.
 from __future__ import annotations
 
 import sys
+from collections import Counter
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -129,3 +130,26 @@ def analyze(texts: DataFrame, key: str = "id") -> DataFrame:
     tokens = remove_stop_words(tokenize(texts, key))
     return tokens.select(key, "field", "position",
                          F.explode(stem_token_lists("token")).alias("term"))
+
+
+@F.pandas_udf(T.MapType(T.StringType(), T.IntegerType()))
+def count_terms(token_lists: pd.Series) -> pd.Series:
+    """How often each term comes from a list of tokens without stop words."""
+    known = {}
+
+    def counted(tokens) -> dict[str, int]:
+        found = Counter()
+        for token, count in Counter(() if tokens is None else tokens).items():
+            if token not in known:
+                known[token] = stem_token(token)
+            if known[token] is not None:
+                found[known[token]] += count
+        return dict(found)
+
+    return token_lists.map(counted)
+
+
+def term_counts(texts: Column) -> Column:
+    """The analyzed terms of an array of texts with their occurrences, as a map in the same row."""
+    tokens = F.flatten(F.transform(F.filter(texts, lambda t: t.isNotNull()), token_array))
+    return count_terms(F.filter(tokens, lambda t: ~t.isin(*STOP_WORDS)))

@@ -44,6 +44,19 @@ def postings(texts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("int").alias("tf")))
 
 
+def document_postings(documents: DataFrame) -> DataFrame:
+    """``(id, postings)``: per document an array of ``(field, terms)``, with the occurrences of each
+    term in a map. It holds what :func:`postings` gives for :func:`document_texts`, but nothing
+    moves between tasks."""
+    texts = {"title": F.array("title"), "description": F.array("description")}
+    for f in ("directors", "actors", "writers"):
+        texts[f"{f}_names"] = F.col(f"{f}_names")
+        texts[f"{f}.name"] = F.transform(f, lambda p: p["name"])
+    return documents.select("id", F.array(*[
+        F.struct(F.lit(field).alias("field"), analyzer.term_counts(values).alias("terms"))
+        for field, values in texts.items()]).alias("postings"))
+
+
 def bm25_weights(posts: DataFrame, k1: float = K1, b: float = B) -> DataFrame:
     """Per-posting BM25 contribution, summed over fields: ``(term, id, w)``.
 

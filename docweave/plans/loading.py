@@ -30,6 +30,7 @@ from docweave.operators.collection import merge_patches
 from docweave.operators.ordering import first_n
 from docweave.plans.store import BASE_SEQ, Change, KeyedStore
 from docweave.schemas import FIELD_NAMES, S
+from docweave.session import written
 from docweave.sources.tables import Catalogue
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -106,7 +107,7 @@ def initial_load(spark: SparkSession, cat: Catalogue, path: str,
         "genre_film_work": _as_edits(cat.genre_film_work),
         "person_film_work": _as_edits(cat.person_film_work)})
     built = collection_rows(docs.index_actions(docs.film_documents(cat), index_name))
-    checked = document_errors(built)
+    checked = written(document_errors(built), "checked-documents")
     rejects_path = f"{path}/rejects/{uuid.uuid4().hex}"
     checked.where(F.size("errors") > 0).write.parquet(rejects_path)
     valid = checked.where(F.size("errors") == 0).drop("errors")

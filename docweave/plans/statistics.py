@@ -22,23 +22,28 @@ COUNTED = "counted_version"
 COMPACT_AFTER = 64
 
 
-def _postings(documents: DataFrame, sign: int) -> DataFrame:
-    return (search.postings(search.document_texts(documents))
-            .withColumn("sign", F.lit(sign).cast("long")))
+def _term_counts(documents: DataFrame, sign: int) -> DataFrame:
+    """Documents and occurrences of each term, and the documents of which it is the first term in
+    the field, so that those of a field's terms add up to the documents with any."""
+    posts = (search.document_postings(documents).select(F.explode("postings").alias("p"))
+             .select("p.field", F.posexplode("p.terms").alias("place", "term", "tf")))
+    return posts.groupBy("field", "term").agg(
+        (F.count(F.lit(1)) * sign).alias("documents"), (F.sum("tf") * sign).alias("occurrences"),
+        (F.count_if(F.col("place") == 0) * sign).alias("holders"))
 
 
 def count_changes(before: DataFrame | None, after: DataFrame) -> DataFrame:
     """``(id, field, term, documents, occurrences)``: what changes in the counts when the documents
     ``before`` give way to those ``after``. Rows without a term hold the totals of their field:
-    documents with any term in it, and all its terms."""
-    posts = _postings(after, 1)
+    documents with any term in it, and all its terms. Only counts leave the documents' tasks."""
+    counts = _term_counts(after, 1)
     if before is not None:
-        posts = posts.unionByName(_postings(before, -1))
-    posts = written(posts, "changed-postings")
-    counts = [F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tf")).alias("occurrences")]
-    terms = posts.groupBy("field", "term").agg(*counts)
-    fields = (posts.groupBy("field", "id", "sign").agg(F.sum("tf").alias("tf"))
-              .groupBy("field", F.lit(None).cast("string").alias("term")).agg(*counts))
+        counts = counts.unionByName(_term_counts(before, -1))
+    counts = written(counts, "changed-terms")
+    terms = counts.groupBy("field", "term").agg(F.sum("documents").alias("documents"),
+                                                F.sum("occurrences").alias("occurrences"))
+    fields = counts.groupBy("field", F.lit(None).cast("string").alias("term")).agg(
+        F.sum("holders").alias("documents"), F.sum("occurrences").alias("occurrences"))
     return (terms.unionByName(fields).where("documents <> 0 OR occurrences <> 0")
             .select(F.concat_ws(":", "field", "term").alias("id"), "*"))
 
