@@ -72,6 +72,13 @@ class CatalogueState:
             return self.spark.createDataFrame([], TABLES[name]).withColumn("op", F.lit("index"))
         return self.stores[name].latest(keys.withColumnRenamed("id", column), column)
 
+    def linked(self, links: str, column: str, entities: DataFrame) -> DataFrame:
+        """Ids of the films that any version of a link has joined to ``entities``."""
+        if not self.stores[links].commits():
+            return entities.select("id").limit(0)
+        return (self.stores[links].changes().select(F.col("film_work_id").alias("id"), column)
+                .join(entities.select(F.col("id").alias(column)), column, "left_semi").select("id"))
+
     def affected(self, batch: DataFrame, names: set[str]) -> DataFrame:
         """Distinct ids of the films that a micro-batch with rows of the tables ``names`` bears
         on. One edited genre may touch most films, so ids are joined, never collected."""
@@ -82,8 +89,7 @@ class CatalogueState:
             if links in names:
                 found.append(rows_of(links).select(F.col("film_work_id").alias("id")))
             if entity in names:
-                linked = self.rows(links, rows_of(entity).select("id"), f"{entity}_id")
-                found.append(linked.select(F.col("film_work_id").alias("id")))
+                found.append(self.linked(links, f"{entity}_id", rows_of(entity)))
         return reduce(DataFrame.union, found).distinct()
 
     def documents(self, ids: DataFrame, index_name: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from docweave.plans import loading
 from docweave.plans.store import KeyedStore
+from docweave.schemas import TABLES
 from docweave.sources.tables import read_table, scan_tables
 from docweave.streaming import sync as streams
 from docweave.streaming import tables as table_streams
@@ -73,3 +74,16 @@ def test_rows_in_any_order_and_restarts_give_the_whole_collection(spark, odd):
     want = streams.quarantine_reasons(changes).select("seq", "reason").distinct()
     assert rows_of(bad.select("seq", "reason").distinct()) == rows_of(want)
     assert len(found) != loading.initial_load(spark, cat, f"{run}/other")[0].count()
+
+
+def test_films_of_edited_persons_come_straight_from_the_links(spark, tmp_path, capsys):
+    arrived = table_streams.CatalogueState(spark, str(tmp_path))
+    persons = spark.createDataFrame([("p1",)], "id string")
+    assert arrived.linked("person_film_work", "person_id", persons).isEmpty()
+    links = [{"id": f"l{i}", "film_work_id": film, "person_id": person}
+             for i, (film, person) in enumerate([("f1", "p1"), ("f2", "p1"), ("f3", "p2")])]
+    arrived.add("person_film_work", spark.createDataFrame(links, TABLES["person_film_work"]), 0, "w")
+    found = arrived.linked("person_film_work", "person_id", persons)
+    found.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert sorted(r["id"] for r in found.collect()) == ["f1", "f2"]
