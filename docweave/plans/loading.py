@@ -153,8 +153,8 @@ def sync_films(spark: SparkSession, cat: Catalogue, path: str, batch_size: int |
         cut = _next_cut(tables.film_work, cursor, batch_size)
         if cut is None:
             return None
-        films = _between(tables.film_work, cursor, cut)
-        current = store.read(films)
+        films = written(_between(tables.film_work, cursor, cut), "edited-films")
+        current = written(store.read(films), "edited-documents")
         patches = chg.film_patches(films, None).withColumn("seq", F.lit(0))
         merged, _ = merge_patches(current, patches, chg.FILM_PATCH_FIELDS)
         fresh = collection_rows(docs.index_actions(
@@ -183,9 +183,9 @@ def _refresh(store: KeyedStore, cat: Catalogue, table: str, affected_of, new_fie
         cut = _next_cut(rows, cursor, batch_size)
         if cut is None:
             return None
-        affected = affected_of(tables, _between(rows, cursor, cut))
-        current = store.read(affected, keep_seq=True)
-        actions = (current.drop(*fields).join(new_fields(tables, current.select("id")), "id", "left")
+        affected = written(affected_of(tables, _between(rows, cursor, cut)), "affected-films")
+        current = store.read(affected, keep_seq=True, without=fields)
+        actions = (current.join(new_fields(tables, affected), "id", "left")
                    .select("id", *FIELD_NAMES, "seq", F.lit("index").alias("op")))
         return Change(actions, {table: cut}, affected, LINKED_TABLES)
 
@@ -196,8 +196,7 @@ def _refresh(store: KeyedStore, cat: Catalogue, table: str, affected_of, new_fie
 
 def _genre_fields(cat: Catalogue, affected: DataFrame) -> DataFrame:
     """The genres of given films, rebuilt from all of their links."""
-    links = cat.genre_film_work.join(affected.withColumnRenamed("id", "film_work_id"),
-                                     "film_work_id", "left_semi")
+    links = docs.links_of(cat.genre_film_work, affected)
     names = docs.genre_names(links, cat.genre).withColumnRenamed("film_work_id", "id")
     return affected.join(names, "id", "left").select(
         "id", null_to_empty("genres", S).alias("genres"))
@@ -205,8 +204,7 @@ def _genre_fields(cat: Catalogue, affected: DataFrame) -> DataFrame:
 
 def _person_fields(cat: Catalogue, affected: DataFrame) -> DataFrame:
     """The six person fields of given films, rebuilt from all of their credits."""
-    links = cat.person_film_work.join(affected.withColumnRenamed("id", "film_work_id"),
-                                      "film_work_id", "left_semi")
+    links = docs.links_of(cat.person_film_work, affected)
     lists = docs.person_lists(links, cat.person).withColumnRenamed("film_work_id", "id")
     return affected.join(lists, "id", "left").select(
         "id", *[null_to_empty(f"{r}s_names", S).alias(f"{r}s_names") for r in docs.ROLES],

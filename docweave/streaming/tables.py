@@ -24,7 +24,7 @@ from docweave.operators import documents as docs
 from docweave.plans.store import BASE_SEQ, KeyedStore
 from docweave.schemas import DOCUMENT_FIELDS, FIELD_NAMES, TABLES
 from docweave.session import written
-from docweave.sources.tables import Catalogue, table_path
+from docweave.sources.tables import Catalogue, table_pattern
 from docweave.streaming.sync import COMPACT_AFTER, checkpoint_id, quarantine_reasons
 
 ENTITIES = {"genre": "genre_film_work", "person": "person_film_work"}
@@ -42,9 +42,7 @@ def read_table_streams(spark: SparkSession, root: str, files_per_trigger: int |
         reader = spark.readStream.schema(TABLES[name])
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        # As a pattern, since a stream can't name a single file, but a table may be one.
-        path = f"{table_path(root, name)[:-1]}[t]"
-        return reader.parquet(path).withColumn("source", F.lit(name))
+        return reader.parquet(table_pattern(root, name)).withColumn("source", F.lit(name))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(read, SOURCES))
 
 
@@ -97,11 +95,13 @@ class CatalogueState:
         no row tells of has none. Any change of the log is newer than the film table's row."""
         logged = self.rows(LOG, ids).select("id", "op", "title", "description", "rating", "modified")
         plain = self.rows("film_work", ids).join(logged, "id", "left_anti")
-        films = logged.where("op <> 'delete'").unionByName(plain.select(*logged.columns))
+        films = written(logged.where("op <> 'delete'").unionByName(plain.select(*logged.columns)),
+                        "films")
         tables = {}
         for entity, links in ENTITIES.items():
             tables[links] = self.rows(links, ids, "film_work_id")
-            tables[entity] = self.rows(entity, tables[links].select(F.col(f"{entity}_id").alias("id")))
+            named = tables[links].select(F.col(f"{entity}_id").alias("id")).distinct()
+            tables[entity] = self.rows(entity, written(named, "linked-ids"))
         built = docs.index_actions(docs.documents_for(films, Catalogue(films, **tables)), index_name)
         gone = logged.where("op = 'delete'").select(
             F.lit("delete").alias("op"), "id",
