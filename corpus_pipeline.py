@@ -38,11 +38,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of every text; ``intact`` says that they decode to it."""
+    """Token ids of every text; ``intact`` says that they decode to it.
+
+    The ids are written before they are decoded. In one pass every task would need two Python
+    workers, and executors keep those, with their memory, for the jobs that follow.
+    """
     words = queries.vocabulary()
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", digest.alias("digest"), "text"),
-                         words)
+    encoded = written(bpe.encode(
+        docs.select("doc_id", "lang", "source", digest.alias("digest"), "text"), words), "tokens")
     return (bpe.decode(encoded.withColumn("tokens", F.col("ids")), words)
             .select("doc_id", "lang", "source", F.size("tokens").alias("n_tokens"), "tokens",
                     (digest == F.col("digest")).alias("intact")))

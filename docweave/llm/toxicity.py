@@ -192,9 +192,9 @@ def drop_toxic(docs: DataFrame, index: ExampleIndex, text_col: str = "text",
 
     def run(batches):
         for batch in batches:
-            texts = batch.column(text_col).to_pylist()
+            # One text at a time becomes a string: a batch may hold thousands of long ones.
             yield batch.filter(pa.array(
-                [shared.value.score(stems(t), neighbours)[0] < min_score for t in texts],
-                pa.bool_()))
+                [shared.value.score(stems(t.as_py()), neighbours)[0] < min_score
+                 for t in batch.column(text_col)], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -63,6 +63,12 @@ def test_mixing_and_encoding_take_odd_rows(spark, root):
     assert len(tokens) == docs.count() and all(r["intact"] for r in tokens)
 
 
+def test_encoding_needs_one_python_worker_per_task(spark, root):
+    tokens = corpus_pipeline.encode_texts(spark, documents(spark), root)
+    plan = tokens._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_empty_tables_stay_empty(spark, root):
     empty = documents(spark).limit(0)
     for _, stage in corpus_pipeline.STAGES:
