@@ -47,9 +47,9 @@ def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
     encoded = written(bpe.encode(
         docs.select("doc_id", "lang", "source", digest.alias("digest"), "text"), words), "tokens")
-    return (bpe.decode(encoded.withColumn("tokens", F.col("ids")), words)
-            .select("doc_id", "lang", "source", F.size("tokens").alias("n_tokens"), "tokens",
-                    (digest == F.col("digest")).alias("intact")))
+    return (bpe.decode(encoded, words, keep_ids=True)
+            .select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"),
+                    F.col("ids").alias("tokens"), (digest == F.col("digest")).alias("intact")))
 
 
 STAGES = [

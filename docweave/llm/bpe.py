@@ -218,23 +218,25 @@ def encode(df: DataFrame, vocabulary: Vocabulary, text_col: str = "text",
 
 
 def decode(df: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids",
-           text_col: str = "text") -> DataFrame:
+           text_col: str = "text", keep_ids: bool = False) -> DataFrame:
     """``df`` with the token ids of ``ids_col`` replaced by ``text_col``, their text.
 
     Special tokens are kept; bytes that are no UTF-8 become U+FFFD. Null ids give a null text.
-    An existing ``text_col`` is replaced.
+    An existing ``text_col`` is replaced. With ``keep_ids`` the ids stay, before the text, without
+    a second copy of them on the way to Python.
     """
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
     others = [c for c in df.columns if c not in (text_col, ids_col)]
+    kept = [*others, ids_col] if keep_ids else others
 
     def run(batches):
         token = shared.value.token_bytes.__getitem__
         for batch in _slices(batches):
             texts = [b"".join(map(token, x.values.to_pylist())).decode("utf-8", "replace")
                      if x.is_valid else None for x in batch.column(len(others))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())],
-                                             [*others, text_col])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:len(kept)], pa.array(texts, pa.string())], [*kept, text_col])
 
     narrow = df.select(*others, ids_col)
-    schema = narrow.select(*others, F.lit(None).cast("string").alias(text_col)).schema
+    schema = narrow.select(*kept, F.lit(None).cast("string").alias(text_col)).schema
     return narrow.mapInArrow(run, schema)

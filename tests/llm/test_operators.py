@@ -313,6 +313,17 @@ def test_bpe_equals_the_tokenizers_library(spark):
         assert got[i] == (ids, library.decode(ids, skip_special_tokens=False)), text
 
 
+def test_decoding_can_keep_the_ids(spark):
+    vocabulary = bpe.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"],
+                                                  "byte_bpe_50k.json"))
+    encoded = bpe.encode(table(spark, ODD), vocabulary)
+    found = bpe.decode(encoded, vocabulary, keep_ids=True)
+    assert found.columns == ["doc_id", "ids", "text"]
+    ids = {r["doc_id"]: r["ids"] for r in encoded.collect()}
+    assert {r["doc_id"]: (r["ids"], r["text"]) for r in found.collect()} == {
+        i: (ids[i], text or "") for i, text in enumerate(ODD)}
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rng = np.random.default_rng(10)
     shared = [prose(rng, n) for n in (49, 50, 51, 90, 200)]
